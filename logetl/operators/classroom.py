@@ -63,7 +63,8 @@ LEGACY_COLUMNS = [
     "message_size",
 ]
 
-EMPTY = F.lit("")
+def _blank() -> Column:
+    return F.lit("")
 
 
 def _null_text(value: Column) -> Column:
@@ -98,7 +99,7 @@ def check_classroom(logs: DataFrame) -> DataFrame:
     user = F.when(room, plain_int(F.get(client, 1))).otherwise(plain_int(e["userId"]))
     user_type = F.when(room, plain_int(F.get(client, 2))).otherwise(plain_int(e["userType"]))
     date_time = e["currentTimeStamp"]
-    agent = F.when(e["osName"] == "", EMPTY).otherwise(
+    agent = F.when(e["osName"] == "", _blank()).otherwise(
         F.concat_ws("|", _null_text(e["osName"]), _null_text(e["clientName"]), _null_text(e["clientVersion"]))
     )
     reason = first_failure(
@@ -117,14 +118,14 @@ def check_classroom(logs: DataFrame) -> DataFrame:
         lesson.alias("lesson_plan_id"),
         user.alias("user_id"),
         user_type.alias("user_type"),
-        F.when(room, EMPTY).otherwise(e["userName"]).alias("user_name"),
+        F.when(room, _blank()).otherwise(e["userName"]).alias("user_name"),
         F.when(room, e["eventName"]).otherwise(e["desc"]).alias("action"),
-        F.when(room, EMPTY).otherwise(e["source"]).alias("current_rtc"),
-        F.when(room, EMPTY).otherwise(e["label"]).alias("channel"),
-        F.when(room, EMPTY).otherwise(e["status"]).alias("channel_type"),
-        F.when(room, e["lessonState"]).otherwise(EMPTY).alias("course_status"),
-        F.when(room, e["lessonPlanName"]).otherwise(EMPTY).alias("course_name"),
-        F.when(room, agent).otherwise(EMPTY).alias("user_agent"),
+        F.when(room, _blank()).otherwise(e["source"]).alias("current_rtc"),
+        F.when(room, _blank()).otherwise(e["label"]).alias("channel"),
+        F.when(room, _blank()).otherwise(e["status"]).alias("channel_type"),
+        F.when(room, e["lessonState"]).otherwise(_blank()).alias("course_status"),
+        F.when(room, e["lessonPlanName"]).otherwise(_blank()).alias("course_name"),
+        F.when(room, agent).otherwise(_blank()).alias("user_agent"),
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
@@ -195,20 +196,20 @@ def check_classroom_legacy(logs: DataFrame) -> DataFrame:
     t7 = F.get(t, 7)
     agent = (
         F.when(t7.contains("Windows"), F.concat_ws("|", _null_text(t7), _null_text(F.get(t, 8))))
-        .when(t7 == "N", EMPTY)
+        .when(t7 == "N", _blank())
         .otherwise(F.concat_ws("|", _null_text(t7), _null_text(F.get(t, 9)), _null_text(F.get(t, 10))))
     )
     device = by_kind(
-        EMPTY,
-        F.when(F.get(t, 13) == "N", EMPTY).otherwise(F.get(t, 13)),
-        EMPTY,
-        F.when(close_null, EMPTY).otherwise(F.get(u, 3)),
+        _blank(),
+        F.when(F.get(t, 13) == "N", _blank()).otherwise(F.get(t, 13)),
+        _blank(),
+        F.when(close_null, _blank()).otherwise(F.get(u, 3)),
     )
-    voice = F.when((log_type == "rtclist") & (n_tabs == 7), F.get(tabs, 5)).otherwise(EMPTY)
+    voice = F.when((log_type == "rtclist") & (n_tabs == 7), F.get(tabs, 5)).otherwise(_blank())
     video = (
         F.when((log_type == "rtclist") & (n_tabs == 7), F.get(tabs, 6))
         .when((log_type == "rtclist") & (n_tabs == 6), F.get(tabs, 5))
-        .otherwise(EMPTY)
+        .otherwise(_blank())
     )
     rtc = log_type == "rtcevent"
     room = log_type == "roomevent"
@@ -228,18 +229,18 @@ def check_classroom_legacy(logs: DataFrame) -> DataFrame:
         field("time").alias("origin_date_time"),
         date_time.alias("date_time"),
         lesson.alias("lesson_plan_id"),
-        F.when(room, F.get(t, 3)).otherwise(EMPTY).alias("course_status"),
-        F.when(room, F.get(t, 4)).otherwise(EMPTY).alias("course_name"),
+        F.when(room, F.get(t, 3)).otherwise(_blank()).alias("course_status"),
+        F.when(room, F.get(t, 4)).otherwise(_blank()).alias("course_name"),
         user.alias("user_id"),
-        F.when(rtc, F.get(t, 4)).when(log_type == "rtclist", F.get(tabs, 4)).otherwise(EMPTY).alias("user_name"),
+        F.when(rtc, F.get(t, 4)).when(log_type == "rtclist", F.get(tabs, 4)).otherwise(_blank()).alias("user_name"),
         user_type.alias("user_type"),
-        F.when(rtc | room, F.get(t, 5)).otherwise(EMPTY).alias("action"),
-        F.when(rtc, F.get(t, 6)).otherwise(EMPTY).alias("current_rtc"),
+        F.when(rtc | room, F.get(t, 5)).otherwise(_blank()).alias("action"),
+        F.when(rtc, F.get(t, 6)).otherwise(_blank()).alias("current_rtc"),
         voice.alias("voice_set_str"),
         video.alias("video_set_str"),
-        F.when(rtc, F.get(t, 7)).otherwise(EMPTY).alias("channel"),
+        F.when(rtc, F.get(t, 7)).otherwise(_blank()).alias("channel"),
         channel_type.alias("channel_type"),
-        F.when(room, agent).otherwise(EMPTY).alias("user_agent"),
+        F.when(room, agent).otherwise(_blank()).alias("user_agent"),
         device.alias("device_id"),
         F.lit(0).alias("message_size"),
         day_key(date_time).alias("dt"),
