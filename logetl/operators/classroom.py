@@ -63,6 +63,7 @@ LEGACY_COLUMNS = [
     "message_size",
 ]
 
+
 def _blank() -> Column:
     return F.lit("")
 

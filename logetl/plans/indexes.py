@@ -283,3 +283,34 @@ def learn_action_live_allowlist(spark: SparkSession, data_dir: str) -> DataFrame
     schema = live_allowlisted(_empty_logs(spark), spark.createDataFrame([], CONTROL_SCHEMA)).schema
     rows = read_daily_dataset(spark, f"{run}/data/learn_action_live_allowlist", schema)
     return rows.select(*LIVE_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the routed log counts the two fan-out jobs return.
+_MATCHING_FIELDS_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT logstore, unnest(logs) AS log FROM once),
+fields AS (
+    SELECT logstore,
+        list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+        list_filter(log.contents, lambda x: x.key = 'level' AND x.value IS NOT NULL)[-1].value AS level,
+        list_filter(log.contents, lambda x: x.key = 'func' AND x.value IS NOT NULL)[-1].value AS func,
+        list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS message
+    FROM logs
+)
+"""
+
+RECOMMEND_ROUTE_COUNTS_SQL = _MATCHING_FIELDS_SQL + """
+SELECT coalesce(replace(substr(time, 1, 10), '-', ''), '') AS dt,
+       CASE WHEN func IN ('batch_model_a', 'batch_model_b', 'assigning_model') THEN func ELSE 'others' END AS route,
+       count(*) AS logs
+FROM fields WHERE logstore = 'trial-recommend' GROUP BY ALL
+"""
+
+RESPONSE_ROUTE_COUNTS_SQL = _MATCHING_FIELDS_SQL + """
+SELECT coalesce(replace(substr(time, 1, 10), '-', ''), '') AS dt,
+       CASE WHEN contains(message, 'batches') THEN 'batches'
+            WHEN contains(message, 'lesson_begin_time') THEN 'lesson_begin_time'
+            ELSE 'others' END AS route,
+       count(*) AS logs
+FROM fields WHERE logstore = 'trial-response' AND level = 'INFO' GROUP BY ALL
+"""

@@ -102,3 +102,40 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.where(F.col("copies") > 1).select(
         *GROUP_KEY, "logstore", "copies", F.greatest(F.col("logs"), F.lit(0)).cast("bigint").alias("logs"), "identical"
     )
+
+
+# Reference SQL (DuckDB) for the delivery reports, over the raw log_groups table.
+VOLUME_BY_SOURCE_SQL = """
+WITH per_group AS (
+    SELECT batch_seq, group_pos, any_value(logstore) AS logstore, any_value(source) AS source,
+           any_value(arrival_time) AS arrival_time, any_value(len(logs)) AS n_logs, count(*) AS copies
+    FROM log_groups GROUP BY batch_seq, group_pos
+)
+SELECT logstore, source, strftime(timezone('UTC', arrival_time), '%Y-%m-%d') AS arrival_day,
+       count(*) AS groups, CAST(sum(n_logs) AS BIGINT) AS logs, CAST(sum(copies - 1) AS BIGINT) AS redelivered
+FROM per_group GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT batch_seq, group_pos, any_value(logstore) AS logstore, count(*) AS copies,
+       CAST(any_value(len(logs)) AS BIGINT) AS logs,
+       count(DISTINCT to_json(struct_pack(arrival_time, project, logstore, shard, source, topic, logs))) = 1
+           AS identical
+FROM log_groups GROUP BY batch_seq, group_pos HAVING count(*) > 1
+"""
+
+LATE_LOGS_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (
+    SELECT logstore, CAST(floor(epoch(arrival_time)) AS BIGINT) AS arrival_s,
+           unnest(list_transform(logs, lambda l: l.time)) AS log_time
+    FROM once
+)
+SELECT logstore, strftime(make_timestamp(log_time * 1000000), '%Y-%m-%d') AS log_day,
+       count(*) AS logs,
+       count(*) FILTER (WHERE arrival_s - log_time > 3600) AS late_logs,
+       max(arrival_s - log_time) AS max_lag,
+       count(*) FILTER (WHERE CAST(make_timestamp(arrival_s * 1000000) AS DATE)
+                              > CAST(make_timestamp(log_time * 1000000) AS DATE)) AS next_day
+FROM logs GROUP BY ALL
+"""

@@ -125,3 +125,23 @@ def lesson_quiz_map_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     ) & (F.col("log_pos") == F.col("_log_pos"))
     joined = rows.join(picked, cond, "inner")
     return joined.select("lesson_plan_id", "quiz_id", "set_at").distinct()
+
+
+# Reference SQL (DuckDB): timed study logs per day and first matching marker.
+ROUTE_COUNTS_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'study-app'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           coalesce(list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value, '') AS m
+    FROM logs
+)
+SELECT replace(substr(time, 1, 10), '-', '') AS dt,
+       CASE WHEN contains(m, 'ACCESS') THEN 'access'
+            WHEN contains(m, '[user-use-tablet]') THEN 'robot_pad'
+            WHEN contains(m, '设置课件题目数量>>>>') THEN 'lesson_quiz'
+            WHEN contains(m, '[user-use-videoBypass]') THEN 'video_bypass'
+            ELSE 'others' END AS route,
+       count(*) AS logs
+FROM fields WHERE time IS NOT NULL AND time <> '' GROUP BY ALL
+"""

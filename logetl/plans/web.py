@@ -77,3 +77,49 @@ def nginx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("remote_addr", 0.01).alias("clients"),
     )
+
+
+# Reference SQL (DuckDB) over the raw log_groups table: the nginx checks are
+# restated from the contents pairs (last non-NULL value of each key).
+_NGINX_FIELDS_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (
+    SELECT batch_seq, group_pos, unnest(generate_series(0, len(logs) - 1)) AS log_pos, unnest(logs) AS log
+    FROM once WHERE logstore = 'web-access'
+),
+fields AS (
+    SELECT batch_seq, group_pos, CAST(log_pos AS INTEGER) AS log_pos,
+        coalesce(list_filter(log.contents, lambda x: x.key = 'status' AND x.value IS NOT NULL)[-1].value, '') AS status,
+        coalesce(list_filter(log.contents, lambda x: x.key = 'body_bytes_sent' AND x.value IS NOT NULL)[-1].value, '') AS size,
+        coalesce(list_filter(log.contents, lambda x: x.key = 'request_time' AND x.value IS NOT NULL)[-1].value, '') AS rtime,
+        coalesce(list_filter(log.contents, lambda x: x.key = 'time_iso8601' AND x.value IS NOT NULL)[-1].value, '') AS iso,
+        coalesce(list_filter(log.contents, lambda x: x.key = 'uri' AND x.value IS NOT NULL)[-1].value, '') AS uri
+    FROM logs
+),
+checked AS (
+    SELECT *, CASE
+        WHEN NOT (regexp_full_match(status, '[+-]?[0-9]+') AND TRY_CAST(status AS INTEGER) IS NOT NULL) THEN 'status'
+        WHEN NOT (regexp_full_match(size, '[+-]?[0-9]+') AND TRY_CAST(size AS INTEGER) IS NOT NULL) THEN 'body_bytes_sent'
+        WHEN NOT (regexp_full_match(rtime, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') OR rtime = 'NaN')
+            THEN 'request_time'
+        WHEN length(iso) < 19 THEN 'time'
+    END AS reason
+    FROM fields
+),
+kept AS (
+    SELECT *, replace(replace(substr(iso, 1, 10), 'T', ' '), '-', '') AS dt, CAST(status AS INTEGER) AS status_int
+    FROM checked
+    WHERE reason IS NULL AND NOT starts_with(uri, '/in/') AND NOT starts_with(uri, '/learning/in/')
+)
+"""
+
+URI_REQUEST_COUNTS_SQL = _NGINX_FIELDS_SQL + "SELECT uri, count(*) AS requests FROM kept GROUP BY uri"
+
+DAILY_STATUS_COUNTS_SQL = _NGINX_FIELDS_SQL + """
+SELECT dt, status_int AS status, count(*) AS requests,
+       CAST(sum(count(*) FILTER (WHERE status_int >= 500)) OVER (PARTITION BY dt) AS DOUBLE)
+           / CAST(sum(count(*)) OVER (PARTITION BY dt) AS DOUBLE) AS error_share
+FROM kept GROUP BY dt, status_int
+"""
+
+REJECTS_SQL = _NGINX_FIELDS_SQL + "SELECT batch_seq, group_pos, log_pos, reason, uri FROM checked WHERE reason IS NOT NULL"
