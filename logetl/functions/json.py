@@ -112,6 +112,64 @@ def typed_fields(obj: Column, fields: list[Field]) -> tuple[list[Column], Column
     return columns, bad
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_INT_SQL = sql_literal(PLAIN_INT)
+_DECIMAL_SQL = sql_literal(DECIMAL)
+
+
+def coerce_sql(value: str, kind: str) -> tuple[str, str]:
+    """``coerce`` as SQL text over the SQL expression ``value``: (typed value, bad flag)."""
+    if kind == "text":
+        return value, "false"
+    if kind == "double":
+        parsed = (
+            f"CASE WHEN {value} RLIKE {_DECIMAL_SQL} THEN try_cast({value} AS DOUBLE) "
+            f"WHEN {value} IN ('NaN', '\"NaN\"') THEN double('NaN') "
+            f"WHEN {value} IN ('Infinity', '\"Infinity\"') THEN double('Infinity') "
+            f"WHEN {value} IN ('-Infinity', '\"-Infinity\"') THEN double('-Infinity') END"
+        )
+        zero = "CAST(0 AS DOUBLE)"
+    else:
+        wide = (
+            f"CASE WHEN {value} RLIKE {_INT_SQL} THEN try_cast({value} AS BIGINT) "
+            f"WHEN {value} RLIKE {_DECIMAL_SQL} THEN try_cast(try_cast({value} AS DOUBLE) AS BIGINT) END"
+        )
+        if kind == "long":
+            parsed, zero = wide, "CAST(0 AS BIGINT)"
+        else:
+            parsed = f"CASE WHEN ({wide}) BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST(({wide}) AS INT) END"
+            zero = "CAST(0 AS INT)"
+    typed = f"CASE WHEN {value} IS NULL THEN {zero} ELSE {parsed} END"
+    return typed, f"({value} IS NOT NULL AND ({parsed}) IS NULL)"
+
+
+def typed_struct_sql(obj: str, fields: list[Field], extra: tuple[tuple[str, str], ...] = ()) -> str:
+    """SQL for ``named_struct(<extra>..., '_bad', <any bad value>, <field>, <typed value>, ...)``
+    read from the parsed object ``obj`` (a SQL expression).
+
+    Built as one expression so a wide record costs one call to the JVM.
+    """
+    parts = [f"{sql_literal(name)}, {sql}" for name, sql in extra]
+    bads = []
+    for field in fields:
+        value, bad = coerce_sql(f"{obj}[{sql_literal(field.member)}]", field.kind)
+        parts.append(f"{sql_literal(field.name)}, {value}")
+        if field.kind != "text":
+            bads.append(bad)
+    flag = " OR ".join(bads) if bads else "false"
+    parts.insert(len(extra), f"'_bad', ({flag})")
+    return f"named_struct({', '.join(parts)})"
+
+
+def typed_struct(obj: str, fields: list[Field]) -> Column:
+    """Typed fields of the parsed object column ``obj`` as one struct column with ``_bad``."""
+    return F.expr(typed_struct_sql(f"`{obj}`", fields))
+
+
 def snake_entries(obj: Column) -> Column:
     """A parsed object's members as ``(k, key, v)`` with ``k`` the snake_case name.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logetl.functions.json import Field, json_object, typed_fields
+from logetl.functions.json import Field, json_object, typed_struct
 from logetl.functions.text import body_of, day_key, jvm_split, jvm_trim, utc_millis
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.filters import function_name
@@ -68,7 +68,13 @@ def check_user_action(logs: DataFrame) -> DataFrame:
         [*LOG_KEY, "arrival_time", "log_time", "contents"],
         [json_object(body_of(field("message"))).alias("event")],
     )
-    columns, bad = typed_fields(F.col("event"), USER_ACTION_FIELDS)
+    parsed = computed_once(
+        parsed,
+        [*LOG_KEY, "arrival_time", "log_time", "contents", "event"],
+        [typed_struct("event", USER_ACTION_FIELDS).alias("v")],
+    )
+    columns = [F.col("v")[f.name].alias(f.name) for f in USER_ACTION_FIELDS]
+    bad = F.col("v")["_bad"]
     reason = first_failure(
         (~has_time(), "time"),
         (field("message").isNull(), "message"),

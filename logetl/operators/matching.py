@@ -28,6 +28,7 @@ from logetl.functions.json import (
     snake_entries,
     snake_map,
     typed_fields,
+    typed_struct_sql,
 )
 from logetl.functions.text import day_key, jvm_trim
 from logetl.operators.checked import REASON, computed_once, first_failure
@@ -571,13 +572,11 @@ def check_scores(logs: DataFrame, func: str, fields: list[Field], snake: bool =
             ],
         )
 
-    def typed(x: Column) -> Column:
-        columns, bad = typed_fields(x["obj"], fields)
-        flag = (x["present"] & x["obj"].isNull()) | (x["obj"].isNotNull() & bad)
-        return F.struct(x["present"].alias("present"), flag.alias("bad"), *columns)
-
+    element = typed_struct_sql(
+        "x.obj", fields, extra=(("present", "x.present"), ("is_obj", "x.obj IS NOT NULL"))
+    )
     items = computed_once(
-        objects, [*KEEP, "o", "d", "elems"], [F.transform(F.col("objs"), typed).alias("typed")]
+        objects, [*KEEP, "o", "d", "elems"], [F.expr(f"transform(objs, x -> {element})").alias("typed")]
     )
     o = F.col("o")
     outer_columns, outer_bad = typed_fields(o, OUTER_FIELDS)
@@ -587,7 +586,7 @@ def check_scores(logs: DataFrame, func: str, fields: list[Field], snake: bool =
         (
             outer_bad
             | _present_not_array(d["teacher_ids"], F.col("elems"))
-            | _any(F.col("typed"), lambda x: x["bad"]),
+            | _any(F.col("typed"), lambda x: (x["present"] & ~x["is_obj"]) | (x["is_obj"] & x["_bad"])),
             "type",
         ),
     )
@@ -631,12 +630,9 @@ def check_assigning(logs: DataFrame) -> DataFrame:
         named, [*KEEP, "elems"], [F.transform(F.col("named"), lambda n: snake_map(n)).alias("objs")]
     )
 
-    def typed(obj: Column) -> Column:
-        columns, bad = typed_fields(obj, ASSIGNING_FIELDS)
-        return F.struct((obj.isNull() | bad).alias("bad"), *columns)
-
-    items = computed_once(objects, [*KEEP, "elems"], [F.transform(F.col("objs"), typed).alias("typed")])
+    element = typed_struct_sql("o", ASSIGNING_FIELDS, extra=(("is_obj", "o IS NOT NULL"),))
+    items = computed_once(objects, [*KEEP, "elems"], [F.expr(f"transform(objs, o -> {element})").alias("typed")])
     typed_items = F.col("typed")
-    kept = F.slice(typed_items, 1, first_index(F.transform(typed_items, lambda x: x["bad"])))
+    kept = F.slice(typed_items, 1, first_index(F.transform(typed_items, lambda x: ~x["is_obj"] | x["_bad"])))
     reason = first_failure((~has_time(), "time"), (F.col("elems").isNull(), "json"))
     return _with_date(items, [kept.alias("items")], reason)

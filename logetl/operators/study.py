@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logetl.functions.json import Field, coerce, json_object, typed_fields
+from logetl.functions.json import Field, coerce, json_object, typed_struct
 from logetl.functions.text import day_key, jvm_split, jvm_trim, utc_millis
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.routing import route_by_marker
@@ -119,8 +119,13 @@ def _second_token_object(origin: DataFrame, route: str) -> DataFrame:
 
 def check_study_robot_pad(origin: DataFrame) -> DataFrame:
     """Tablet connection events: token 1 is a JSON object."""
-    parsed = _second_token_object(origin, "robot_pad")
-    columns, bad = typed_fields(F.col("e"), ROBOT_PAD_FIELDS)
+    parsed = computed_once(
+        _second_token_object(origin, "robot_pad"),
+        [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt", "e"],
+        [typed_struct("e", ROBOT_PAD_FIELDS).alias("v")],
+    )
+    columns = [F.col("v")[f.name].alias(f.name) for f in ROBOT_PAD_FIELDS]
+    bad = F.col("v")["_bad"]
     reason = first_failure((F.col("e").isNull(), "json"), (bad, "type"))
     return parsed.select(
         *LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)
