@@ -76,6 +76,8 @@ def start_live_allowlist(
     batch used to ``root/_control_usage``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         versions = read_control_table(spark, control_path)
         rows = live_allowlisted(flatten_groups(batch, [LEARN_ACTION_STORE]), versions)

@@ -80,6 +80,8 @@ def start_keyed_upsert(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         upsert_batch(build_updates(flatten_groups(batch)), initial, root, keys, order, batch_id)
 
     return _start(groups, handle, checkpoint, trigger, None)

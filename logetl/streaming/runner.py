@@ -10,6 +10,7 @@ batch rewrites the same partitions instead of adding rows.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -102,6 +103,7 @@ def start_daily_datasets(
     trigger: Mapping[str, object] | None = None,
     name: str | None = None,
     prepare: Build | None = None,
+    parallel_writes: int = 4,
 ) -> StreamingQuery:
     """Fan one read of the log stream out to several outputs.
 
@@ -117,16 +119,27 @@ def start_daily_datasets(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         shared = None
         try:
+            # Batches that only advance the watermark carry no rows.
+            if batch.isEmpty():
+                return
             logs = flatten_groups(batch)
             if prepare is not None:
                 shared = prepare(logs).persist(StorageLevel.MEMORY_AND_DISK)
                 logs = shared
-            for dataset, output in outputs.items():
+
+            def write(item: tuple[str, Build | KeyedOutput]) -> None:
+                dataset, output = item
                 path = f"{root}/{dataset}"
                 if isinstance(output, KeyedOutput):
                     upsert_batch(output.build(logs), output.initial, path, output.keys, output.order, batch_id)
                 else:
                     write_daily_batch(output(logs), path, batch_id)
+
+            # Outputs are independent Spark jobs over the cached batch; running
+            # them side by side overlaps their scheduling and commit overheads.
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(outputs)))) as pool:
+                for done in [pool.submit(write, item) for item in outputs.items()]:
+                    done.result()
         finally:
             if shared is not None:
                 shared.unpersist()
