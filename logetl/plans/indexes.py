@@ -132,7 +132,7 @@ def lesson_quiz_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed quiz table after the streaming learning-record job's upserts."""
     root = _records_job(spark, data_dir, "lesson_quiz_latest_state")
     initial = read_table(spark, data_dir, QUIZ_STATE)
-    return read_keyed_table(spark, f"{root}/lesson_quiz", initial).select(*records.QUIZ_COLUMNS)
+    return read_keyed_table(spark, f"{root}/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
 
 
 def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ_HOST) -> DataFrame:
@@ -150,7 +150,7 @@ def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ
     )
     outputs = {"lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER)}
     start_daily_datasets(drop_redelivered(groups), outputs, f"{run}/data", f"{run}/checkpoint").awaitTermination()
-    return read_keyed_table(spark, f"{run}/data/lesson_quiz", initial).select(*records.QUIZ_COLUMNS)
+    return read_keyed_table(spark, f"{run}/data/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
 
 
 def classroom_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Continuous upsert of parsed rows into a keyed table kept as file snapshots.
-
-Without a transactional table format, the table is a series of snapshots
-``v=<batch_id>`` plus a small log of committed versions. Batch ``n`` merges its
-rows into the newest snapshot committed before ``n`` and writes snapshot ``n``;
-a replayed batch recomputes the same snapshot from the same input, so the
-table is unchanged, and a batch interrupted before its commit is simply
-redone on restart.
+"""Continuous upsert of parsed rows into a keyed table kept as bucketed file versions.
+
+Without a transactional table format, the table is split into hash buckets of
+its key. Micro-batch ``n`` reads, for each bucket its rows touch, the newest
+version committed before ``n`` (or the initial table), merges its rows into
+it and writes ``data/bucket=<b>/v=<n>``; then it appends ``(bucket, n)`` to a
+small commit log. The cost of a batch follows the buckets it touches, not
+the table. A replayed batch recomputes the same versions from the same
+input, so the table is unchanged, and a batch interrupted before its commit
+is simply redone on restart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +25,63 @@ from logetl.sources.keyed import merge_latest
 from logetl.sources.logs import flatten_groups
 from logetl.streaming.runner import _start
 
-VERSIONS = "_versions"
-VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+COMMITS = "_commits"
+DATA = "data"
+DEFAULT_BUCKETS = 64
+COMMIT_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
-def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest committed snapshot (older than ``before`` if given)."""
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    """The hash bucket of a row's key (NULL key parts hash like any value)."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """The newest committed version of each bucket (older than ``before`` if given).
+
+    One row per bucket comes back to the driver, so the result is bounded
+    by the bucket count.
+    """
     try:
-        log = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/{VERSIONS}")
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
     except AnalysisException:
-        return None
+        return {}
     if before is not None:
         log = log.where(F.col("version") < before)
-    return log.agg(F.max("version")).first()[0]
+    return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
 
 
-def read_keyed_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame | None:
-    """The keyed table as of its newest committed snapshot, else ``initial``."""
-    version = committed_version(spark, root)
-    if version is None:
-        return initial
-    return spark.read.parquet(f"{root}/v={version}")
+def _read_buckets(
+    spark: SparkSession,
+    root: str,
+    initial: DataFrame,
+    keys: Sequence[str],
+    buckets: int,
+    versions: dict[int, int],
+    wanted: Sequence[int] | None,
+) -> DataFrame:
+    columns = list(initial.columns)
+    chosen = range(buckets) if wanted is None else wanted
+    paths = [f"{root}/{DATA}/bucket={b}/v={versions[b]}" for b in chosen if b in versions]
+    fresh = [b for b in chosen if b not in versions]
+    parts = []
+    if fresh:
+        parts.append(initial.where(bucket_of(keys, buckets).isin(fresh)).select(*columns))
+    if paths:
+        parts.append(spark.read.schema(initial.schema).parquet(*paths).select(*columns))
+    if not parts:
+        return initial.limit(0)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def read_keyed_table(
+    spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """The keyed table as of its newest commits; buckets never written come from ``initial``."""
+    return _read_buckets(spark, root, initial, keys, buckets, committed_versions(spark, root), None)
 
 
 def upsert_batch(
@@ -52,15 +91,34 @@ def upsert_batch(
     keys: Sequence[str],
     order: Sequence[str],
     batch_id: int,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge one micro-batch's rows into the keyed table and commit snapshot ``batch_id``."""
+    """Merge one micro-batch's rows into the buckets they touch and commit them."""
     spark = batch_updates.sparkSession
-    columns = list(initial.columns)
-    previous = committed_version(spark, root, before=batch_id)
-    current = initial if previous is None else spark.read.parquet(f"{root}/v={previous}")
-    merged = merge_latest(current.select(*columns), batch_updates, keys, order)
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], VERSION_SCHEMA).write.mode("append").parquet(f"{root}/{VERSIONS}")
+    updates = batch_updates.withColumn("_bucket", bucket_of(keys, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _upsert(spark, updates, initial, root, keys, order, batch_id, buckets)
+    finally:
+        updates.unpersist()
+
+
+def _upsert(spark, updates, initial, root, keys, order, batch_id, buckets) -> None:
+    touched = sorted(r[0] for r in updates.select("_bucket").distinct().collect())
+    if not touched:
+        return
+    versions = committed_versions(spark, root, before=batch_id)
+    current = _read_buckets(spark, root, initial, keys, buckets, versions, touched)
+    merged = merge_latest(current, updates.drop("_bucket"), keys, order)
+    (
+        merged.withColumn("bucket", bucket_of(keys, buckets))
+        .withColumn("v", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "v")
+        .parquet(f"{root}/{DATA}")
+    )
+    commits = spark.createDataFrame([(b, batch_id) for b in touched], COMMIT_SCHEMA)
+    commits.write.mode("append").parquet(f"{root}/{COMMITS}")
 
 
 def start_keyed_upsert(
@@ -72,6 +130,7 @@ def start_keyed_upsert(
     order: Sequence[str],
     checkpoint: str,
     trigger: dict | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert each micro-batch's rows into the keyed table under ``root``.
 
@@ -82,6 +141,6 @@ def start_keyed_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        upsert_batch(build_updates(flatten_groups(batch)), initial, root, keys, order, batch_id)
+        upsert_batch(build_updates(flatten_groups(batch)), initial, root, keys, order, batch_id, buckets)
 
     return _start(groups, handle, checkpoint, trigger, None)

@@ -91,7 +91,7 @@ def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path):
     root = str(tmp_path / "keyed")
     upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, 0)
     upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, 0)
-    table = sorted((tuple(r) for r in read_keyed_table(spark, root).collect()), key=str)
+    table = sorted((tuple(r) for r in read_keyed_table(spark, root, prior, QUIZ_KEY).collect()), key=str)
     expected = [
         ("2020-01-01 00:00:00.000", 1, 0, "q1"), ("2020-01-01 00:00:00.000", 1, 0, "q1"),
         ("b", 2, 2, None), ("c", 3, 1, "q3"),
@@ -101,7 +101,7 @@ def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path):
     root2 = str(tmp_path / "keyed2")
     upsert_batch(updates.where(F.col("batch_seq") == 1), prior, root2, QUIZ_KEY, ARRIVAL_ORDER, 0)
     upsert_batch(updates.where(F.col("batch_seq") != 1), prior, root2, QUIZ_KEY, ARRIVAL_ORDER, 1)
-    assert sorted(map(tuple, read_keyed_table(spark, root2).collect()), key=str) == sorted(table, key=str)
+    assert sorted(map(tuple, read_keyed_table(spark, root2, prior, QUIZ_KEY).collect()), key=str) == sorted(table, key=str)
     merged = merge_latest(prior, updates, QUIZ_KEY, ARRIVAL_ORDER)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(table, key=str)
 
