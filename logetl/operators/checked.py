@@ -49,3 +49,8 @@ def accepted(checked: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
 def rejected(checked: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The rejected rows with their identity and reason."""
     return checked.where(F.col(REASON).isNotNull()).select(*LOG_KEY, "arrival_time", "log_time", REASON, *extra)
+
+
+def split_rejects(checked: DataFrame, columns: Sequence[str | Column], extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(accepted rows, rejected rows)`` of a parser's output."""
+    return accepted(checked, columns), rejected(checked, extra)

@@ -70,3 +70,16 @@ def read_daily_dataset(spark: SparkSession, path: str, schema: T.StructType) ->
         + [T.StructField("dt", T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
     )
     return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
+
+
+def write_daily_dataset(rows: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
+    """Batch write of documents: replaces the ``dt`` partitions present in ``rows``
+    and leaves every other day as it is (for backfills and reruns of past days)."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
+        .partitionBy("dt")
+        .format(fmt)
+        .save(path)
+    )
