@@ -38,7 +38,7 @@ def log_stream_from_position(spark: SparkSession, data_dir: str, store: str = RE
 
     _start(groups, handle, f"{run}/checkpoint", None, None).awaitTermination()
     schema = flatten_groups(spark.createDataFrame([], LOG_GROUPS_SCHEMA)).select(*STREAM_COLUMNS).schema
-    return spark.read.schema(schema).parquet(f"{run}/logs")
+    return spark.read.schema(schema).parquet(f"{run}/logs").select(*STREAM_COLUMNS)
 
 
 def _distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
