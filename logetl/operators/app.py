@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logetl.functions.json import Field, json_object, typed_struct
+from logetl.functions.session import per_session
 from logetl.functions.text import body_of, day_key, jvm_split, jvm_trim, utc_millis
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.filters import function_name
@@ -60,29 +61,19 @@ def has_time() -> Column:
     return time.isNotNull() & (time != "")
 
 
-def check_user_action(logs: DataFrame) -> DataFrame:
-    """Click events: the body is a JSON object; ids coerce to numbers."""
-    logs = logs.where(F.col("logstore") == USER_ACTION_STORE)
-    parsed = computed_once(
-        logs,
-        [*LOG_KEY, "arrival_time", "log_time", "contents"],
-        [json_object(body_of(field("message"))).alias("event")],
-    )
-    parsed = computed_once(
-        parsed,
-        [*LOG_KEY, "arrival_time", "log_time", "contents", "event"],
-        [typed_struct("event", USER_ACTION_FIELDS).alias("v")],
-    )
+@per_session
+def _user_action_columns() -> tuple[list, list, list]:
+    parse = [json_object(body_of(field("message"))).alias("event")]
+    typed = [typed_struct("event", USER_ACTION_FIELDS).alias("v")]
     columns = [F.col("v")[f.name].alias(f.name) for f in USER_ACTION_FIELDS]
-    bad = F.col("v")["_bad"]
     reason = first_failure(
         (~has_time(), "time"),
         (field("message").isNull(), "message"),
         (F.col("event").isNull(), "json"),
-        (bad, "type"),
+        (F.col("v")["_bad"], "type"),
     )
     date_time = field("time")
-    return parsed.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -91,7 +82,17 @@ def check_user_action(logs: DataFrame) -> DataFrame:
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
-    )
+    ]
+    return parse, typed, final
+
+
+def check_user_action(logs: DataFrame) -> DataFrame:
+    """Click events: the body is a JSON object; ids coerce to numbers."""
+    parse, typed, final = _user_action_columns()
+    logs = logs.where(F.col("logstore") == USER_ACTION_STORE)
+    parsed = computed_once(logs, [*LOG_KEY, "arrival_time", "log_time", "contents"], parse)
+    parsed = computed_once(parsed, [*LOG_KEY, "arrival_time", "log_time", "contents", "event"], typed)
+    return parsed.select(*final)
 
 
 def learn_action_tokens(message: Column) -> Column:
@@ -109,18 +110,13 @@ def learn_action_candidates(logs: DataFrame) -> DataFrame:
     )
 
 
-def parse_learn_action(candidates: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Split kept function-call lines into their seven text columns."""
-    extra = extra or []
-    tokens = computed_once(
-        candidates,
-        [*LOG_KEY, "arrival_time", "log_time", "contents", *extra],
-        [learn_action_tokens(field("message")).alias("t")],
-    )
+@per_session
+def _learn_action_columns(extra: tuple[str, ...]) -> tuple[list, list]:
+    split = [learn_action_tokens(field("message")).alias("t")]
     t = F.col("t")
     reason = first_failure((F.size(t) < 7, "tokens"), (~has_time(), "time"))
     date_time = field("time")
-    return tokens.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -135,7 +131,16 @@ def parse_learn_action(candidates: DataFrame, extra: list[str] | None = None) ->
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
-    )
+    ]
+    return split, final
+
+
+def parse_learn_action(candidates: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Split kept function-call lines into their seven text columns."""
+    extra = list(extra or [])
+    split, final = _learn_action_columns(tuple(extra))
+    tokens = computed_once(candidates, [*LOG_KEY, "arrival_time", "log_time", "contents", *extra], split)
+    return tokens.select(*final)
 
 
 def check_learn_action(logs: DataFrame, functions: list[str] | None = None) -> DataFrame:
@@ -145,14 +150,9 @@ def check_learn_action(logs: DataFrame, functions: list[str] | None = None) -> D
     return parse_learn_action(candidates)
 
 
-def check_homework_quiz(logs: DataFrame) -> DataFrame:
-    """Homework and quiz id lines split on tab."""
-    logs = logs.where(F.col("logstore") == HOMEWORK_STORE)
-    tokens = computed_once(
-        logs,
-        [*LOG_KEY, "arrival_time", "log_time", "contents"],
-        [jvm_split(body_of(field("message")), "\t").alias("t")],
-    )
+@per_session
+def _homework_columns() -> tuple[list, list]:
+    split = [jvm_split(body_of(field("message")), "\t").alias("t")]
     t = F.col("t")
     n = F.size(t)
     reason = first_failure(
@@ -163,7 +163,7 @@ def check_homework_quiz(logs: DataFrame) -> DataFrame:
     lesson = F.when((n == 10) | (n == 8), F.get(t, 7)).otherwise(F.lit("-1"))
     homework = F.when(n == 10, F.get(t, 9)).otherwise(F.lit("-1"))
     date_time = field("time")
-    return tokens.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -176,4 +176,13 @@ def check_homework_quiz(logs: DataFrame) -> DataFrame:
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
-    )
+    ]
+    return split, final
+
+
+def check_homework_quiz(logs: DataFrame) -> DataFrame:
+    """Homework and quiz id lines split on tab."""
+    split, final = _homework_columns()
+    logs = logs.where(F.col("logstore") == HOMEWORK_STORE)
+    tokens = computed_once(logs, [*LOG_KEY, "arrival_time", "log_time", "contents"], split)
+    return tokens.select(*final)

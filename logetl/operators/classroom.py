@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logetl.functions.json import json_object
+from logetl.functions.session import per_session
 from logetl.functions.text import body_of, day_key, first_chars, jvm_split, jvm_trim, plain_int, utc_millis
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.filters import contains_any
@@ -73,26 +74,13 @@ def _null_text(value: Column) -> Column:
     return F.coalesce(value, F.lit("null"))
 
 
-def check_classroom(logs: DataFrame) -> DataFrame:
-    """Room and RTC events from classroom JSON lines, in one scan.
-
-    A line whose marker appears only inside the JSON gets ``log_type`` NULL
-    and is neither a row nor a reject.
-    """
-    logs = logs.where((F.col("logstore") == STORE) & contains_any(field("message"), [RTC, ROOM]))
-    pieces = computed_once(
-        logs,
-        [*LOG_KEY, "arrival_time", "log_time", "contents"],
-        [jvm_split(body_of(field("message")), r"[\t ]\{").alias("p")],
-    )
+@per_session
+def _classroom_columns() -> tuple[list, list, list]:
+    split = [jvm_split(body_of(field("message")), r"[\t ]\{").alias("p")]
     p = F.col("p")
     head = F.get(p, 0)
     kind = F.when(head.contains(ROOM), F.lit("roomevent")).when(head.contains(RTC), F.lit("rtcevent"))
-    parsed = computed_once(
-        pieces,
-        [*LOG_KEY, "arrival_time", "log_time", "contents", "p"],
-        [kind.alias("log_type"), json_object(F.concat(F.lit("{"), jvm_trim(F.get(p, 1)))).alias("e")],
-    )
+    parse = [kind.alias("log_type"), json_object(F.concat(F.lit("{"), jvm_trim(F.get(p, 1)))).alias("e")]
     e = F.col("e")
     room = F.col("log_type") == "roomevent"
     client = jvm_split(e["clientId"], "_")
@@ -109,7 +97,7 @@ def check_classroom(logs: DataFrame) -> DataFrame:
         (date_time.isNull() | (date_time == ""), "time"),
         (lesson.isNull() | user.isNull() | user_type.isNull(), "ids"),
     )
-    return parsed.where(F.col("log_type").isNotNull()).select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -130,24 +118,27 @@ def check_classroom(logs: DataFrame) -> DataFrame:
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
-    )
+    ]
+    return split, parse, final
 
 
-def check_classroom_legacy(logs: DataFrame) -> DataFrame:
-    """The four legacy formats in one scan; each log gives at most one row."""
-    logs = logs.where(
-        (F.col("logstore") == LEGACY_STORE)
-        & contains_any(field("message"), [RTC, ROOM, RTC_LIST, ">>>onClose"])
-    )
+def check_classroom(logs: DataFrame) -> DataFrame:
+    """Room and RTC events from classroom JSON lines, in one scan.
+
+    A line whose marker appears only inside the JSON gets ``log_type`` NULL
+    and is neither a row nor a reject.
+    """
+    split, parse, final = _classroom_columns()
+    logs = logs.where((F.col("logstore") == STORE) & contains_any(field("message"), [RTC, ROOM]))
+    pieces = computed_once(logs, [*LOG_KEY, "arrival_time", "log_time", "contents"], split)
+    parsed = computed_once(pieces, [*LOG_KEY, "arrival_time", "log_time", "contents", "p"], parse)
+    return parsed.where(F.col("log_type").isNotNull()).select(*final)
+
+
+@per_session
+def _legacy_columns() -> tuple[list, list, list]:
     body = body_of(field("message"))
-    tokens = computed_once(
-        logs,
-        [*LOG_KEY, "arrival_time", "log_time", "contents"],
-        [
-            body.alias("body"),
-            jvm_split(body, "[\t ]").alias("t"),
-        ],
-    )
+    split = [body.alias("body"), jvm_split(body, "[\t ]").alias("t")]
     t = F.col("t")
     head = F.get(t, 0)
     kind = (
@@ -157,15 +148,7 @@ def check_classroom_legacy(logs: DataFrame) -> DataFrame:
         .otherwise(F.lit("onclose"))
     )
     closing = jvm_split(jvm_trim(F.get(F.split(F.col("body"), ON_CLOSE, -1), 1)), " ")
-    parts = computed_once(
-        tokens,
-        [*LOG_KEY, "arrival_time", "log_time", "contents", "body", "t"],
-        [
-            kind.alias("log_type"),
-            jvm_split(F.col("body"), "\t").alias("tabs"),
-            closing.alias("u"),
-        ],
-    )
+    parse = [kind.alias("log_type"), jvm_split(F.col("body"), "\t").alias("tabs"), closing.alias("u")]
     tabs, u, log_type = F.col("tabs"), F.col("u"), F.col("log_type")
     n, n_tabs = F.size(t), F.size(tabs)
     room_user = jvm_split(F.get(t, 2), "_")
@@ -222,7 +205,7 @@ def check_classroom_legacy(logs: DataFrame) -> DataFrame:
         ((log_type == "onclose") & device.isNull(), "device"),
         (date_time.isNull(), "time"),
     )
-    return parts.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -246,4 +229,17 @@ def check_classroom_legacy(logs: DataFrame) -> DataFrame:
         F.lit(0).alias("message_size"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
+    ]
+    return split, parse, final
+
+
+def check_classroom_legacy(logs: DataFrame) -> DataFrame:
+    """The four legacy formats in one scan; each log gives at most one row."""
+    split, parse, final = _legacy_columns()
+    logs = logs.where(
+        (F.col("logstore") == LEGACY_STORE)
+        & contains_any(field("message"), [RTC, ROOM, RTC_LIST, ">>>onClose"])
     )
+    tokens = computed_once(logs, [*LOG_KEY, "arrival_time", "log_time", "contents"], split)
+    parts = computed_once(tokens, [*LOG_KEY, "arrival_time", "log_time", "contents", "body", "t"], parse)
+    return parts.select(*final)

@@ -30,6 +30,7 @@ from logetl.functions.json import (
     typed_fields,
     typed_struct_sql,
 )
+from logetl.functions.session import per_session
 from logetl.functions.text import day_key, jvm_trim
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.filters import level_is
@@ -294,9 +295,9 @@ def _until_null(items: Column) -> Column:
     return F.slice(items, 1, first_index(F.transform(items, lambda x: x.isNull())))
 
 
-def _with_date(df: DataFrame, columns: list[Column], reason: Column) -> DataFrame:
+def _date_select(columns: list[Column], reason: Column) -> list:
     time = field("time")
-    return df.select(
+    return [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -304,7 +305,7 @@ def _with_date(df: DataFrame, columns: list[Column], reason: Column) -> DataFram
         *columns,
         day_key(time).alias("dt"),
         reason.alias(REASON),
-    )
+    ]
 
 
 def explode_items(checked: DataFrame, columns: list[str]) -> DataFrame:
@@ -329,22 +330,13 @@ def explode_items(checked: DataFrame, columns: list[str]) -> DataFrame:
     return exploded.select(*LOG_KEY, "elem_pos", "arrival_time", "log_time", "date_time", *select, "dt")
 
 
-def check_trial_request(logs: DataFrame) -> DataFrame:
-    """Matching requests: one item per candidate teacher of the first figure."""
-    logs = logs.where((F.col("logstore") == REQUEST_STORE) & level_is("INFO"))
-    outer = computed_once(logs, KEEP, [json_object(field("message")).alias("o")])
-    figures = computed_once(
-        outer, [*KEEP, "o"], [json_array(F.col("o")["figures"]).alias("figures")]
-    )
-    first = computed_once(
-        figures,
-        [*KEEP, "o", "figures"],
-        [json_object(F.get(F.col("figures"), 0)).alias("f0")],
-    )
+@per_session
+def _request_columns() -> tuple[list, list, list, list, list]:
+    outer = [json_object(field("message")).alias("o")]
+    figures = [json_array(F.col("o")["figures"]).alias("figures")]
+    first = [json_object(F.get(F.col("figures"), 0)).alias("f0")]
     f0 = F.col("f0")
-    teachers = computed_once(
-        first, [*KEEP, "o", "figures", "f0"], [json_array(f0["teacher_ids"]).alias("tids")]
-    )
+    teachers = [json_array(f0["teacher_ids"]).alias("tids")]
     tids = F.col("tids")
     student, student_bad = coerce(f0["student_id"], "int")
     count, count_bad = coerce(F.col("o")["count"], "int")
@@ -364,8 +356,7 @@ def check_trial_request(logs: DataFrame) -> DataFrame:
         _until_null(F.coalesce(tids, F.array().cast("array<string>"))),
         lambda t: F.struct(json_int(t).alias("teacher_id")),
     )
-    return _with_date(
-        teachers,
+    final = _date_select(
         [
             f0["order_id"].alias("o_order_id"),
             student.alias("o_student_id"),
@@ -376,28 +367,43 @@ def check_trial_request(logs: DataFrame) -> DataFrame:
         ],
         reason,
     )
+    return outer, figures, first, teachers, final
+
+
+def check_trial_request(logs: DataFrame) -> DataFrame:
+    """Matching requests: one item per candidate teacher of the first figure."""
+    outer, figures, first, teachers, final = _request_columns()
+    logs = logs.where((F.col("logstore") == REQUEST_STORE) & level_is("INFO"))
+    staged = computed_once(logs, KEEP, outer)
+    staged = computed_once(staged, [*KEEP, "o"], figures)
+    staged = computed_once(staged, [*KEEP, "o", "figures"], first)
+    staged = computed_once(staged, [*KEEP, "o", "figures", "f0"], teachers)
+    return staged.select(*final)
 
 
 def response_route(message: Column) -> Column:
     return route_by_marker(message, RESPONSE_ROUTES)
 
 
+@per_session
+def _payload_columns() -> tuple[list, list]:
+    return (
+        [json_object(jvm_trim(field("message"))).alias("o")],
+        [json_object(F.col("o")["data"]).alias("d")],
+    )
+
+
 def _response_payload(logs: DataFrame) -> DataFrame:
-    outer = computed_once(logs, KEEP, [json_object(jvm_trim(field("message"))).alias("o")])
-    return computed_once(outer, [*KEEP, "o"], [json_object(F.col("o")["data"]).alias("d")])
+    outer, data = _payload_columns()
+    return computed_once(computed_once(logs, KEEP, outer), [*KEEP, "o"], data)
 
 
-def check_trial_lesson_response(logs: DataFrame) -> DataFrame:
-    """Lesson-time responses: the first assigned teacher of each."""
+@per_session
+def _lesson_response_columns() -> tuple[Column, list, list]:
     message = field("message")
-    logs = logs.where(
-        (F.col("logstore") == RESPONSE_STORE)
-        & level_is("INFO")
-        & (response_route(message) == "lesson_begin_time")
-    )
-    payload = _response_payload(logs)
+    keep = (F.col("logstore") == RESPONSE_STORE) & level_is("INFO") & (response_route(message) == "lesson_begin_time")
     o, d = F.col("o"), F.col("d")
-    parsed = computed_once(payload, [*KEEP, "o", "d"], [json_array(d["teacher_id"]).alias("tids")])
+    teachers = [json_array(d["teacher_id"]).alias("tids")]
     tids = F.col("tids")
     order, order_bad = coerce(d["order_id"], "int")
     notice, notice_bad = coerce(d["notice_type"], "int")
@@ -409,8 +415,7 @@ def check_trial_lesson_response(logs: DataFrame) -> DataFrame:
         (tids.isNull() | (F.size(tids) == 0) | F.get(tids, 0).isNull(), "teacher"),
         (order_bad | notice_bad | code_bad | _bad_ints(tids), "type"),
     )
-    return _with_date(
-        parsed,
+    final = _date_select(
         [
             d["lesson_begin_time"].alias("lesson_begin_time"),
             order.alias("order_id"),
@@ -421,34 +426,35 @@ def check_trial_lesson_response(logs: DataFrame) -> DataFrame:
         ],
         reason,
     )
+    return keep, teachers, final
 
 
-def check_trial_batch_response(logs: DataFrame) -> DataFrame:
-    """Batch responses: one item per batch and offered teacher, in order."""
-    logs = logs.where(
+def check_trial_lesson_response(logs: DataFrame) -> DataFrame:
+    """Lesson-time responses: the first assigned teacher of each."""
+    keep, teachers, final = _lesson_response_columns()
+    payload = _response_payload(logs.where(keep))
+    return computed_once(payload, [*KEEP, "o", "d"], teachers).select(*final)
+
+
+@per_session
+def _batch_response_columns() -> tuple[Column, list, list, list]:
+    keep = (
         (F.col("logstore") == RESPONSE_STORE)
         & level_is("INFO")
         & F.coalesce(field("message").contains("batches"), F.lit(False))
     )
-    payload = _response_payload(logs)
     o, d = F.col("o"), F.col("d")
-    batches = computed_once(
-        payload, [*KEEP, "o", "d"], [json_array(d["batches"]).alias("batches")]
-    )
-    parsed_batches = computed_once(
-        batches,
-        [*KEEP, "o", "d", "batches"],
-        [
-            F.transform(
-                F.coalesce(F.col("batches"), F.array().cast("array<string>")),
-                lambda b: F.struct(
-                    b.isNotNull().alias("present"),
-                    json_object(b).alias("obj"),
-                    json_array(json_object(b)["teacher_ids"]).alias("tids"),
-                ),
-            ).alias("bs")
-        ],
-    )
+    batches = [json_array(d["batches"]).alias("batches")]
+    parsed_batches = [
+        F.transform(
+            F.coalesce(F.col("batches"), F.array().cast("array<string>")),
+            lambda b: F.struct(
+                b.isNotNull().alias("present"),
+                json_object(b).alias("obj"),
+                json_array(json_object(b)["teacher_ids"]).alias("tids"),
+            ),
+        ).alias("bs")
+    ]
     bs = F.col("bs")
 
     def batch_bad(b: Column) -> Column:
@@ -502,8 +508,7 @@ def check_trial_batch_response(logs: DataFrame) -> DataFrame:
     )
     flat = F.flatten(F.transform(bs, pairs))
     items = F.slice(flat, 1, first_index(F.transform(flat, lambda p: p["stop"])))
-    return _with_date(
-        parsed_batches,
+    final = _date_select(
         [
             order.alias("o_order_id"),
             code.alias("o_code"),
@@ -513,6 +518,16 @@ def check_trial_batch_response(logs: DataFrame) -> DataFrame:
         ],
         reason,
     )
+    return keep, batches, parsed_batches, final
+
+
+def check_trial_batch_response(logs: DataFrame) -> DataFrame:
+    """Batch responses: one item per batch and offered teacher, in order."""
+    keep, batches, parsed_batches, final = _batch_response_columns()
+    payload = _response_payload(logs.where(keep))
+    staged = computed_once(payload, [*KEEP, "o", "d"], batches)
+    staged = computed_once(staged, [*KEEP, "o", "d", "batches"], parsed_batches)
+    return staged.select(*final)
 
 
 def recommend_route(func: Column) -> Column:
@@ -536,48 +551,29 @@ def _score_candidates(logs: DataFrame, func: str) -> DataFrame:
     return logs.where((F.col("logstore") == RECOMMEND_STORE) & (field("func") == F.lit(func)))
 
 
-def check_scores(logs: DataFrame, func: str, fields: list[Field], snake: bool = False, repair: bool = False) -> DataFrame:
-    """Model score logs: one item per scored teacher object in ``data.teacher_ids``."""
-    logs = _score_candidates(logs, func)
-    if repair:
-        source = repair_payload(field("message"))[2]
-    else:
-        source = jvm_trim(field("message"))
-    outer = computed_once(logs, KEEP, [json_object(source).alias("o")])
-    data = computed_once(outer, [*KEEP, "o"], [json_object(F.col("o")["data"]).alias("d")])
+@per_session
+def _score_columns(fields: tuple[Field, ...], snake: bool, repair: bool) -> tuple[list, ...]:
+    source = repair_payload(field("message"))[2] if repair else jvm_trim(field("message"))
+    outer = [json_object(source).alias("o")]
+    data = [json_object(F.col("o")["data"]).alias("d")]
     d = F.col("d")
-    elems = computed_once(data, [*KEEP, "o", "d"], [json_array(d["teacher_ids"]).alias("elems")])
-
-    objects = computed_once(
-        elems,
-        [*KEEP, "o", "d", "elems"],
-        [
-            F.transform(
-                F.coalesce(F.col("elems"), F.array().cast("array<string>")),
-                lambda x: F.struct(
-                    x.isNotNull().alias("present"),
-                    (snake_entries(json_object(x)) if snake else json_object(x)).alias("obj"),
-                ),
-            ).alias("objs")
-        ],
-    )
-    if snake:
-        objects = computed_once(
-            objects,
-            [*KEEP, "o", "d", "elems"],
-            [
-                F.transform(
-                    F.col("objs"), lambda x: F.struct(x["present"].alias("present"), snake_map(x["obj"]).alias("obj"))
-                ).alias("objs")
-            ],
-        )
-
-    element = typed_struct_sql(
-        "x.obj", fields, extra=(("present", "x.present"), ("is_obj", "x.obj IS NOT NULL"))
-    )
-    items = computed_once(
-        objects, [*KEEP, "o", "d", "elems"], [F.expr(f"transform(objs, x -> {element})").alias("typed")]
-    )
+    elements = [json_array(d["teacher_ids"]).alias("elems")]
+    objects = [
+        F.transform(
+            F.coalesce(F.col("elems"), F.array().cast("array<string>")),
+            lambda x: F.struct(
+                x.isNotNull().alias("present"),
+                (snake_entries(json_object(x)) if snake else json_object(x)).alias("obj"),
+            ),
+        ).alias("objs")
+    ]
+    renamed = [
+        F.transform(
+            F.col("objs"), lambda x: F.struct(x["present"].alias("present"), snake_map(x["obj"]).alias("obj"))
+        ).alias("objs")
+    ]
+    element = typed_struct_sql("x.obj", list(fields), extra=(("present", "x.present"), ("is_obj", "x.obj IS NOT NULL")))
+    typed = [F.expr(f"transform(objs, x -> {element})").alias("typed")]
     o = F.col("o")
     outer_columns, outer_bad = typed_fields(o, OUTER_FIELDS)
     reason = first_failure(
@@ -592,47 +588,69 @@ def check_scores(logs: DataFrame, func: str, fields: list[Field], snake: bool =
     )
     typed_items = F.col("typed")
     kept = F.slice(typed_items, 1, first_index(F.transform(typed_items, lambda x: ~x["present"])))
-    return _with_date(
-        items,
+    final = _date_select(
         [*[c.alias("o_" + n) for c, n in zip(outer_columns, ["version", "code", "message"])], kept.alias("items")],
         reason,
     )
+    return outer, data, elements, objects, renamed, typed, final
 
 
-def check_repairs(logs: DataFrame) -> DataFrame:
-    """Model A score logs whose payload was closed after its last complete teacher."""
-    logs = _score_candidates(logs, "batch_model_a").where(field("message").isNotNull())
+def check_scores(logs: DataFrame, func: str, fields: list[Field], snake: bool = False, repair: bool = False) -> DataFrame:
+    """Model score logs: one item per scored teacher object in ``data.teacher_ids``."""
+    outer, data, elements, objects, renamed, typed, final = _score_columns(tuple(fields), snake, repair)
+    staged = computed_once(_score_candidates(logs, func), KEEP, outer)
+    staged = computed_once(staged, [*KEEP, "o"], data)
+    staged = computed_once(staged, [*KEEP, "o", "d"], elements)
+    staged = computed_once(staged, [*KEEP, "o", "d", "elems"], objects)
+    if snake:
+        staged = computed_once(staged, [*KEEP, "o", "d", "elems"], renamed)
+    staged = computed_once(staged, [*KEEP, "o", "d", "elems"], typed)
+    return staged.select(*final)
+
+
+@per_session
+def _repair_columns() -> tuple[list, list]:
     text, repaired, fixed = repair_payload(field("message"))
-    staged = computed_once(logs, KEEP, [text.alias("text"), repaired.alias("repaired"), fixed.alias("fixed")])
-    return staged.where(F.col("repaired")).select(
+    staged = [text.alias("text"), repaired.alias("repaired"), fixed.alias("fixed")]
+    final = [
         *LOG_KEY,
         F.length("text").cast("int").alias("original_length"),
         F.length("fixed").cast("int").alias("repaired_length"),
         json_object(F.col("fixed")).isNotNull().alias("parses"),
-    )
+    ]
+    return staged, final
 
 
-def check_assigning(logs: DataFrame) -> DataFrame:
-    """Assignment score arrays: one item per element until the first bad one."""
-    logs = logs.where(F.col("logstore") == ASSIGNING_STORE)
-    arrays = computed_once(logs, KEEP, [json_array(field("message")).alias("elems")])
-    named = computed_once(
-        arrays,
-        [*KEEP, "elems"],
-        [
-            F.transform(
-                F.coalesce(F.col("elems"), F.array().cast("array<string>")),
-                lambda x: snake_entries(json_object(x)),
-            ).alias("named")
-        ],
-    )
-    objects = computed_once(
-        named, [*KEEP, "elems"], [F.transform(F.col("named"), lambda n: snake_map(n)).alias("objs")]
-    )
-
+def check_repairs(logs: DataFrame) -> DataFrame:
+    """Model A score logs whose payload was closed after its last complete teacher."""
+    staged, final = _repair_columns()
+    logs = _score_candidates(logs, "batch_model_a").where(field("message").isNotNull())
+    return computed_once(logs, KEEP, staged).where(F.col("repaired")).select(*final)
+
+
+@per_session
+def _assigning_columns() -> tuple[list, ...]:
+    arrays = [json_array(field("message")).alias("elems")]
+    named = [
+        F.transform(
+            F.coalesce(F.col("elems"), F.array().cast("array<string>")),
+            lambda x: snake_entries(json_object(x)),
+        ).alias("named")
+    ]
+    objects = [F.transform(F.col("named"), lambda n: snake_map(n)).alias("objs")]
     element = typed_struct_sql("o", ASSIGNING_FIELDS, extra=(("is_obj", "o IS NOT NULL"),))
-    items = computed_once(objects, [*KEEP, "elems"], [F.expr(f"transform(objs, o -> {element})").alias("typed")])
+    typed = [F.expr(f"transform(objs, o -> {element})").alias("typed")]
     typed_items = F.col("typed")
     kept = F.slice(typed_items, 1, first_index(F.transform(typed_items, lambda x: ~x["is_obj"] | x["_bad"])))
     reason = first_failure((~has_time(), "time"), (F.col("elems").isNull(), "json"))
-    return _with_date(items, [kept.alias("items")], reason)
+    return arrays, named, objects, typed, _date_select([kept.alias("items")], reason)
+
+
+def check_assigning(logs: DataFrame) -> DataFrame:
+    """Assignment score arrays: one item per element until the first bad one."""
+    arrays, named, objects, typed, final = _assigning_columns()
+    staged = computed_once(logs.where(F.col("logstore") == ASSIGNING_STORE), KEEP, arrays)
+    staged = computed_once(staged, [*KEEP, "elems"], named)
+    staged = computed_once(staged, [*KEEP, "elems"], objects)
+    staged = computed_once(staged, [*KEEP, "elems"], typed)
+    return staged.select(*final)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logetl.functions.json import coerce, json_object
+from logetl.functions.session import per_session
 from logetl.functions.text import body_of, day_key, first_chars, jvm_split, jvm_trim, plain_int, utc_millis
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.filters import level_is
@@ -34,30 +35,18 @@ def command_text(pieces: Column) -> Column:
     return F.concat(F.lit("{"), jvm_trim(F.get(pieces, 1)))
 
 
-def check_learning_record(logs: DataFrame) -> DataFrame:
-    """INFO record lines with their ids, command and command index.
-
-    The parsed command map is kept in ``cmd`` for the quiz extraction.
-    """
-    logs = logs.where((F.col("logstore") == STORE) & level_is("INFO"))
-    pieces = computed_once(
-        logs,
-        [*LOG_KEY, "arrival_time", "log_time", "source", "contents"],
-        [record_pieces(field("message")).alias("p")],
-    )
+@per_session
+def _record_columns() -> tuple[list, list, list]:
+    split = [record_pieces(field("message")).alias("p")]
     p = F.col("p")
     ids = jvm_split(jvm_trim(F.get(p, 0)), "_")
-    parsed = computed_once(
-        pieces,
-        [*LOG_KEY, "arrival_time", "log_time", "source", "contents", "p"],
-        [
-            command_text(p).alias("command"),
-            json_object(command_text(p)).alias("cmd"),
-            plain_int(F.get(ids, 0)).alias("lesson_plan_id"),
-            plain_int(F.get(ids, 1)).alias("user_id"),
-            plain_int(F.get(ids, 2)).alias("user_type"),
-        ],
-    )
+    parse = [
+        command_text(p).alias("command"),
+        json_object(command_text(p)).alias("cmd"),
+        plain_int(F.get(ids, 0)).alias("lesson_plan_id"),
+        plain_int(F.get(ids, 1)).alias("user_id"),
+        plain_int(F.get(ids, 2)).alias("user_type"),
+    ]
     index, index_bad = coerce(F.col("cmd")["i"], "int")
     date_time = first_chars(field("time"), 23)
     reason = first_failure(
@@ -70,7 +59,7 @@ def check_learning_record(logs: DataFrame) -> DataFrame:
         (index_bad, "index"),
         (date_time.isNull(), "time"),
     )
-    return parsed.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -85,7 +74,20 @@ def check_learning_record(logs: DataFrame) -> DataFrame:
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
         reason.alias(REASON),
-    )
+    ]
+    return split, parse, final
+
+
+def check_learning_record(logs: DataFrame) -> DataFrame:
+    """INFO record lines with their ids, command and command index.
+
+    The parsed command map is kept in ``cmd`` for the quiz extraction.
+    """
+    split, parse, final = _record_columns()
+    logs = logs.where((F.col("logstore") == STORE) & level_is("INFO"))
+    pieces = computed_once(logs, [*LOG_KEY, "arrival_time", "log_time", "source", "contents"], split)
+    parsed = computed_once(pieces, [*LOG_KEY, "arrival_time", "log_time", "source", "contents", "p"], parse)
+    return parsed.select(*final)
 
 
 def quiz_values(cmd: Column) -> tuple[Column, Column, Column]:
@@ -94,11 +96,10 @@ def quiz_values(cmd: Column) -> tuple[Column, Column, Column]:
     return direct, cmd["quizId"], bad
 
 
-def check_lesson_quiz(records: DataFrame) -> DataFrame:
-    """Quiz commands among accepted learning records."""
-    quiz = records.where(F.col(REASON).isNull() & F.col("command").contains(QUIZ_MARKER))
+@per_session
+def _quiz_columns() -> list:
     direct, quiz_id, bad = quiz_values(F.col("cmd"))
-    return quiz.select(
+    return [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -107,32 +108,20 @@ def check_lesson_quiz(records: DataFrame) -> DataFrame:
         direct.alias("direct"),
         quiz_id.alias("quiz_id"),
         F.when(bad, F.lit("direct")).alias(REASON),
-    )
+    ]
 
 
-def check_lesson_quiz_by_host(logs: DataFrame, host: str) -> DataFrame:
-    """Quiz commands sent by one host, read straight from the logs.
+def check_lesson_quiz(records: DataFrame) -> DataFrame:
+    """Quiz commands among accepted learning records."""
+    quiz = records.where(F.col(REASON).isNull() & F.col("command").contains(QUIZ_MARKER))
+    return quiz.select(*_quiz_columns())
 
-    Only the lesson id before the first ``_`` must be an integer and the
-    command index is not read, so some records the full parser rejects pass.
-    """
-    logs = logs.where(
-        (F.col("logstore") == STORE)
-        & (F.col("source") == F.lit(host))
-        & level_is("INFO")
-        & F.coalesce(field("message").contains(QUIZ_MARKER), F.lit(False))
-    )
-    pieces = computed_once(
-        logs,
-        [*LOG_KEY, "arrival_time", "log_time", "contents"],
-        [record_pieces(field("message")).alias("p")],
-    )
+
+@per_session
+def _host_quiz_columns() -> tuple[list, list, list]:
+    split = [record_pieces(field("message")).alias("p")]
     p = F.col("p")
-    parsed = computed_once(
-        pieces,
-        [*LOG_KEY, "arrival_time", "log_time", "contents", "p"],
-        [json_object(command_text(p)).alias("cmd")],
-    )
+    parse = [json_object(command_text(p)).alias("cmd")]
     lesson = plain_int(jvm_trim(F.substring_index(F.get(p, 0), "_", 1)))
     direct, quiz_id, bad = quiz_values(F.col("cmd"))
     date_time = first_chars(field("time"), 23)
@@ -143,7 +132,7 @@ def check_lesson_quiz_by_host(logs: DataFrame, host: str) -> DataFrame:
         (bad, "direct"),
         (date_time.isNull(), "time"),
     )
-    return parsed.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -152,4 +141,23 @@ def check_lesson_quiz_by_host(logs: DataFrame, host: str) -> DataFrame:
         direct.alias("direct"),
         quiz_id.alias("quiz_id"),
         reason.alias(REASON),
+    ]
+    return split, parse, final
+
+
+def check_lesson_quiz_by_host(logs: DataFrame, host: str) -> DataFrame:
+    """Quiz commands sent by one host, read straight from the logs.
+
+    Only the lesson id before the first ``_`` must be an integer and the
+    command index is not read, so some records the full parser rejects pass.
+    """
+    split, parse, final = _host_quiz_columns()
+    logs = logs.where(
+        (F.col("logstore") == STORE)
+        & (F.col("source") == F.lit(host))
+        & level_is("INFO")
+        & F.coalesce(field("message").contains(QUIZ_MARKER), F.lit(False))
     )
+    pieces = computed_once(logs, [*LOG_KEY, "arrival_time", "log_time", "contents"], split)
+    parsed = computed_once(pieces, [*LOG_KEY, "arrival_time", "log_time", "contents", "p"], parse)
+    return parsed.select(*final)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logetl.functions.json import Field, coerce, json_object, typed_struct
+from logetl.functions.session import per_session
 from logetl.functions.text import day_key, jvm_split, jvm_trim, utc_millis
 from logetl.operators.checked import REASON, computed_once, first_failure
 from logetl.operators.routing import route_by_marker
@@ -67,13 +68,11 @@ VIDEO_BYPASS_KEYS = [
 ORIGIN_COLUMNS = ["date_time", "logmessage", "route"]
 
 
-def study_origin(logs: DataFrame) -> DataFrame:
-    """Every study log with a non-empty time, its message and its route."""
-    logs = logs.where(F.col("logstore") == STORE)
+@per_session
+def _origin_columns() -> list:
     time = field("time")
-    timed = logs.where(time.isNotNull() & (time != ""))
     message = F.coalesce(field("message"), F.lit(""))
-    return timed.select(
+    return [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -82,23 +81,29 @@ def study_origin(logs: DataFrame) -> DataFrame:
         route_by_marker(message, STUDY_ROUTES).alias("route"),
         utc_millis(time, comma_fraction=True).alias("timestamp"),
         day_key(time).alias("dt"),
-    )
+    ]
+
+
+def study_origin(logs: DataFrame) -> DataFrame:
+    """Every study log with a non-empty time, its message and its route."""
+    time = field("time")
+    timed = logs.where((F.col("logstore") == STORE) & time.isNotNull() & (time != ""))
+    return timed.select(*_origin_columns())
 
 
 def _routed(origin: DataFrame, route: str) -> DataFrame:
     return origin.where(F.col("route") == route)
 
 
-def check_study_access(origin: DataFrame) -> DataFrame:
-    """Access lines: fourteen tab-separated fields after the marker token."""
-    tokens = computed_once(
-        _routed(origin, "access"),
-        [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt"],
-        [jvm_split(F.col("logmessage"), "\t").alias("t")],
-    )
+ROUTED_KEEP = [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt"]
+
+
+@per_session
+def _access_columns() -> tuple[list, list]:
+    split = [jvm_split(F.col("logmessage"), "\t").alias("t")]
     t = F.col("t")
     columns = [F.get(t, i + 1).alias(name) for i, name in enumerate(ACCESS_COLUMNS)]
-    return tokens.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -106,52 +111,55 @@ def check_study_access(origin: DataFrame) -> DataFrame:
         *columns,
         "dt",
         first_failure((F.size(t) < 14, "tokens")).alias(REASON),
-    )
+    ]
+    return split, final
+
+
+def check_study_access(origin: DataFrame) -> DataFrame:
+    """Access lines: fourteen tab-separated fields after the marker token."""
+    split, final = _access_columns()
+    return computed_once(_routed(origin, "access"), ROUTED_KEEP, split).select(*final)
+
+
+@per_session
+def _second_token_columns() -> list:
+    return [json_object(jvm_trim(F.get(jvm_split(F.col("logmessage"), "\t"), 1))).alias("e")]
 
 
 def _second_token_object(origin: DataFrame, route: str) -> DataFrame:
-    return computed_once(
-        _routed(origin, route),
-        [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt"],
-        [json_object(jvm_trim(F.get(jvm_split(F.col("logmessage"), "\t"), 1))).alias("e")],
-    )
+    return computed_once(_routed(origin, route), ROUTED_KEEP, _second_token_columns())
+
+
+@per_session
+def _robot_pad_columns() -> tuple[list, list]:
+    typed = [typed_struct("e", ROBOT_PAD_FIELDS).alias("v")]
+    columns = [F.col("v")[f.name].alias(f.name) for f in ROBOT_PAD_FIELDS]
+    reason = first_failure((F.col("e").isNull(), "json"), (F.col("v")["_bad"], "type"))
+    final = [*LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)]
+    return typed, final
 
 
 def check_study_robot_pad(origin: DataFrame) -> DataFrame:
     """Tablet connection events: token 1 is a JSON object."""
-    parsed = computed_once(
-        _second_token_object(origin, "robot_pad"),
-        [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt", "e"],
-        [typed_struct("e", ROBOT_PAD_FIELDS).alias("v")],
-    )
-    columns = [F.col("v")[f.name].alias(f.name) for f in ROBOT_PAD_FIELDS]
-    bad = F.col("v")["_bad"]
-    reason = first_failure((F.col("e").isNull(), "json"), (bad, "type"))
-    return parsed.select(
-        *LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)
-    )
+    typed, final = _robot_pad_columns()
+    parsed = computed_once(_second_token_object(origin, "robot_pad"), [*ROUTED_KEEP, "e"], typed)
+    return parsed.select(*final)
 
 
-def check_study_lesson_quiz_map(origin: DataFrame) -> DataFrame:
-    """Lesson-to-quiz settings: one row per quiz id (with ``elem_pos``)."""
-    after = F.get(F.split(F.col("logmessage"), LESSON_QUIZ_MARKER, -1), 1)
-    staged = computed_once(
-        _routed(origin, "lesson_quiz"),
-        [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt"],
-        [after.alias("after")],
-    )
+@per_session
+def _lesson_quiz_columns() -> tuple[list, list, list]:
+    split = [F.get(F.split(F.col("logmessage"), LESSON_QUIZ_MARKER, -1), 1).alias("after")]
     text = F.col("after")
     matched = F.coalesce(text.rlike(LESSON_QUIZ_PATTERN), F.lit(False))
     lesson = F.when(matched, F.regexp_extract(text, LESSON_QUIZ_PATTERN, 1)).otherwise(F.lit(""))
     quiz_list = F.when(matched, F.regexp_extract(text, LESSON_QUIZ_PATTERN, 2)).otherwise(F.lit(""))
-    inner = F.when(F.length(quiz_list) >= 2, F.expr("substr(quiz_list, 2, length(quiz_list) - 2)")).otherwise(
-        F.lit("")
-    )
-    with_list = staged.select("*", lesson.alias("lesson_plan_id"), quiz_list.alias("quiz_list"))
+    extract = ["*", lesson.alias("lesson_plan_id"), quiz_list.alias("quiz_list")]
+    listed = F.col("quiz_list")
+    inner = F.when(F.length(listed) >= 2, F.substr(listed, F.lit(2), F.length(listed) - 2)).otherwise(F.lit(""))
     pieces = jvm_split(inner, r",\s*")
     ids = F.when(F.size(pieces) == 0, F.array(F.lit(""))).otherwise(pieces)
     reason = first_failure((text.isNull() | (text == ""), "empty"))
-    return with_list.select(
+    final = [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -160,7 +168,15 @@ def check_study_lesson_quiz_map(origin: DataFrame) -> DataFrame:
         "dt",
         reason.alias(REASON),
         F.posexplode(ids).alias("elem_pos", "quiz_id"),
-    )
+    ]
+    return split, extract, final
+
+
+def check_study_lesson_quiz_map(origin: DataFrame) -> DataFrame:
+    """Lesson-to-quiz settings: one row per quiz id (with ``elem_pos``)."""
+    split, extract, final = _lesson_quiz_columns()
+    staged = computed_once(_routed(origin, "lesson_quiz"), ROUTED_KEEP, split)
+    return staged.select(*extract).select(*final)
 
 
 def _present_or_colon(obj: Column, key: str) -> Column:
@@ -169,9 +185,8 @@ def _present_or_colon(obj: Column, key: str) -> Column:
     return F.when(F.map_contains_key(obj, key), obj[key]).when(F.map_contains_key(obj, colon), obj[colon])
 
 
-def check_study_video_bypass(origin: DataFrame) -> DataFrame:
-    """Video-bypass exposures: token 1 is a JSON object with three ids."""
-    parsed = _second_token_object(origin, "video_bypass")
+@per_session
+def _video_bypass_columns() -> list:
     e = F.col("e")
     columns = []
     bad = F.lit(False)
@@ -180,6 +195,9 @@ def check_study_video_bypass(origin: DataFrame) -> DataFrame:
         columns.append(value.alias(name))
         bad = bad | is_bad
     reason = first_failure((e.isNull(), "json"), (bad, "type"))
-    return parsed.select(
-        *LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)
-    )
+    return [*LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)]
+
+
+def check_study_video_bypass(origin: DataFrame) -> DataFrame:
+    """Video-bypass exposures: token 1 is a JSON object with three ids."""
+    return _second_token_object(origin, "video_bypass").select(*_video_bypass_columns())

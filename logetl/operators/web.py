@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logetl.functions.session import per_session
 from logetl.functions.text import DECIMAL, PLAIN_INT, day_key, utc_millis
 from logetl.operators.checked import REASON, first_failure
 from logetl.operators.filters import exclude_uri_prefixes
@@ -79,12 +80,8 @@ def _column_name(key: str) -> str:
     return "arg_room_id" if key == "arg_roomId" else key
 
 
-def check_nginx_access(logs: DataFrame) -> DataFrame:
-    """Every web-access log with its typed columns and reject reason.
-
-    Internal URIs are still present; ``nginx_access`` drops them after the checks.
-    """
-    logs = logs.where(F.col("logstore") == STORE)
+@per_session
+def _nginx_columns() -> list:
     text = {key: F.coalesce(field(key), F.lit("")) for key in NGINX_KEYS}
     status, size, rtime, iso = (
         text["status"],
@@ -107,10 +104,8 @@ def check_nginx_access(logs: DataFrame) -> DataFrame:
         "body_bytes_sent": size_int,
         "request_time": F.when(rtime_ok, rtime.try_cast("double")),
     }
-    columns = [
-        (typed.get(key, text[key])).alias(_column_name(key)) for key in NGINX_KEYS
-    ]
-    return logs.select(
+    columns = [(typed.get(key, text[key])).alias(_column_name(key)) for key in NGINX_KEYS]
+    return [
         *LOG_KEY,
         "arrival_time",
         "log_time",
@@ -118,17 +113,30 @@ def check_nginx_access(logs: DataFrame) -> DataFrame:
         date_time.alias("date_time"),
         *columns,
         reason.alias(REASON),
-    )
+    ]
 
 
-def nginx_access(checked: DataFrame) -> DataFrame:
-    """Accepted external requests with the document columns ``timestamp`` and ``dt``."""
-    good = checked.where(F.col(REASON).isNull())
-    good = exclude_uri_prefixes(good, INTERNAL_URI_PREFIXES)
-    return good.select(
+def check_nginx_access(logs: DataFrame) -> DataFrame:
+    """Every web-access log with its typed columns and reject reason.
+
+    Internal URIs are still present; ``nginx_access`` drops them after the checks.
+    """
+    return logs.where(F.col("logstore") == STORE).select(*_nginx_columns())
+
+
+@per_session
+def _document_columns() -> list:
+    return [
         *LOG_KEY,
         "arrival_time",
         *NGINX_COLUMNS,
         utc_millis(F.col("date_time")).alias("timestamp"),
         day_key(F.col("date_time")).alias("dt"),
-    )
+    ]
+
+
+def nginx_access(checked: DataFrame) -> DataFrame:
+    """Accepted external requests with the document columns ``timestamp`` and ``dt``."""
+    good = checked.where(F.col(REASON).isNull())
+    good = exclude_uri_prefixes(good, INTERNAL_URI_PREFIXES)
+    return good.select(*_document_columns())

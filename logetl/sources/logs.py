@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logetl.functions.session import per_session
+
 LOG_GROUPS = "log_groups"
 
 CONTENT_PAIR = T.StructType(
@@ -95,6 +97,23 @@ def contents_map(pairs: Column) -> Column:
     return F.when(unique, F.map_from_entries(kept)).otherwise(F.map_from_entries(last))
 
 
+@per_session
+def _exploded_logs() -> Column:
+    # The map is built inside the generator's input, so predicates that later
+    # jobs put on ``contents`` are evaluated against the built map and never
+    # copy its construction into a pushed-down filter.
+    return F.inline(
+        F.transform(
+            "logs",
+            lambda log, pos: F.struct(
+                pos.cast("int").alias("log_pos"),
+                log["time"].alias("log_time"),
+                contents_map(log["contents"]).alias("contents"),
+            ),
+        )
+    )
+
+
 def flatten_groups(groups: DataFrame, stores: Iterable[str] | None = None) -> DataFrame:
     """One row per log, with its group's columns, position and contents map.
 
@@ -104,17 +123,7 @@ def flatten_groups(groups: DataFrame, stores: Iterable[str] | None = None) -> Da
     """
     if stores is not None:
         groups = groups.where(F.col("logstore").isin(list(stores)))
-    # The map is built inside the generator's input, so predicates that later
-    # jobs put on ``contents`` are evaluated against the built map and never
-    # copy its construction into a pushed-down filter.
-    logs = F.transform(
-        "logs",
-        lambda log, pos: F.struct(
-            pos.cast("int").alias("log_pos"),
-            log["time"].alias("log_time"),
-            contents_map(log["contents"]).alias("contents"),
-        ),
-    )
+    logs = _exploded_logs()
     return groups.select(
         "batch_seq",
         "group_pos",
@@ -124,7 +133,7 @@ def flatten_groups(groups: DataFrame, stores: Iterable[str] | None = None) -> Da
         "shard",
         "source",
         "topic",
-        F.inline(logs),
+        logs,
     ).select(*FLAT_COLUMNS)
 
 
