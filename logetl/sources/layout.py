@@ -21,9 +21,6 @@ from logetl.sources.logs import GROUP_KEY, LOG_GROUPS, read_log_groups, table_pa
 
 PARTITIONS = ["logstore", "arrival_day"]
 
-# Writers per (store, day): spreads a large store over several tasks and files.
-DEFAULT_SPREAD = 8
-
 
 def arrival_day(arrival_time: Column) -> Column:
     """``yyyy-MM-dd`` of an arrival instant in UTC, whatever the session time zone."""
@@ -34,20 +31,20 @@ def with_route_columns(groups: DataFrame) -> DataFrame:
     return groups.withColumn("arrival_day", arrival_day(F.col("arrival_time")))
 
 
-def route_log_groups(
-    spark: SparkSession, data_dir: str, target_dir: str, spread: int = DEFAULT_SPREAD, mode: str = "append"
-) -> str:
+def route_log_groups(spark: SparkSession, data_dir: str, target_dir: str, mode: str = "append") -> str:
     """Rewrite the log-group table of ``data_dir`` partitioned by store and arrival day.
 
-    Rows are spread over ``spread`` writers per partition by a hash of the
-    group key, so copies of a redelivered group stay together and a hot
-    store is written by several tasks. Returns the routed table's location.
+    Rows are distributed by a hash of the group key alone, so even a store or
+    day holding a third of all rows is written by every task, and copies of
+    a redelivered group stay in one file. Sorting each task's rows by store
+    and day lets it write one file per directory at a time. Returns the
+    routed table's location.
     """
     target = table_path(target_dir, LOG_GROUPS)
     groups = with_route_columns(read_log_groups(spark, data_dir))
-    salt = F.pmod(F.xxhash64(*GROUP_KEY), F.lit(spread))
     (
-        groups.repartition(*[F.col(c) for c in PARTITIONS], salt)
+        groups.repartition(F.xxhash64(*GROUP_KEY))
+        .sortWithinPartitions(*PARTITIONS)
         .write.mode(mode)
         .partitionBy(*PARTITIONS)
         .parquet(target)

@@ -8,7 +8,7 @@ from logetl.streaming.runner import read_log_stream
 
 def test_routed_table_gives_same_results_and_prunes(spark, small_dir, tmp_path):
     target = str(tmp_path / "routed")
-    route_log_groups(spark, small_dir, target, spread=2)
+    route_log_groups(spark, small_dir, target)
     routed = web.nginx_uri_request_counts(spark, target)
     direct = web.nginx_uri_request_counts(spark, small_dir)
     assert sorted(map(tuple, routed.collect())) == sorted(map(tuple, direct.collect()))
