@@ -57,6 +57,7 @@ HOMEWORK_COLUMNS = ["date_time", "jpjy_type", "paper_id", "quiz_id", "lesson_pla
 
 
 def has_time() -> Column:
+    """The log has a non-empty time field."""
     time = field("time")
     return time.isNotNull() & (time != "")
 

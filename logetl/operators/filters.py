@@ -26,6 +26,7 @@ def level_is(level: str = "INFO") -> Column:
 
 
 def filter_level(logs: DataFrame, level: str = "INFO") -> DataFrame:
+    """Keep logs whose level is exactly ``level``."""
     return logs.where(level_is(level))
 
 
@@ -43,6 +44,7 @@ def contains_any(text: Column, markers: Iterable[str]) -> Column:
 
 
 def filter_contains_any(logs: DataFrame, markers: Iterable[str], key: str = "message") -> DataFrame:
+    """Keep logs whose field ``key`` holds any of the markers."""
     return logs.where(contains_any(field(key), markers))
 
 
@@ -61,6 +63,7 @@ def filter_allowlist(logs: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
+    """The text starts with any of the prefixes."""
     out = F.lit(False)
     for prefix in prefixes:
         out = out | text.startswith(prefix)

@@ -273,6 +273,7 @@ ASSIGNING_COLUMNS = ["date_time", *_fields_of(ASSIGNING_FIELDS)]
 
 
 def has_time() -> Column:
+    """The log has a non-empty time field."""
     time = field("time")
     return time.isNotNull() & (time != "")
 
@@ -382,6 +383,7 @@ def check_trial_request(logs: DataFrame) -> DataFrame:
 
 
 def response_route(message: Column) -> Column:
+    """Route of a response: ``batches``, ``lesson_begin_time`` or ``others``."""
     return route_by_marker(message, RESPONSE_ROUTES)
 
 
@@ -531,6 +533,7 @@ def check_trial_batch_response(logs: DataFrame) -> DataFrame:
 
 
 def recommend_route(func: Column) -> Column:
+    """Route of a score log: its func when it is a known model, else ``others``."""
     return route_by_value(func, RECOMMEND_FUNCS)
 
 

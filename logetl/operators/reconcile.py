@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct key values (NULL included)."""
     return df.select(*keys).distinct()
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
+    """Rows per key value."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 

@@ -28,10 +28,12 @@ QUIZ_COLUMNS = ["date_time", "lesson_plan_id", "direct", "quiz_id"]
 
 
 def record_pieces(message: Column) -> Column:
+    """Body pieces of a record line, split where a blank or tab precedes ``{``."""
     return jvm_split(body_of(message), COMMAND_SPLIT)
 
 
 def command_text(pieces: Column) -> Column:
+    """The command JSON text: ``{`` plus the second piece, trimmed."""
     return F.concat(F.lit("{"), jvm_trim(F.get(pieces, 1)))
 
 

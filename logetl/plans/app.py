@@ -14,16 +14,19 @@ DOC = ["timestamp", "dt"]
 
 
 def user_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted click events with the document columns and log identity, each log once."""
     checked = app.check_user_action(store_logs(spark, data_dir, [app.USER_ACTION_STORE]))
     return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.USER_ACTION_COLUMNS, *DOC]))
 
 
 def learn_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted calls of the nine teacher functions, each log once."""
     checked = app.check_learn_action(store_logs(spark, data_dir, [app.LEARN_ACTION_STORE]))
     return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.LEARN_ACTION_COLUMNS, *DOC]))
 
 
 def homework_quiz_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted homework and quiz id lines, each log once."""
     checked = app.check_homework_quiz(store_logs(spark, data_dir, [app.HOMEWORK_STORE]))
     return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.HOMEWORK_COLUMNS, *DOC]))
 

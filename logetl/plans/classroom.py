@@ -25,15 +25,18 @@ def classroom_rows(spark: SparkSession, data_dir: str, extra: list[str] | None =
 
 
 def classroom_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classroom dataset's JSON event rows (batch form of the streaming job)."""
     return classroom_rows(spark, data_dir).select(*classroom.CLASSROOM_COLUMNS, "timestamp", "dt")
 
 
 def classroom_room_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room events (enter, leave and similar) from classroom JSON lines."""
     rows = classroom_rows(spark, data_dir)
     return rows.where(F.col("log_type") == "roomevent").select(*classroom.CLASSROOM_COLUMNS)
 
 
 def classroom_rtc_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real-time audio and video channel events from classroom JSON lines."""
     rows = classroom_rows(spark, data_dir)
     return rows.where(F.col("log_type") == "rtcevent").select(*classroom.CLASSROOM_COLUMNS)
 
@@ -46,6 +49,7 @@ def legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classroom_legacy_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy classroom events of all four formats with their day (batch form)."""
     return legacy_rows(spark, data_dir).select(*classroom.LEGACY_COLUMNS, "dt")
 
 
@@ -55,18 +59,22 @@ def _legacy_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def legacy_rtc_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy space-separated RTC events."""
     return _legacy_kind(spark, data_dir, "rtcevent")
 
 
 def legacy_room_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy room events with client agent and device."""
     return _legacy_kind(spark, data_dir, "roomevent")
 
 
 def legacy_rtc_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy tab-separated RTC device lists (voice and video settings)."""
     return _legacy_kind(spark, data_dir, "rtclist")
 
 
 def legacy_on_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy connection-close events."""
     return _legacy_kind(spark, data_dir, "onclose")
 
 

@@ -80,6 +80,7 @@ def nginx_access_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_action_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click events written as a daily dataset, rejects set aside."""
     def build(checked: DataFrame) -> DataFrame:
         return accepted(checked, [*app.USER_ACTION_COLUMNS, "timestamp", "dt"])
 
@@ -87,6 +88,7 @@ def user_action_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_action_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teacher function calls written as a daily dataset, rejects set aside."""
     def build(checked: DataFrame) -> DataFrame:
         return accepted(checked, [*app.LEARN_ACTION_COLUMNS, "timestamp", "dt"])
 
@@ -96,6 +98,7 @@ def learn_action_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homework_quiz_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homework and quiz ids written as a daily dataset, rejects set aside."""
     def build(checked: DataFrame) -> DataFrame:
         return accepted(checked, [*app.HOMEWORK_COLUMNS, "timestamp", "dt"])
 
@@ -200,6 +203,7 @@ def study_split_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_request_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per candidate teacher of each matching request, as a daily dataset."""
     def build(checked: DataFrame) -> DataFrame:
         return matching.explode_items(checked, matching.TRIAL_REQUEST_COLUMNS).select(
             *matching.TRIAL_REQUEST_COLUMNS, "dt"
@@ -259,6 +263,7 @@ def trial_recommend_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assigning_model_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per teacher element of each assignment score array, as a daily dataset."""
     def build(checked: DataFrame) -> DataFrame:
         return matching.explode_items(checked, matching.ASSIGNING_COLUMNS).select(*matching.ASSIGNING_COLUMNS, "dt")
 

@@ -20,69 +20,83 @@ def _items(checked: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def trial_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted request rows (one per candidate teacher) with their identity."""
     checked = m.check_trial_request(store_logs(spark, data_dir, [m.REQUEST_STORE]))
     return _items(checked, m.TRIAL_REQUEST_COLUMNS)
 
 
 def trial_lesson_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lesson-time responses with their identity."""
     checked = m.check_trial_lesson_response(store_logs(spark, data_dir, [m.RESPONSE_STORE]))
     good = checked.where(F.col(REASON).isNull())
     return dedupe_rows(good.select(*LOG_KEY, "arrival_time", *m.LESSON_RESPONSE_COLUMNS, "dt"))
 
 
 def trial_batch_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted batch-response rows (batch and teacher) with their identity."""
     checked = m.check_trial_batch_response(store_logs(spark, data_dir, [m.RESPONSE_STORE]))
     return _items(checked, m.BATCH_RESPONSE_COLUMNS)
 
 
 def model_a_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model A teacher scores, truncated payloads salvaged, with their identity."""
     logs = store_logs(spark, data_dir, [m.RECOMMEND_STORE])
     checked = m.check_scores(logs, "batch_model_a", m.MODEL_A_FIELDS, repair=True)
     return _items(checked, m.MODEL_A_COLUMNS)
 
 
 def model_b_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deprecated 65-field model B scores (exact member names), with their identity."""
     logs = store_logs(spark, data_dir, [m.RECOMMEND_STORE])
     checked = m.check_scores(logs, "batch_model_b", m.MODEL_B_FIELDS)
     return _items(checked, m.MODEL_B_COLUMNS)
 
 
 def model_b_v2_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live model B scores, members matched by snake_case name, with their identity."""
     logs = store_logs(spark, data_dir, [m.RECOMMEND_STORE])
     checked = m.check_scores(logs, "batch_model_b", m.MODEL_B_V2_FIELDS, snake=True)
     return _items(checked, m.MODEL_B_V2_COLUMNS)
 
 
 def assigning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignment score elements up to the first bad one, with their identity."""
     checked = m.check_assigning(store_logs(spark, data_dir, [m.ASSIGNING_STORE]))
     return _items(checked, m.ASSIGNING_COLUMNS)
 
 
 def trial_request_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trial-request dataset's rows (batch form of the streaming job)."""
     return trial_request_rows(spark, data_dir).select(*m.TRIAL_REQUEST_COLUMNS, "dt")
 
 
 def trial_lesson_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lesson-time responses of the matching service: the first assigned teacher of each."""
     return trial_lesson_response_rows(spark, data_dir).select(*m.LESSON_RESPONSE_COLUMNS, "dt")
 
 
 def trial_batch_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch responses of the matching service: one row per batch and offered teacher."""
     return trial_batch_response_rows(spark, data_dir).select(*m.BATCH_RESPONSE_COLUMNS, "dt")
 
 
 def recommend_model_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model A teacher scores, one row per scored teacher."""
     return model_a_rows(spark, data_dir).select(*m.MODEL_A_COLUMNS, "dt")
 
 
 def recommend_model_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deprecated model B parse, one row per scored teacher (order id 0 when absent)."""
     return model_b_rows(spark, data_dir).select(*m.MODEL_B_COLUMNS, "dt")
 
 
 def recommend_model_b_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model B parse: 42 features and scores per scored teacher."""
     return model_b_v2_rows(spark, data_dir).select(*m.MODEL_B_V2_COLUMNS, "dt")
 
 
 def assigning_model_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assigning-model dataset's rows (batch form of the streaming job)."""
     return assigning_rows(spark, data_dir).select(*m.ASSIGNING_COLUMNS, "dt")
 
 

@@ -20,6 +20,7 @@ QUIZ_HOST = "10.40.2.17"
 
 
 def learning_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted classroom command records with their identity, each log once."""
     checked = records.check_learning_record(store_logs(spark, data_dir, [records.STORE]))
     return dedupe_rows(
         accepted(checked, [*LOG_KEY, "arrival_time", *records.RECORD_COLUMNS, "timestamp", "dt"])
@@ -34,6 +35,7 @@ def lesson_quiz_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lesson_quiz_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quiz commands of the learning records: lesson, direction and quiz id."""
     return lesson_quiz_rows(spark, data_dir).select(*records.QUIZ_COLUMNS)
 
 
@@ -56,6 +58,7 @@ def lesson_quiz_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_quiz_rows(spark: SparkSession, data_dir: str, host: str = QUIZ_HOST) -> DataFrame:
+    """Quiz commands sent by one host, with their arrival order."""
     checked = records.check_lesson_quiz_by_host(store_logs(spark, data_dir, [records.STORE]), host)
     return dedupe_rows(accepted(checked, [*ARRIVAL_ORDER, *records.QUIZ_COLUMNS]))
 

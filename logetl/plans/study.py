@@ -28,6 +28,7 @@ def _good(checked: DataFrame, columns: list[str], key: list[str] = LOG_KEY) -> D
 
 
 def study_origin_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origin dataset's rows: every timed study log with its route."""
     return dedupe_rows(origin(spark, data_dir)).select(*study.ORIGIN_COLUMNS, "timestamp", "dt")
 
 
@@ -38,14 +39,17 @@ def study_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted access lines with their identity."""
     return _good(study.check_study_access(origin(spark, data_dir)), ACCESS_OUT)
 
 
 def robot_pad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted tablet connection events with their identity."""
     return _good(study.check_study_robot_pad(origin(spark, data_dir)), ROBOT_PAD_OUT)
 
 
 def lesson_quiz_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted courseware quiz rows (one per quiz id) with their identity."""
     return _good(
         study.check_study_lesson_quiz_map(origin(spark, data_dir)),
         LESSON_QUIZ_OUT + ["log_time"],
@@ -54,22 +58,27 @@ def lesson_quiz_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_bypass_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted video-bypass exposures with their identity."""
     return _good(study.check_study_video_bypass(origin(spark, data_dir)), VIDEO_BYPASS_OUT)
 
 
 def study_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study-service access lines split into fourteen text fields."""
     return access_rows(spark, data_dir).select(*ACCESS_OUT, "dt")
 
 
 def study_robot_pad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tablet connection events parsed from study logs."""
     return robot_pad_rows(spark, data_dir).select(*ROBOT_PAD_OUT, "dt")
 
 
 def study_lesson_quiz_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lesson-to-quiz assignments from courseware settings, one row per quiz."""
     return lesson_quiz_map_rows(spark, data_dir).select(*LESSON_QUIZ_OUT, "dt")
 
 
 def study_video_bypass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video-bypass A/B test exposures parsed from study logs."""
     return video_bypass_rows(spark, data_dir).select(*VIDEO_BYPASS_OUT, "dt")
 
 

@@ -61,12 +61,14 @@ def _orders(rows: DataFrame) -> DataFrame:
 
 
 def reconcile_model_a_missing_orders(spark: SparkSession, data_dir: str, day: str = MODEL_A_CHECK_DAY) -> DataFrame:
+    """Baseline model A orders of one day missing from the parsed scores; first ten."""
     left = _baseline(spark, data_dir, "baseline_recommend_a").where(F.col("dt") == day)
     right = _orders(model_a_rows(spark, data_dir)).where(F.col("dt") == day)
     return rc.limit_findings(rc.reconcile_missing_keys(left, right, ["order_id"]), "order_id")
 
 
 def reconcile_model_a_order_counts(spark: SparkSession, data_dir: str, day: str = MODEL_A_CHECK_DAY) -> DataFrame:
+    """Model A row counts per order on both copies for one day; first ten orders."""
     left = _baseline(spark, data_dir, "baseline_recommend_a").where(F.col("dt") == day)
     right = _orders(model_a_rows(spark, data_dir)).where(F.col("dt") == day)
     counts = rc.reconcile_counts(left, right, ["order_id"])
@@ -74,6 +76,7 @@ def reconcile_model_a_order_counts(spark: SparkSession, data_dir: str, day: str
 
 
 def reconcile_model_b_missing_orders(spark: SparkSession, data_dir: str, day: str = MODEL_B_CHECK_DAY) -> DataFrame:
+    """Baseline model B orders of one day missing from the deprecated parse; first ten."""
     left = _baseline(spark, data_dir, "baseline_recommend_b").where(F.col("dt") == day)
     right = _orders(model_b_rows(spark, data_dir)).where(F.col("dt") == day)
     return rc.limit_findings(rc.reconcile_missing_keys(left, right, ["order_id"]), "order_id")
@@ -84,6 +87,7 @@ def _lessons(rows: DataFrame) -> DataFrame:
 
 
 def reconcile_video_bypass_counts(spark: SparkSession, data_dir: str, day: str = VIDEO_CHECK_DAY) -> DataFrame:
+    """Lessons of one day whose video-bypass counts differ between copies; first ten."""
     left = _baseline(spark, data_dir, "baseline_video_bypass").where(F.col("dt") == day)
     right = _lessons(video_bypass_rows(spark, data_dir)).where(F.col("dt") == day)
     mismatched = rc.reconcile_count_mismatch(left, right, ["lesson_plan_id"])
@@ -101,6 +105,7 @@ def reconcile_model_a_missing_orders_all(spark: SparkSession, data_dir: str) ->
 
 
 def reconcile_model_a_order_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of every day whose model A row counts differ between copies."""
     left = _baseline(spark, data_dir, "baseline_recommend_a")
     right = _orders(model_a_rows(spark, data_dir))
     mismatched = rc.reconcile_count_mismatch(left, right, ["dt", "order_id"], ("counta", "countb"))
@@ -108,6 +113,7 @@ def reconcile_model_a_order_counts_all(spark: SparkSession, data_dir: str) -> Da
 
 
 def reconcile_video_bypass_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lessons of every day whose video-bypass counts differ between copies."""
     left = _baseline(spark, data_dir, "baseline_video_bypass")
     right = _lessons(video_bypass_rows(spark, data_dir))
     mismatched = rc.reconcile_count_mismatch(left, right, ["dt", "lesson_plan_id"])

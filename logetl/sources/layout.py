@@ -28,6 +28,7 @@ def arrival_day(arrival_time: Column) -> Column:
 
 
 def with_route_columns(groups: DataFrame) -> DataFrame:
+    """Add ``arrival_day``, the routing partition next to ``logstore``."""
     return groups.withColumn("arrival_day", arrival_day(F.col("arrival_time")))
 
 

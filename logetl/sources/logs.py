@@ -73,6 +73,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

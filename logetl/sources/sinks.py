@@ -32,6 +32,7 @@ def index_name(topic: str, dt: F.Column) -> F.Column:
 
 
 def with_day(df: DataFrame, date_column: str = "date_time") -> DataFrame:
+    """Add ``dt``: the day of ``date_column`` as ``yyyyMMdd``."""
     return df.withColumn("dt", day_key(F.col(date_column)))
 
 

@@ -51,6 +51,7 @@ def start_control_table(
 
 
 def read_control_table(spark, control_path: str) -> DataFrame:
+    """The control versions committed so far (empty before the first)."""
     try:
         return spark.read.schema(CONTROL_SCHEMA).parquet(control_path)
     except AnalysisException:
