@@ -116,6 +116,8 @@ def start_daily_datasets(
     from logetl.streaming.keyed import upsert_batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Cached first, so the stateful redelivery filter in the batch's plan
+        # runs once however many outputs read it.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         shared = None
         try:
