@@ -11,7 +11,8 @@ from logetl.operators import reconcile as rc
 from logetl.plans.matching import model_a_rows, model_b_rows, recommend_model_a
 from logetl.plans.study import video_bypass_rows
 from logetl.sources.logs import read_table
-from logetl.sources.warehouse import archive_columns, archive_day, create_archive_table, partition_scan
+from logetl.sources.sinks import read_daily_dataset, write_daily_dataset
+from logetl.sources.warehouse import archive_columns, archive_day, create_archive_table, index_scan, partition_scan
 from logetl.sources.workspace import new_run_dir
 
 # Days the daily checks look at.
@@ -31,24 +32,44 @@ def _archive_table(spark: SparkSession, name: str, dataset: DataFrame) -> tuple[
     return table, columns
 
 
+def _written_dataset(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """The model A daily dataset written once as files; returns its path and rows."""
+    rows = recommend_model_a(spark, data_dir)
+    path = f"{new_run_dir(spark, 'recommend_model_a')}/recommend_model_a"
+    write_daily_dataset(rows, path)
+    return path, rows
+
+
+def _archive_days(spark: SparkSession, path: str, schema, table: str, columns, days, keep=None) -> None:
+    for day in days:
+        one_day = read_daily_dataset(spark, path, schema, day)
+        if keep is not None:
+            one_day = one_day.where(keep)
+        archive_day(spark, index_scan(one_day, day, columns).drop("dt"), table, day, columns)
+
+
 def archive_index_day(spark: SparkSession, data_dir: str, day: str = ARCHIVE_DAY) -> DataFrame:
-    """Archive one day of the model A dataset into its ORC table and read it back."""
-    dataset = recommend_model_a(spark, data_dir)
-    table, columns = _archive_table(spark, "archive_recommend_model_a", dataset)
-    archive_day(spark, dataset.where(F.col("dt") == day), table, day, columns)
+    """Archive one day of the model A daily dataset into its ORC table and read it back.
+
+    The day is read from the written dataset into the declared schema (its
+    ``dt`` filter prunes the other days), typed for the archive and written
+    with a static partition overwrite.
+    """
+    path, rows = _written_dataset(spark, data_dir)
+    table, columns = _archive_table(spark, "archive_recommend_model_a", rows)
+    _archive_days(spark, path, rows.schema, table, columns, [day])
     return partition_scan(spark, table, day)
 
 
 def archive_partition_scan(spark: SparkSession, data_dir: str, day: str = SCAN_DAY) -> DataFrame:
     """Archive several days (one of them twice) and read one day's partition."""
-    dataset = recommend_model_a(spark, data_dir).checkpoint()
-    table, columns = _archive_table(spark, "archive_recommend_model_a", dataset)
+    path, rows = _written_dataset(spark, data_dir)
+    table, columns = _archive_table(spark, "archive_recommend_model_a", rows)
     previous = f"{int(day) - 1}"
     following = f"{int(day) + 1}"
     # A first, partial copy of the day is replaced by the full one.
-    archive_day(spark, dataset.where((F.col("dt") == day) & (F.col("batch") == 1)), table, day, columns)
-    for d in (previous, day, following):
-        archive_day(spark, dataset.where(F.col("dt") == d), table, d, columns)
+    _archive_days(spark, path, rows.schema, table, columns, [day], keep=F.col("batch") == 1)
+    _archive_days(spark, path, rows.schema, table, columns, [previous, day, following])
     return partition_scan(spark, table, day).select(*SCAN_COLUMNS)
 
 

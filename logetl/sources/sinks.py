@@ -61,16 +61,24 @@ def write_daily_batch(
     )
 
 
-def read_daily_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A daily dataset written by the streaming jobs, in its declared schema.
-
-    ``dt`` is read as text (path inference would make it a number).
+def read_daily_dataset(
+    spark: SparkSession, path: str, schema: T.StructType, day: str | None = None
+) -> DataFrame:
+    """A daily dataset in its declared schema; with ``day``, that day only.
+
+    ``dt`` is read as text (path inference would make it a number), fields
+    the schema does not declare are ignored, and the ``day`` filter prunes
+    every other day's directory. Works for datasets written by the streaming
+    jobs (with ``batch_id`` directories) and by ``write_daily_dataset``.
     """
     full = T.StructType(
-        [f for f in schema.fields if f.name != "dt"]
+        [f for f in schema.fields if f.name not in ("dt", BATCH_COLUMN)]
         + [T.StructField("dt", T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
     )
-    return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
+    rows = spark.read.schema(full).parquet(path)
+    if day is not None:
+        rows = rows.where(F.col("dt") == F.lit(day))
+    return rows.drop(BATCH_COLUMN)
 
 
 def write_daily_dataset(rows: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
