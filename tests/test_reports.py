@@ -93,3 +93,10 @@ def test_quantiles_are_observed_values_near_exact_rank(spark, small_dir):
             tolerance = max(1, int(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(observed) if v == got]
             assert ranks and min(abs(k - exact) for k in ranks) <= tolerance
+
+
+def test_distinct_clients_within_tolerance(spark, small_dir):
+    rows = web.nginx_rows(spark, small_dir)
+    exact = {r["dt"]: r["n"] for r in rows.groupBy("dt").agg(F.count_distinct("remote_addr").alias("n")).collect()}
+    for r in web.nginx_distinct_clients(spark, small_dir).collect():
+        assert abs(r["clients"] - exact[r["dt"]]) <= 0.05 * exact[r["dt"]]
