@@ -162,3 +162,52 @@ def test_user_action_page_flow_sums_to_events(spark, small_dir):
     assert set(got) == set(expected)
     for key, (clicks, users) in expected.items():
         assert (got[key]["clicks"], got[key]["users"]) == (clicks, len(users))
+
+
+def _java_split(text, sep):
+    if text == "":
+        return [""]
+    parts = text.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _jvm_trim(text):
+    start, end = 0, len(text)
+    while start < end and ord(text[start]) <= 0x20:
+        start += 1
+    while end > start and ord(text[end - 1]) <= 0x20:
+        end -= 1
+    return text[start:end]
+
+
+def test_live_allowlist(spark, small_dir):
+    from logetl.plans.allowlist import live_allowlist_rows
+    from logetl.plans.common import store_logs
+    from logetl.sources.logs import dedupe_rows, read_table
+
+    versions = sorted(
+        (r["published_at"], r["version"], r["functions"]) for r in read_table(spark, small_dir, "allowlist_versions").collect()
+    )
+    logs = dedupe_rows(store_logs(spark, small_dir, ["learn-action"])).collect()
+    expected = []
+    for log in logs:
+        message, time = log["contents"].get("message"), log["contents"].get("time")
+        if not message:
+            continue
+        in_effect = [v for v in versions if v[0] <= log["arrival_time"]]
+        if not in_effect:
+            continue
+        _, version, functions = in_effect[-1]
+        name = _jvm_trim(message.split("\t", 1)[0][1:])
+        if name == "" or name not in {f for f in functions if f is not None}:
+            continue
+        tokens = _java_split(_jvm_trim(message[1:]).replace("\t\t", "\t"), "\t")
+        if len(tokens) < 7 or not time:
+            continue
+        expected.append((time, tokens[0], tokens[1], tokens[2], tokens[3], tokens[5], tokens[6], version))
+    got = live_allowlist_rows(spark, small_dir).select(
+        "date_time", "funtion", "user_id", "user_type", "name", "lesson_id_name", "lesson_id", "version"
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
