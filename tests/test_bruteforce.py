@@ -211,3 +211,139 @@ def test_live_allowlist(spark, small_dir):
         "date_time", "funtion", "user_id", "user_type", "name", "lesson_id_name", "lesson_id", "version"
     )
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def _check_grouped(input_rows, result, key, aggregates, where=lambda r: True):
+    """Compare a grouped report with Python aggregation of its input rows."""
+    groups = defaultdict(list)
+    for r in input_rows:
+        if where(r):
+            groups[tuple(r[k] if not callable(k) else k(r) for k in key.values())].append(r)
+    got = table(result, list(key))
+    assert set(got) == set(groups)
+    for k, members in groups.items():
+        for column, fn in aggregates.items():
+            expected, actual = fn(members), got[k][column]
+            if isinstance(expected, float):
+                assert math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12), (column, k)
+            else:
+                assert actual == expected, (column, k, actual, expected)
+
+
+def _distinct(column, skip=(None,)):
+    return lambda rs: len({r[column] for r in rs if r[column] not in skip})
+
+
+def _plain_int(text):
+    body = text[1:] if text[:1] in "+-" else text
+    return int(text) if body.isdigit() and body.isascii() else None
+
+
+def test_simple_daily_reports(spark, small_dir):
+    _check_grouped(
+        rows(app.user_action_rows(spark, small_dir)),
+        app.user_action_daily_active_users(spark, small_dir),
+        {"dt": "dt"},
+        {"events": len, "active_users": _distinct("user_id", (None, 0)), "actions": _distinct("action")},
+    )
+    _check_grouped(
+        rows(app.learn_action_rows(spark, small_dir)),
+        app.learn_action_function_daily_counts(spark, small_dir),
+        {"dt": "dt", "funtion": "funtion"},
+        {"calls": len, "users": _distinct("user_id"), "lessons": _distinct("lesson_id")},
+    )
+    _check_grouped(
+        rows(study.video_bypass_rows(spark, small_dir)),
+        study.video_bypass_abtest_counts(spark, small_dir),
+        {"dt": "dt", "abtest_version": "abtest_version"},
+        {"exposures": len, "students": _distinct("student_id", (None, 0)), "lessons": _distinct("lesson_plan_id", (None, 0))},
+    )
+    _check_grouped(
+        rows(study.robot_pad_rows(spark, small_dir)),
+        study.robot_pad_connection_counts(spark, small_dir),
+        {"dt": "dt", "connect_status": "connect_status", "app_name": "app_name"},
+        {"events": len, "devices": _distinct("source_id"), "lessons": _distinct("lesson_plan_id", (None, 0))},
+    )
+
+
+def test_study_access_uri_counts(spark, small_dir):
+    def size(rs):
+        return sum((_plain_int(r["response_size"]) or 0) for r in rs)
+
+    def slow(rs):
+        return sum(1 for r in rs if (_plain_int(r["take_time"]) or 0) > 1000)
+
+    _check_grouped(
+        rows(study.access_rows(spark, small_dir)),
+        study.study_access_uri_counts(spark, small_dir),
+        {"dt": "dt", "uri": "uri", "http_status": "http_status"},
+        {"requests": len, "bytes": size, "slow": slow},
+    )
+
+
+def test_matching_daily_reports(spark, small_dir):
+    _check_grouped(
+        rows(matching.trial_request_rows(spark, small_dir)),
+        matching.trial_request_teacher_counts(spark, small_dir),
+        {"dt": "dt", "teacher_id": "teacher_id"},
+        {"mentions": len, "orders": _distinct("order_id"), "students": _distinct("student_id", (None, 0))},
+    )
+    probabilities = ["rf", "gbdt", "xgb", "lgb", "catboost"]
+    _check_grouped(
+        rows(matching.assigning_rows(spark, small_dir)),
+        matching.assigning_probability_summary(spark, small_dir),
+        {"dt": "dt"},
+        {
+            "elements": len,
+            "orders": _distinct("order_id", (None, 0)),
+            **{f"mean_{p}": (lambda rs, p=p: sum(r[f"{p}_prob"] for r in rs) / len(rs)) for p in probabilities},
+        },
+    )
+    tagged = [dict(r, kind="lesson") for r in rows(matching.trial_lesson_response_rows(spark, small_dir))]
+    tagged += [dict(r, kind="batch") for r in rows(matching.trial_batch_response_rows(spark, small_dir))]
+    _check_grouped(
+        tagged,
+        matching.trial_response_code_counts(spark, small_dir),
+        {"dt": "dt", "kind": "kind", "code": "code"},
+        {"responses": lambda rs: len({(r["batch_seq"], r["group_pos"], r["log_pos"]) for r in rs}), "rows": len},
+    )
+    _check_grouped(
+        rows(matching.model_a_rows(spark, small_dir)),
+        matching.recommend_score_quantiles(spark, small_dir).select("dt", "version", "rows", "mean_score"),
+        {"dt": "dt", "version": "version"},
+        {"rows": len, "mean_score": lambda rs: sum(r["final_score"] for r in rs) / len(rs)},
+        where=lambda r: not math.isnan(r["final_score"]),
+    )
+
+
+def test_classroom_late_events(spark, small_dir):
+    events = rows(classroom.classroom_rows(spark, small_dir, extra=["log_time_text"]))
+    late = defaultdict(int)
+    for r in events:
+        log_dt = None if r["log_time_text"] is None else r["log_time_text"][:10].replace("-", "")
+        if log_dt is not None and r["dt"] != log_dt:
+            late[(r["dt"], log_dt)] += 1
+    got = {(r["dt"], r["log_dt"]): r["events"] for r in classroom.classroom_late_events(spark, small_dir).collect()}
+    assert got == dict(late)
+
+
+def test_reconciliation_over_every_day(spark, small_dir):
+    from logetl.plans import warehouse
+    from logetl.sources.logs import read_table
+
+    base = rows(read_table(spark, small_dir, "baseline_recommend_a"))
+    ours = rows(matching.model_a_rows(spark, small_dir))
+    left = {(r["dt"], r["order_id"]) for r in base}
+    right = {(r["dt"], r["order_id"]) for r in ours}
+    missing = {k for k in left if k[1] is None or k not in right}
+    got = {tuple(r) for r in warehouse.reconcile_model_a_missing_orders_all(spark, small_dir).collect()}
+    assert got == missing
+    counta, countb = defaultdict(int), defaultdict(int)
+    for r in base:
+        if r["order_id"] is not None:
+            counta[(r["dt"], r["order_id"])] += 1
+    for r in ours:
+        countb[(r["dt"], r["order_id"])] += 1
+    differing = {(k[0], k[1], counta[k], countb[k]) for k in counta if k in countb and counta[k] != countb[k]}
+    got = {tuple(r) for r in warehouse.reconcile_model_a_order_counts_all(spark, small_dir).collect()}
+    assert got == differing
