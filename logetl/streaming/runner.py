@@ -68,13 +68,29 @@ def read_log_stream(
     return stream
 
 
-def drop_redelivered(groups: DataFrame, window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def drop_redelivered(
+    groups: DataFrame, window: str = DEFAULT_REDELIVERY_WINDOW, spread_copies: bool = False
+) -> DataFrame:
     """Drop copies of a group delivered again within ``window`` of arrival time.
 
     Copies are identical rows, so they share the arrival time; the state per
     group is its key only and expires once the watermark passes.
+
+    The filter shuffles by group key, so all copies of one group in a
+    micro-batch meet in one task. With ``spread_copies``, copies are first
+    collapsed per source partition (a filter keyed by group and partition)
+    and only the survivors meet: a group delivered very many times then
+    loads each task with at most one partition's copies, at the price of a
+    second shuffle and twice the state.
     """
-    return groups.withWatermark("arrival_time", window).dropDuplicatesWithinWatermark(GROUP_KEY)
+    watermarked = groups.withWatermark("arrival_time", window)
+    if spread_copies:
+        watermarked = (
+            watermarked.withColumn("_source_part", F.spark_partition_id())
+            .dropDuplicatesWithinWatermark([*GROUP_KEY, "_source_part"])
+            .drop("_source_part")
+        )
+    return watermarked.dropDuplicatesWithinWatermark(GROUP_KEY)
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, trigger: Mapping[str, object] | None, name: str | None) -> StreamingQuery:

@@ -127,3 +127,20 @@ def test_live_allowlist_applies_versions_to_later_data(spark, tmp_path):
     assert got == [("A", 1), ("B", 2)]
     usage = spark.read.parquet(str(tmp_path / "out" / "_control_usage")).collect()
     assert sorted(r["version"] for r in usage) == [1, 2]
+
+
+def test_spread_copies_gives_the_same_groups(spark, small_dir, tmp_path):
+    from logetl.sources.logs import read_log_groups
+
+    def run_with(spread, name):
+        stream = drop_redelivered(read_log_stream(spark, small_dir), spread_copies=spread)
+        query = (
+            stream.select("batch_seq", "group_pos").writeStream.format("memory").queryName(name)
+            .option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return sorted(map(tuple, spark.sql(f"SELECT * FROM {name}").collect()))
+
+    plain, spread = run_with(False, "plain_dedupe"), run_with(True, "spread_dedupe")
+    assert plain == spread
+    assert len(plain) == read_log_groups(spark, small_dir).select("batch_seq", "group_pos").distinct().count()
