@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logetl.sources.logs import FLAT_COLUMNS, GROUP_KEY, LOG_GROUPS_SCHEMA, flatten_groups, flatten_log_groups as flatten, read_log_groups
+from logetl.sources.logs import GROUP_KEY, LOG_GROUPS_SCHEMA, flatten_groups, flatten_log_groups as flatten, read_log_groups
 from logetl.sources.sinks import write_daily_batch
 from logetl.sources.workspace import new_run_dir
 from logetl.streaming.runner import _start, drop_redelivered, read_log_stream

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from conftest import app_log, groups, log
 from logetl.operators import web
-from logetl.operators.checked import accepted
 from logetl.plans.records import ARRIVAL_ORDER, QUIZ_KEY
 from logetl.sources.keyed import merge_latest
 from logetl.sources.logs import LOG_GROUPS_SCHEMA
