@@ -51,14 +51,19 @@ def test_restart_resumes_and_redelivery_counts_once(spark, tmp_path):
     schema = build(prepare(spark.createDataFrame([], LOG_GROUPS_SCHEMA).transform(_flat))).schema
     assert read_daily_dataset(spark, f"{out}/nginx_access", schema).count() == 2
     # A second file arrives: one new group and a redelivered copy of group 1.
-    second = groups(spark, web.STORE, [nginx_log("/c")], batch_seq=3).unionByName(first.where(F.col("batch_seq") == 1))
+    # A second file arrives: one new group, a late request from an earlier
+    # day, and a redelivered copy of group 1.
+    second = groups(spark, web.STORE, [nginx_log("/c"), nginx_log("/late", "01")], batch_seq=3).unionByName(
+        first.where(F.col("batch_seq") == 1)
+    )
     write_input(spark, source, second)
     run(spark, str(tmp_path / "in"), out, ckpt)
-    got = sorted(r["uri"] for r in read_daily_dataset(spark, f"{out}/nginx_access", schema).collect())
-    assert got == ["/a", "/b", "/c"]
+    written = read_daily_dataset(spark, f"{out}/nginx_access", schema)
+    got = sorted((r["uri"], r["dt"]) for r in written.collect())
+    assert got == [("/a", "20240105"), ("/b", "20240106"), ("/c", "20240105"), ("/late", "20240101")]
     # Restarting with nothing new adds nothing.
     run(spark, str(tmp_path / "in"), out, ckpt)
-    assert read_daily_dataset(spark, f"{out}/nginx_access", schema).count() == 3
+    assert read_daily_dataset(spark, f"{out}/nginx_access", schema).count() == 4
 
 
 def _flat(df):
