@@ -1,12 +1,18 @@
 """Each streaming job writes exactly the rows its batch form computes."""
 
+import math
+
 import pytest
 
 from logetl.plans import allowlist, app, classroom, indexes, matching, records, study, web
 
 
+def _comparable(value):
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
+
+
 def as_bag(df, columns):
-    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+    return sorted((tuple(_comparable(v) for v in r) for r in df.select(*columns).collect()), key=repr)
 
 
 CASES = [
