@@ -27,6 +27,7 @@ RTC = "RtcEvent"
 RTC_LIST = "RtcList"
 ON_CLOSE = ">>>onClose!"
 
+# Columns of the classroom dataset, in record order.
 CLASSROOM_COLUMNS = [
     "date_time",
     "log_type",
@@ -43,6 +44,7 @@ CLASSROOM_COLUMNS = [
     "user_agent",
 ]
 
+# Columns of the legacy classroom rows, in record order.
 LEGACY_COLUMNS = [
     "log_type",
     "origin_date_time",

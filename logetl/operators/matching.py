@@ -53,6 +53,7 @@ REPAIR_SUFFIX = "]}}"
 
 KEEP = [*LOG_KEY, "arrival_time", "log_time", "contents"]
 
+# Model A score record: one typed column per member of a scored teacher object.
 MODEL_A_FIELDS = [
     Field("order_id", "int"),
     Field("student_id", "int"),
@@ -230,8 +231,10 @@ ASSIGNING_FIELDS = [
     Field("catboost_prob", "double"),
 ]
 
+# Members of the score payload's outer object that override each teacher's own.
 OUTER_FIELDS = [Field("version", "text"), Field("code", "int"), Field("message", "text")]
 
+# Output columns of the matching jobs, in record order.
 TRIAL_REQUEST_COLUMNS = [
     "date_time",
     "order_id",

@@ -24,6 +24,7 @@ STUDY_ROUTES = [
     ("[user-use-videoBypass]", "video_bypass"),
 ]
 
+# Fields of an access line after its marker token, in order.
 ACCESS_COLUMNS = [
     "http_status",
     "ip",

@@ -49,6 +49,7 @@ NGINX_KEYS = [
 # URIs of internal calls, which the access dataset leaves out.
 INTERNAL_URI_PREFIXES = ["/learning/in/", "/in/"]
 
+# Columns of the web access dataset, in record order.
 NGINX_COLUMNS = [
     "date_time",
     "remote_addr",
