@@ -70,3 +70,33 @@ def homework_quiz_per_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("home_work_id") != "-1", F.col("home_work_id"))).alias("homeworks"),
         F.max("date_time").alias("last_seen"),
     )
+
+
+# Reference SQL (DuckDB): calls per day and teacher function. Trimming removes every
+# character up to U+0020; tab pairs collapse left to right before the tab split.
+FUNCTION_DAILY_COUNTS_SQL = r"""
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'learn-action'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+named AS (
+    SELECT time, m,
+           regexp_replace(substr(split_part(m, chr(9), 1), 2), '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g') AS name,
+           regexp_replace(substr(m, 2), '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g') AS body
+    FROM fields WHERE m IS NOT NULL AND m <> ''
+),
+tokens AS (
+    SELECT replace(substr(time, 1, 10), '-', '') AS dt,
+           string_split(rtrim(replace(body, chr(9) || chr(9), chr(9)), chr(9)), chr(9)) AS t
+    FROM named
+    WHERE name IN ('getQuizsByLessonPlan', 'getCacheHomeworkByLessonPlanId', 'saveTeacherCorrections',
+                   'getAuditionLessonInfo', 'saveCourseWare', 'saveHomework', 'submitTeacherCorrection',
+                   'submitAudtionLessonReport', 'saveAuditionLessonInfo')
+      AND time IS NOT NULL AND time <> ''
+)
+SELECT dt, t[1] AS funtion, count(*) AS calls, count(DISTINCT t[2]) AS users, count(DISTINCT t[7]) AS lessons
+FROM tokens WHERE len(t) >= 7 GROUP BY ALL
+"""

@@ -154,3 +154,26 @@ SELECT replace(substr(time, 1, 10), '-', '') AS dt,
        count(*) AS logs
 FROM fields WHERE time IS NOT NULL AND time <> '' GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB): access lines per day, URI and status. For a one-character
+# delimiter, dropping trailing empty tokens equals trimming trailing tabs first.
+ACCESS_URI_COUNTS_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'study-app'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           coalesce(list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value, '') AS m
+    FROM logs
+),
+tokens AS (
+    SELECT replace(substr(time, 1, 10), '-', '') AS dt, string_split(rtrim(m, chr(9)), chr(9)) AS t
+    FROM fields WHERE time IS NOT NULL AND time <> '' AND contains(m, 'ACCESS')
+),
+access AS (SELECT dt, t[6] AS uri, t[2] AS http_status, t[12] AS size, t[13] AS took FROM tokens WHERE len(t) >= 14)
+SELECT dt, uri, http_status, count(*) AS requests,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(size, '[+-]?[0-9]+') THEN coalesce(TRY_CAST(size AS BIGINT), 0)
+                              ELSE 0 END), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE regexp_full_match(took, '[+-]?[0-9]+') AND TRY_CAST(took AS BIGINT) > 1000) AS slow
+FROM access GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from logetl.plans import indexes, logs, matching, study, web
+from logetl.plans import app, indexes, logs, matching, study, web
 
 
 def duck(data_dir):
@@ -36,6 +36,8 @@ CASES = [
     (web.nginx_daily_status_counts, web.DAILY_STATUS_COUNTS_SQL),
     (web.nginx_rejects, web.REJECTS_SQL),
     (study.study_route_counts, study.ROUTE_COUNTS_SQL),
+    (study.study_access_uri_counts, study.ACCESS_URI_COUNTS_SQL),
+    (app.learn_action_function_daily_counts, app.FUNCTION_DAILY_COUNTS_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
