@@ -100,3 +100,30 @@ tokens AS (
 SELECT dt, t[1] AS funtion, count(*) AS calls, count(DISTINCT t[2]) AS users, count(DISTINCT t[7]) AS lessons
 FROM tokens WHERE len(t) >= 7 GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB): distinct quizzes, papers and homework per lesson. The body is
+# trimmed of characters up to U+0020, so it has no trailing tabs to drop before the split.
+QUIZ_PER_LESSON_SQL = r"""
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'homework'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+tokens AS (
+    SELECT time,
+           string_split(regexp_replace(substr(m, 2), '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g'), chr(9)) AS t
+    FROM fields WHERE m IS NOT NULL AND time IS NOT NULL AND time <> ''
+),
+rows AS (
+    SELECT time, t[4] AS paper_id, t[6] AS quiz_id,
+           CASE WHEN len(t) IN (8, 10) THEN t[8] ELSE '-1' END AS lesson_plan_id,
+           CASE WHEN len(t) = 10 THEN t[10] ELSE '-1' END AS home_work_id
+    FROM tokens WHERE len(t) >= 6
+)
+SELECT lesson_plan_id, count(*) AS events, count(DISTINCT quiz_id) AS quizzes, count(DISTINCT paper_id) AS papers,
+       count(DISTINCT CASE WHEN home_work_id <> '-1' THEN home_work_id END) AS homeworks, max(time) AS last_seen
+FROM rows WHERE lesson_plan_id <> '-1' GROUP BY lesson_plan_id
+"""
