@@ -127,3 +127,54 @@ SELECT lesson_plan_id, count(*) AS events, count(DISTINCT quiz_id) AS quizzes, c
        count(DISTINCT CASE WHEN home_work_id <> '-1' THEN home_work_id END) AS homeworks, max(time) AS last_seen
 FROM rows WHERE lesson_plan_id <> '-1' GROUP BY lesson_plan_id
 """
+
+
+# Reference SQL (DuckDB): page-to-page clicks per day from the click-event JSON. Ids
+# accept numbers or quoted numbers truncated toward zero; other kinds reject the log.
+PAGE_FLOW_SQL = r"""
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'user-action'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+events AS (
+    SELECT time, regexp_replace(substr(m, 2), '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g') AS body
+    FROM fields WHERE m IS NOT NULL AND time IS NOT NULL AND time <> ''
+),
+objects AS (
+    SELECT time, body, json_extract(body, '$.userId') AS uid, json_extract(body, '$.clientTime') AS ct
+    FROM events WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+texts AS (
+    SELECT *,
+        CASE WHEN json_type(uid) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(uid AS VARCHAR)
+             WHEN json_type(uid) = 'VARCHAR' THEN json_extract_string(uid, '$') END AS uid_text,
+        CASE WHEN json_type(ct) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(ct AS VARCHAR)
+             WHEN json_type(ct) = 'VARCHAR' THEN json_extract_string(ct, '$') END AS ct_text
+    FROM objects
+),
+numbers AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(uid_text, '[+-]?[0-9]+') THEN TRY_CAST(uid_text AS BIGINT)
+             WHEN regexp_full_match(uid_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(trunc(TRY_CAST(uid_text AS DOUBLE)) AS BIGINT) END AS uid_value,
+        CASE WHEN regexp_full_match(ct_text, '[+-]?[0-9]+') THEN TRY_CAST(ct_text AS BIGINT)
+             WHEN regexp_full_match(ct_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(trunc(TRY_CAST(ct_text AS DOUBLE)) AS BIGINT) END AS ct_value
+    FROM texts
+),
+accepted AS (
+    SELECT replace(substr(time, 1, 10), '-', '') AS dt,
+           json_extract_string(body, '$.fromPageName') AS from_page_name,
+           json_extract_string(body, '$.toPageName') AS to_page_name,
+           CASE WHEN uid IS NULL OR json_type(uid) = 'NULL' THEN 0 ELSE uid_value END AS user_id
+    FROM numbers
+    WHERE (uid IS NULL OR json_type(uid) = 'NULL' OR uid_value BETWEEN -2147483648 AND 2147483647)
+      AND (ct IS NULL OR json_type(ct) = 'NULL' OR ct_value IS NOT NULL)
+)
+SELECT dt, from_page_name, to_page_name, count(*) AS clicks,
+       count(DISTINCT CASE WHEN user_id <> 0 THEN user_id END) AS users
+FROM accepted GROUP BY ALL
+"""

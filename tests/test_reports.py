@@ -39,6 +39,7 @@ CASES = [
     (study.study_access_uri_counts, study.ACCESS_URI_COUNTS_SQL),
     (app.learn_action_function_daily_counts, app.FUNCTION_DAILY_COUNTS_SQL),
     (app.homework_quiz_per_lesson, app.QUIZ_PER_LESSON_SQL),
+    (app.user_action_page_flow, app.PAGE_FLOW_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
