@@ -79,3 +79,65 @@ def learning_record_lesson_activity(spark: SparkSession, data_dir: str) -> DataF
         F.count(F.when(F.col("command").contains(records.QUIZ_MARKER), True)).alias("quiz_commands"),
         F.max("index").alias("max_index"),
     )
+
+
+# Reference SQL (DuckDB): records, users, quiz commands and highest index per lesson
+# and day, restating the record rules (split before a brace, strict ids, JSON command,
+# lenient integer index, 23-character time) from the raw log groups.
+LESSON_ACTIVITY_SQL = r"""
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'lesson-record'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'level' AND x.value IS NOT NULL)[-1].value AS level,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+split AS (
+    SELECT time, regexp_split_to_array(
+               regexp_replace(substr(m, 2), '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g'), '[\t ][{]') AS p
+    FROM fields WHERE level = 'INFO' AND m IS NOT NULL
+),
+pieces AS (
+    SELECT time, p,
+           len(p) + 1 - coalesce(nullif(list_position(list_reverse(list_transform(p, lambda x: x <> '')), true), 0),
+                                 len(p) + 1) AS kept
+    FROM split
+),
+parts AS (
+    SELECT time,
+           string_split(regexp_replace(p[1], '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g'), '_') AS ids,
+           '{' || regexp_replace(p[2], '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g') AS command
+    FROM pieces WHERE kept >= 2
+),
+typed AS (
+    SELECT time, command,
+           CASE WHEN regexp_full_match(ids[1], '[+-]?[0-9]+') THEN TRY_CAST(ids[1] AS INTEGER) END AS lesson_plan_id,
+           CASE WHEN regexp_full_match(ids[2], '[+-]?[0-9]+') THEN TRY_CAST(ids[2] AS INTEGER) END AS user_id,
+           CASE WHEN regexp_full_match(ids[3], '[+-]?[0-9]+') THEN TRY_CAST(ids[3] AS INTEGER) END AS user_type,
+           json_extract(command, '$.i') AS i
+    FROM parts WHERE json_valid(command) AND json_type(command) = 'OBJECT'
+),
+indexed AS (
+    SELECT *,
+        CASE WHEN i IS NULL OR json_type(i) = 'NULL' THEN 0
+             ELSE (
+                 SELECT CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN TRY_CAST(v AS BIGINT)
+                             WHEN regexp_full_match(v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                                 THEN TRY_CAST(trunc(TRY_CAST(v AS DOUBLE)) AS BIGINT) END
+                 FROM (SELECT CASE WHEN json_type(i) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(i AS VARCHAR)
+                                   WHEN json_type(i) = 'VARCHAR' THEN json_extract_string(i, '$') END AS v)
+             ) END AS idx
+    FROM typed
+),
+accepted AS (
+    SELECT lesson_plan_id, user_id, user_type, command, CAST(idx AS INTEGER) AS idx,
+           replace(substr(time, 1, 10), '-', '') AS dt
+    FROM indexed
+    WHERE lesson_plan_id IS NOT NULL AND user_id IS NOT NULL AND user_type IS NOT NULL
+      AND idx BETWEEN -2147483648 AND 2147483647 AND length(time) >= 23
+)
+SELECT lesson_plan_id, dt, count(*) AS records, count(DISTINCT (user_id, user_type)) AS users,
+       count(*) FILTER (WHERE contains(command, 'toQuiz')) AS quiz_commands, max(idx) AS max_index
+FROM accepted GROUP BY ALL
+"""

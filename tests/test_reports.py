@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from logetl.plans import app, indexes, logs, matching, study, web
+from logetl.plans import app, indexes, logs, matching, records, study, web
 
 
 def duck(data_dir):
@@ -40,6 +40,7 @@ CASES = [
     (app.learn_action_function_daily_counts, app.FUNCTION_DAILY_COUNTS_SQL),
     (app.homework_quiz_per_lesson, app.QUIZ_PER_LESSON_SQL),
     (app.user_action_page_flow, app.PAGE_FLOW_SQL),
+    (records.learning_record_lesson_activity, records.LESSON_ACTIVITY_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
