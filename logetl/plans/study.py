@@ -177,3 +177,62 @@ SELECT dt, uri, http_status, count(*) AS requests,
        count(*) FILTER (WHERE regexp_full_match(took, '[+-]?[0-9]+') AND TRY_CAST(took AS BIGINT) > 1000) AS slow
 FROM access GROUP BY ALL
 """
+
+
+def _bypass_member_sql(key: str) -> str:
+    """DuckDB: the member ``key`` if present (even when null), else ``key:``."""
+    plain, colon = f"json_extract(e, '$.\"{key}\"')", f"json_extract(e, '$.\"{key}:\"')"
+    return f"CASE WHEN {plain} IS NOT NULL THEN {plain} ELSE {colon} END"
+
+
+def _bypass_int_sql(member: str) -> str:
+    """DuckDB: (text of a numeric or string member, NULL for JSON null or absent)."""
+    return (
+        f"CASE WHEN json_type({member}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({member} AS VARCHAR) "
+        f"WHEN json_type({member}) = 'VARCHAR' THEN json_extract_string({member}, '$') END"
+    )
+
+
+_BYPASS_MEMBERS = {"abtest_version": "abtestVersion", "student_id": "student_id", "lesson_plan_id": "lesson_plan_id"}
+
+# Reference SQL (DuckDB): exposures, students and lessons per day and test arm.
+ABTEST_COUNTS_SQL = r"""
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'study-app'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           coalesce(list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value, '') AS m
+    FROM logs
+),
+routed AS (
+    SELECT time, regexp_replace(string_split(rtrim(m, chr(9)), chr(9))[2],
+                                '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g') AS e
+    FROM fields
+    WHERE time IS NOT NULL AND time <> '' AND NOT contains(m, 'ACCESS') AND NOT contains(m, '[user-use-tablet]')
+      AND NOT contains(m, '设置课件题目数量>>>>') AND contains(m, '[user-use-videoBypass]')
+),
+members AS (
+    SELECT time, """ + ", ".join(f"{_bypass_member_sql(k)} AS {c}_j" for c, k in _BYPASS_MEMBERS.items()) + r"""
+    FROM routed WHERE json_valid(e) AND json_type(e) = 'OBJECT'
+),
+texts AS (
+    SELECT *, """ + ", ".join(f"{_bypass_int_sql(c + '_j')} AS {c}_t" for c in _BYPASS_MEMBERS) + r"""
+    FROM members
+),
+values AS (
+    SELECT replace(substr(time, 1, 10), '-', '') AS dt, """ + ", ".join(
+    f"CASE WHEN {c}_j IS NULL OR json_type({c}_j) = 'NULL' THEN 0 "
+    f"WHEN regexp_full_match({c}_t, '[+-]?[0-9]+') THEN TRY_CAST({c}_t AS BIGINT) "
+    f"WHEN regexp_full_match({c}_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    f"THEN TRY_CAST(trunc(TRY_CAST({c}_t AS DOUBLE)) AS BIGINT) END AS {c}"
+    for c in _BYPASS_MEMBERS
+) + r"""
+    FROM texts
+)
+SELECT dt, CAST(abtest_version AS INTEGER) AS abtest_version, count(*) AS exposures,
+       count(DISTINCT CASE WHEN student_id <> 0 THEN student_id END) AS students,
+       count(DISTINCT CASE WHEN lesson_plan_id <> 0 THEN lesson_plan_id END) AS lessons
+FROM values
+WHERE """ + " AND ".join(f"{c} BETWEEN -2147483648 AND 2147483647" for c in _BYPASS_MEMBERS) + r"""
+GROUP BY ALL
+"""
