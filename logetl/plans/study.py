@@ -236,3 +236,49 @@ FROM values
 WHERE """ + " AND ".join(f"{c} BETWEEN -2147483648 AND 2147483647" for c in _BYPASS_MEMBERS) + r"""
 GROUP BY ALL
 """
+
+
+_PAD_IDS = {"lesson_plan_id": "lessonPlanId", "user_id": "userId", "user_type": "userType"}
+
+
+def _pad_int_sql(column: str, key: str) -> str:
+    member = f"json_extract(e, '$.\"{key}\"')"
+    text = _bypass_int_sql(member)
+    return (
+        f"CASE WHEN {member} IS NULL OR json_type({member}) = 'NULL' THEN 0 "
+        f"WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({text} AS DOUBLE)) AS BIGINT) END AS {column}"
+    )
+
+
+# Reference SQL (DuckDB): tablet connection events, devices and lessons per day,
+# connection status and app.
+CONNECTION_COUNTS_SQL = r"""
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'study-app'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           coalesce(list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value, '') AS m
+    FROM logs
+),
+routed AS (
+    SELECT time, regexp_replace(string_split(rtrim(m, chr(9)), chr(9))[2],
+                                '^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$', '', 'g') AS e
+    FROM fields
+    WHERE time IS NOT NULL AND time <> '' AND NOT contains(m, 'ACCESS') AND contains(m, '[user-use-tablet]')
+),
+events AS (
+    SELECT replace(substr(time, 1, 10), '-', '') AS dt,
+           json_extract_string(e, '$.connectStatus') AS connect_status,
+           json_extract_string(e, '$.appName') AS app_name,
+           json_extract_string(e, '$.sourceId') AS source_id,
+           """ + ", ".join(_pad_int_sql(c, k) for c, k in _PAD_IDS.items()) + r"""
+    FROM routed WHERE json_valid(e) AND json_type(e) = 'OBJECT'
+)
+SELECT dt, connect_status, app_name, count(*) AS events, count(DISTINCT source_id) AS devices,
+       count(DISTINCT CASE WHEN lesson_plan_id <> 0 THEN lesson_plan_id END) AS lessons
+FROM events
+WHERE """ + " AND ".join(f"{c} BETWEEN -2147483648 AND 2147483647" for c in _PAD_IDS) + r"""
+GROUP BY ALL
+"""

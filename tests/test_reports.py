@@ -42,6 +42,7 @@ CASES = [
     (app.user_action_page_flow, app.PAGE_FLOW_SQL),
     (records.learning_record_lesson_activity, records.LESSON_ACTIVITY_SQL),
     (study.video_bypass_abtest_counts, study.ABTEST_COUNTS_SQL),
+    (study.robot_pad_connection_counts, study.CONNECTION_COUNTS_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
