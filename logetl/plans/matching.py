@@ -245,3 +245,75 @@ def assigning_probability_summary(spark: SparkSession, data_dir: str) -> DataFra
         F.avg("lgb_prob").alias("mean_lgb"),
         F.avg("catboost_prob").alias("mean_catboost"),
     )
+
+
+def _json_long_sql(value: str) -> str:
+    """DuckDB: a JSON number or quoted number as BIGINT, truncated; NULL otherwise."""
+    text = (
+        f"(CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({value} AS VARCHAR) "
+        f"WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') END)"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({text} AS DOUBLE)) AS BIGINT) END)"
+    )
+
+
+def _json_int_ok_sql(value: str) -> str:
+    """DuckDB: the member is absent, null, or an integer in 32-bit range."""
+    return (
+        f"({value} IS NULL OR json_type({value}) = 'NULL' "
+        f"OR {_json_long_sql(value)} BETWEEN -2147483648 AND 2147483647)"
+    )
+
+
+# Reference SQL (DuckDB): mentions, orders and students per day and candidate teacher,
+# from the first figure of each INFO request; a null teacher ends the list.
+REQUEST_TEACHER_COUNTS_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'trial-request'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'level' AND x.value IS NOT NULL)[-1].value AS level,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+requests AS (
+    SELECT time, m, json_extract(m, '$.figures') AS figures, json_extract(m, '$.figures[0]') AS f0
+    FROM fields
+    WHERE level = 'INFO' AND time IS NOT NULL AND time <> '' AND m IS NOT NULL
+      AND json_valid(m) AND json_type(m) = 'OBJECT'
+),
+firsts AS (
+    SELECT time, m, f0, json_extract(f0, '$.teacher_ids') AS tj, json_extract(f0, '$.student_id') AS sj,
+           json_extract(m, '$.count') AS cj
+    FROM requests
+    WHERE json_type(figures) = 'ARRAY' AND json_array_length(figures) > 0 AND json_type(f0) = 'OBJECT'
+),
+lists AS (
+    SELECT time, json_extract_string(f0, '$.order_id') AS order_id,
+           CASE WHEN sj IS NULL OR json_type(sj) = 'NULL' THEN 0 ELSE """ + _json_long_sql("sj") + """ END AS student_id,
+           CASE WHEN tj IS NULL OR json_type(tj) = 'NULL' THEN CAST([] AS JSON[])
+                WHEN json_type(tj) = 'ARRAY' THEN CAST(tj AS JSON[]) END AS elems,
+           """ + _json_int_ok_sql("sj") + """ AND """ + _json_int_ok_sql("cj") + """ AS scalars_ok
+    FROM firsts
+),
+checked AS (
+    SELECT *,
+           list_transform(elems, lambda x: json_type(x) = 'NULL') AS nulls,
+           list_transform(elems, lambda x: """ + _json_long_sql("x") + """) AS ints,
+           list_bool_or(list_transform(elems, lambda x: NOT """ + _json_int_ok_sql("x") + """)) AS any_bad
+    FROM lists
+),
+kept AS (
+    SELECT time, order_id, student_id,
+           list_slice(ints, 1, coalesce(nullif(list_position(nulls, true), 0), len(ints) + 1) - 1) AS teachers
+    FROM checked
+    WHERE elems IS NOT NULL AND scalars_ok AND NOT coalesce(any_bad, false)
+),
+rows AS (SELECT replace(substr(time, 1, 10), '-', '') AS dt, order_id, student_id, unnest(teachers) AS teacher_id FROM kept)
+SELECT dt, CAST(teacher_id AS INTEGER) AS teacher_id, count(*) AS mentions, count(DISTINCT order_id) AS orders,
+       count(DISTINCT CASE WHEN student_id <> 0 THEN student_id END) AS students
+FROM rows GROUP BY ALL
+"""
