@@ -317,3 +317,50 @@ SELECT dt, CAST(teacher_id AS INTEGER) AS teacher_id, count(*) AS mentions, coun
        count(DISTINCT CASE WHEN student_id <> 0 THEN student_id END) AS students
 FROM rows GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB): lesson-time responses with their first assigned teacher;
+# ``data`` may be an object or a string holding one.
+LESSON_RESPONSE_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'trial-response'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'level' AND x.value IS NOT NULL)[-1].value AS level,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+outer_objects AS (
+    SELECT time, trim(m) AS o, json_extract(trim(m), '$.data') AS data
+    FROM fields
+    WHERE level = 'INFO' AND contains(m, 'lesson_begin_time') AND NOT contains(m, 'batches')
+      AND time IS NOT NULL AND time <> '' AND json_valid(trim(m)) AND json_type(trim(m)) = 'OBJECT'
+),
+payloads AS (
+    SELECT time, o,
+           CASE WHEN json_type(data) = 'OBJECT' THEN data
+                WHEN json_type(data) = 'VARCHAR' AND json_valid(json_extract_string(data, '$'))
+                     AND json_type(json_extract_string(data, '$')) = 'OBJECT' THEN json(json_extract_string(data, '$'))
+           END AS d
+    FROM outer_objects
+),
+members AS (
+    SELECT time, o, d, json_extract(d, '$.teacher_id') AS tj, json_extract(o, '$.code') AS cj,
+           json_extract(d, '$.order_id') AS oj, json_extract(d, '$.notice_type') AS nj
+    FROM payloads WHERE d IS NOT NULL
+),
+teachers AS (
+    SELECT *, CAST(tj AS JSON[]) AS elems FROM members
+    WHERE json_type(tj) = 'ARRAY' AND json_array_length(tj) > 0 AND json_type(json_extract(tj, '$[0]')) <> 'NULL'
+)
+SELECT time AS date_time, json_extract_string(d, '$.lesson_begin_time') AS lesson_begin_time,
+       CAST(CASE WHEN oj IS NULL OR json_type(oj) = 'NULL' THEN 0 ELSE """ + _json_long_sql("oj") + """ END AS INTEGER) AS order_id,
+       CAST(""" + _json_long_sql("elems[1]") + """ AS INTEGER) AS teacher_id,
+       CAST(CASE WHEN cj IS NULL OR json_type(cj) = 'NULL' THEN 0 ELSE """ + _json_long_sql("cj") + """ END AS INTEGER) AS code,
+       CAST(CASE WHEN nj IS NULL OR json_type(nj) = 'NULL' THEN 0 ELSE """ + _json_long_sql("nj") + """ END AS INTEGER) AS notice_type,
+       json_extract_string(o, '$.message') AS message,
+       replace(substr(time, 1, 10), '-', '') AS dt
+FROM teachers
+WHERE """ + " AND ".join(_json_int_ok_sql(v) for v in ("oj", "cj", "nj")) + """
+  AND NOT coalesce(list_bool_or(list_transform(elems, lambda x: NOT """ + _json_int_ok_sql("x") + """)), false)
+"""

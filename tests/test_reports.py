@@ -44,6 +44,7 @@ CASES = [
     (study.video_bypass_abtest_counts, study.ABTEST_COUNTS_SQL),
     (study.robot_pad_connection_counts, study.CONNECTION_COUNTS_SQL),
     (matching.trial_request_teacher_counts, matching.REQUEST_TEACHER_COUNTS_SQL),
+    (matching.trial_lesson_response, matching.LESSON_RESPONSE_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
