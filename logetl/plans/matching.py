@@ -364,3 +364,82 @@ FROM teachers
 WHERE """ + " AND ".join(_json_int_ok_sql(v) for v in ("oj", "cj", "nj")) + """
   AND NOT coalesce(list_bool_or(list_transform(elems, lambda x: NOT """ + _json_int_ok_sql("x") + """)), false)
 """
+
+
+def _int_or_zero_sql(value: str) -> str:
+    return f"CAST(CASE WHEN {value} IS NULL OR json_type({value}) = 'NULL' THEN 0 ELSE {_json_long_sql(value)} END AS INTEGER)"
+
+
+# Reference SQL (DuckDB): one row per batch and offered teacher, in order; a null batch,
+# a null or missing teacher list or a null teacher ends the rows of that response.
+BATCH_RESPONSE_SQL = """
+WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
+logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'trial-response'),
+fields AS (
+    SELECT list_filter(log.contents, lambda x: x.key = 'time' AND x.value IS NOT NULL)[-1].value AS time,
+           list_filter(log.contents, lambda x: x.key = 'level' AND x.value IS NOT NULL)[-1].value AS level,
+           list_filter(log.contents, lambda x: x.key = 'message' AND x.value IS NOT NULL)[-1].value AS m
+    FROM logs
+),
+outer_objects AS (
+    SELECT time, trim(m) AS o, json_extract(trim(m), '$.data') AS data
+    FROM fields
+    WHERE level = 'INFO' AND contains(m, 'batches') AND time IS NOT NULL AND time <> ''
+      AND json_valid(trim(m)) AND json_type(trim(m)) = 'OBJECT'
+),
+payloads AS (
+    SELECT time, o,
+           CASE WHEN json_type(data) = 'OBJECT' THEN data
+                WHEN json_type(data) = 'VARCHAR' AND json_valid(json_extract_string(data, '$'))
+                     AND json_type(json_extract_string(data, '$')) = 'OBJECT' THEN json(json_extract_string(data, '$'))
+           END AS d
+    FROM outer_objects
+),
+members AS (
+    SELECT time, o, d, json_extract(o, '$.code') AS cj, json_extract(d, '$.order_id') AS oj,
+           json_extract(d, '$.notice_type') AS nj, json_extract(d, '$.batches') AS bj
+    FROM payloads WHERE d IS NOT NULL
+),
+batches AS (
+    SELECT *, CASE WHEN bj IS NULL OR json_type(bj) = 'NULL' THEN CAST([] AS JSON[])
+                   WHEN json_type(bj) = 'ARRAY' THEN CAST(bj AS JSON[]) END AS bs
+    FROM members
+),
+checked AS (
+    SELECT *,
+        list_bool_or(list_transform(bs, lambda b:
+            json_type(b) <> 'NULL' AND (
+                json_type(b) <> 'OBJECT'
+                OR NOT """ + _json_int_ok_sql("json_extract(b, '$.batch')") + """
+                OR NOT """ + _json_int_ok_sql("json_extract(b, '$.time_interval')") + """
+                OR (json_extract(b, '$.teacher_ids') IS NOT NULL
+                    AND json_type(json_extract(b, '$.teacher_ids')) NOT IN ('NULL', 'ARRAY'))
+                OR (json_type(json_extract(b, '$.teacher_ids')) = 'ARRAY'
+                    AND list_bool_or(list_transform(CAST(json_extract(b, '$.teacher_ids') AS JSON[]),
+                                                    lambda t: NOT """ + _json_int_ok_sql("t") + """)))
+            ))) AS any_bad,
+        flatten(list_transform(bs, lambda b:
+            CASE WHEN json_type(b) <> 'OBJECT' OR json_extract(b, '$.teacher_ids') IS NULL
+                      OR json_type(json_extract(b, '$.teacher_ids')) <> 'ARRAY'
+                 THEN [struct_pack(stop := true, batch := NULL::INTEGER, ti := NULL::INTEGER, teacher := NULL::INTEGER)]
+                 ELSE list_transform(CAST(json_extract(b, '$.teacher_ids') AS JSON[]), lambda t: struct_pack(
+                          stop := json_type(t) = 'NULL',
+                          batch := """ + _int_or_zero_sql("json_extract(b, '$.batch')") + """,
+                          ti := """ + _int_or_zero_sql("json_extract(b, '$.time_interval')") + """,
+                          teacher := CAST(""" + _json_long_sql("t") + """ AS INTEGER)))
+            END)) AS pairs
+    FROM batches
+    WHERE bs IS NOT NULL AND """ + " AND ".join(_json_int_ok_sql(v) for v in ("oj", "cj", "nj")) + """
+),
+kept AS (
+    SELECT *, list_slice(pairs, 1, coalesce(nullif(list_position(list_transform(pairs, lambda p: p.stop), true), 0),
+                                            len(pairs) + 1) - 1) AS items
+    FROM checked WHERE NOT coalesce(any_bad, false)
+),
+rows AS (SELECT *, unnest(items) AS item FROM kept)
+SELECT time AS date_time, """ + _int_or_zero_sql("oj") + """ AS order_id, """ + _int_or_zero_sql("cj") + """ AS code,
+       item.batch AS batch, item.teacher AS teacher_id, item.ti AS time_interval,
+       """ + _int_or_zero_sql("nj") + """ AS notice_type, json_extract_string(o, '$.message') AS message,
+       replace(substr(time, 1, 10), '-', '') AS dt
+FROM rows
+"""

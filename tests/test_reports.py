@@ -45,6 +45,7 @@ CASES = [
     (study.robot_pad_connection_counts, study.CONNECTION_COUNTS_SQL),
     (matching.trial_request_teacher_counts, matching.REQUEST_TEACHER_COUNTS_SQL),
     (matching.trial_lesson_response, matching.LESSON_RESPONSE_SQL),
+    (matching.trial_batch_response, matching.BATCH_RESPONSE_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
