@@ -195,8 +195,8 @@ def _bypass_int_sql(member: str) -> str:
 
 _BYPASS_MEMBERS = {"abtest_version": "abtestVersion", "student_id": "student_id", "lesson_plan_id": "lesson_plan_id"}
 
-# Reference SQL (DuckDB): exposures, students and lessons per day and test arm.
-ABTEST_COUNTS_SQL = r"""
+# Reference SQL (DuckDB) pieces: accepted video-bypass rows as ``bypass_rows``.
+BYPASS_ROWS_SQL = r"""
 WITH once AS (SELECT * FROM log_groups QUALIFY row_number() OVER (PARTITION BY batch_seq, group_pos) = 1),
 logs AS (SELECT unnest(logs) AS log FROM once WHERE logstore = 'study-app'),
 fields AS (
@@ -228,16 +228,23 @@ values AS (
     for c in _BYPASS_MEMBERS
 ) + r"""
     FROM texts
+),
+bypass_rows AS (
+    SELECT * FROM values
+    WHERE """ + " AND ".join(f"{c} BETWEEN -2147483648 AND 2147483647" for c in _BYPASS_MEMBERS) + r"""
 )
+"""
+
+# Reference SQL (DuckDB): exposures, students and lessons per day and test arm.
+ABTEST_COUNTS_SQL = BYPASS_ROWS_SQL + """
 SELECT dt, CAST(abtest_version AS INTEGER) AS abtest_version, count(*) AS exposures,
        count(DISTINCT CASE WHEN student_id <> 0 THEN student_id END) AS students,
        count(DISTINCT CASE WHEN lesson_plan_id <> 0 THEN lesson_plan_id END) AS lessons
-FROM values
-WHERE """ + " AND ".join(f"{c} BETWEEN -2147483648 AND 2147483647" for c in _BYPASS_MEMBERS) + r"""
-GROUP BY ALL
+FROM bypass_rows GROUP BY ALL
 """
 
 
+
 _PAD_IDS = {"lesson_plan_id": "lessonPlanId", "user_id": "userId", "user_type": "userType"}
 
 

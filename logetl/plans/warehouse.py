@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logetl.operators import reconcile as rc
 from logetl.plans.matching import model_a_rows, model_b_rows, recommend_model_a
-from logetl.plans.study import video_bypass_rows
+from logetl.plans.study import BYPASS_ROWS_SQL, video_bypass_rows
 from logetl.sources.logs import read_table
 from logetl.sources.sinks import read_daily_dataset, write_daily_dataset
 from logetl.sources.warehouse import archive_columns, archive_day, create_archive_table, index_scan, partition_scan
@@ -139,3 +139,17 @@ def reconcile_video_bypass_counts_all(spark: SparkSession, data_dir: str) -> Dat
     right = _lessons(video_bypass_rows(spark, data_dir))
     mismatched = rc.reconcile_count_mismatch(left, right, ["dt", "lesson_plan_id"])
     return mismatched.select("dt", "lesson_plan_id", "c1", "c2")
+
+
+# Reference SQL (DuckDB): lessons of every day whose event counts differ between the
+# baseline copy and the parsed video-bypass rows.
+VIDEO_COUNTS_ALL_SQL = BYPASS_ROWS_SQL + """
+, ours AS (SELECT dt, lesson_plan_id, count(*) AS c2 FROM bypass_rows GROUP BY ALL),
+base AS (
+    SELECT dt, lesson_plan_id, count(*) AS c1 FROM baseline_video_bypass
+    WHERE lesson_plan_id IS NOT NULL GROUP BY ALL
+)
+SELECT base.dt, base.lesson_plan_id, c1, c2
+FROM base JOIN ours ON base.dt = ours.dt AND base.lesson_plan_id = ours.lesson_plan_id
+WHERE c1 <> c2
+"""

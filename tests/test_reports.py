@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from logetl.plans import app, indexes, logs, matching, records, study, web
+from logetl.plans import app, indexes, logs, matching, records, study, warehouse, web
 
 
 def duck(data_dir):
@@ -46,6 +46,7 @@ CASES = [
     (matching.trial_request_teacher_counts, matching.REQUEST_TEACHER_COUNTS_SQL),
     (matching.trial_lesson_response, matching.LESSON_RESPONSE_SQL),
     (matching.trial_batch_response, matching.BATCH_RESPONSE_SQL),
+    (warehouse.reconcile_video_bypass_counts_all, warehouse.VIDEO_COUNTS_ALL_SQL),
     (matching.trial_recommend_route_counts, indexes.RECOMMEND_ROUTE_COUNTS_SQL),
     (matching.trial_response_route_counts, indexes.RESPONSE_ROUTE_COUNTS_SQL),
 ]
