@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logetl.llm import secrets, sharding
+from logetl.llm import line_templates, secrets, sharding, url_filter
 
 SHARDS = 40
 
+#: URL rules of the crawl: (host and path, blocked?).
+URL_RULES = (("com/", False), ("example.com/en/", True), ("www.example.com/en/", False), ("net/es/", True), ("net/fr/", True))
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -48,3 +51,15 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = sharding.shard_rows(docs, "doc_id", SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every crawled page's URL."""
+    rules = spark.createDataFrame(list(URL_RULES), "rule string, block boolean")
+    return url_filter.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def drop_document_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that recur across documents, and how many were dropped."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs).select("doc_id", "dropped_lines", "text")

@@ -40,7 +40,7 @@ MIN_RUN = 16
 RUN = r"(?<![A-Za-z0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{%d,}" % MIN_RUN
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 #: A run counts as random from this mean log-likelihood ratio per transition.
-MIN_RATIO = 0.25
+MIN_RATIO = 0.5
 
 
 def spans(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
