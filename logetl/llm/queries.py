@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logetl.llm import line_templates, secrets, sharding, url_filter
+from logetl.llm import decontamination, line_templates, secrets, sharding, simhash, url_filter
 
 SHARDS = 40
 
@@ -63,3 +63,24 @@ def drop_document_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that recur across documents, and how many were dropped."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs).select("doc_id", "dropped_lines", "text")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the least document id among its near-duplicates."""
+    groups = simhash.near_duplicate_groups(read(spark, data_dir, "documents"), "doc_id")
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select(F.col("key").alias("doc_id"), digits.alias("fingerprint"), F.col("component_key").alias("component_id"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those that lie in passages of the benchmark, and the items found."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read(spark, data_dir, "benchmark"), "item_id")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
