@@ -6,13 +6,32 @@ holds the input tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logetl.llm import decontamination, line_templates, secrets, sharding, simhash, url_filter
+from logetl.llm import (
+    byte_pairs,
+    decontamination,
+    line_labels,
+    line_templates,
+    quality_model,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+)
 
 SHARDS = 40
 
+#: Labelled documents that train the line labels.
+LABELLED_SAMPLE = 2000
+
+#: The multilingual byte-level vocabulary, in the folder that TOKENIZER_DIR names.
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
 #: URL rules of the crawl: (host and path, blocked?).
 URL_RULES = (("com/", False), ("example.com/en/", True), ("www.example.com/en/", False), ("net/es/", True), ("net/fr/", True))
 
@@ -84,3 +103,53 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    sample = read(spark, data_dir, "labels").where("quality in (0, 1)").orderBy(F.xxhash64("doc_id")).limit(LABELLED_SAMPLE)
+    labelled = docs.join(F.broadcast(sample), "doc_id").select(F.col("doc_id").alias("id"), F.col("quality").alias("good"), "text")
+    judged = line_labels.apply_rules(docs, line_labels.train(labelled, LABELLED_SAMPLE))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by the scorer learned from its own corpus."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_model.score_quality(docs, quality_model.train(docs)).select("doc_id", "quality", "good")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's ids, and of the bytes they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    return encoded_digests(read(spark, data_dir, "documents").select("doc_id", "text"), path).drop("text")
+
+
+def encoded_digests(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with n_tokens, ids_sha256 and decoded_sha256."""
+    coded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return (
+        coded.withColumn("n_tokens", F.size("tokens").cast("long"))
+        .withColumn("ids_sha256", F.sha2(ids, 256))
+        .withColumn("decoded_sha256", F.sha2("decoded", 256))
+        .drop("tokens", "decoded")
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them.
+
+    Documents whose id has a CRC-32 that 5 divides are held out. Of the others
+    one part fits the score's curve, and the rest trains the models.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    labelled = docs.join(read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    model = toxicity.calibrate(toxicity.train(labelled.where(part >= 2)), labelled.where(part == 1))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (part == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
