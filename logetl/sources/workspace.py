@@ -1,17 +1,16 @@
 """Where jobs keep checkpoints and written datasets.
 
-Streaming checkpoints and job outputs must live on storage every executor
-and a restarted driver can reach, so the jobs use the folder the cluster
-names in ``spark.checkpoint.dir``. Only a local session without that setting
-gets a fresh private folder of its own.
+They must live on storage that every executor and a restarted driver can
+reach. The jobs use the folder the cluster names in ``spark.checkpoint.dir``;
+without that setting they use a folder of their own in the SQL warehouse, which
+is shared storage as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -19,15 +18,18 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="logetl-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/logetl/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, where lost executors don't matter."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
