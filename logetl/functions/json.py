@@ -24,20 +24,32 @@ STRING_ARRAY = "array<string>"
 _SQL_TYPES = {"int": "int", "long": "bigint", "double": "double", "text": "string"}
 
 
-def json_object(text: Column) -> Column:
-    """The JSON object at the start of ``text`` as ``map<string,string>``; NULL if none.
+def _whole(text: Column, kind: str) -> Column:
+    """``text`` parsed as ``kind``; NULL if anything but white space follows the value.
 
-    Trailing text after a complete object is ignored, as Spark's parser does.
+    Spark's parser stops behind a complete value. Inside an object with one more
+    member after it, the value must end where the text does for that member to be read.
     """
-    return F.from_json(text, STRING_MAP)
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"~end":1}'))
+    parsed = F.from_json(wrapped, f"struct<v:{kind},`~end`:int>", {"allowSingleQuotes": "false"})
+    return F.when(parsed["~end"] == 1, parsed["v"])
 
 
-def json_array(text: Column) -> Column:
+def json_object(text: Column, trailing: bool = False) -> Column:
+    """The JSON object in ``text`` as ``map<string,string>``; NULL if it is none.
+
+    With ``trailing``, text after a complete object is ignored.
+    """
+    return F.from_json(text, STRING_MAP) if trailing else _whole(text, STRING_MAP)
+
+
+def json_array(text: Column, trailing: bool = False) -> Column:
     """The JSON array in ``text`` with each element as text; NULL unless an array.
 
-    Objects become their JSON text, JSON ``null`` elements stay NULL.
+    Objects become their JSON text, JSON ``null`` elements stay NULL. With
+    ``trailing``, text after a complete array is ignored.
     """
-    return F.from_json(text, STRING_ARRAY)
+    return F.from_json(text, STRING_ARRAY) if trailing else _whole(text, STRING_ARRAY)
 
 
 def json_long(value: Column) -> Column:

@@ -2,8 +2,7 @@
 the version in effect when each log arrived.
 
 The control table holds few, small versions, but its size is still counted
-before it is broadcast; beyond the bound the joins fall back to keyed joins
-(by day for the validity intervals) that Spark can partition.
+before it is broadcast; beyond the bound the names are joined by key.
 """
 
 from __future__ import annotations
@@ -60,19 +59,18 @@ def version_intervals(versions: DataFrame) -> DataFrame:
 
 def assign_version(logs: DataFrame, versions: DataFrame, time_column: str = "arrival_time") -> DataFrame:
     """Each log with the control version in effect at its arrival; logs that
-    arrived before the first version are dropped."""
-    intervals = version_intervals(versions)
+    arrived before the first version are dropped.
+
+    Only the days on which logs arrived are compared with the versions; each log
+    then meets the few versions in effect on its day.
+    """
     t = F.col(time_column)
     inside = (t >= F.col("valid_from")) & (F.col("valid_until").isNull() | (t < F.col("valid_until")))
-    marked, small = bounded_broadcast(intervals)
-    if small:
-        return logs.join(marked, inside, "inner").drop("valid_from", "valid_until")
-    until = F.coalesce(F.col("valid_until"), F.current_timestamp())
-    by_day = intervals.withColumn(
-        "_day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date(until)))
-    )
-    keyed = logs.withColumn("_day", F.to_date(t))
-    return keyed.join(by_day, "_day", "inner").where(inside).drop("_day", "valid_from", "valid_until")
+    dated = logs.withColumn("_day", F.to_date(t))
+    ends = F.col("valid_until").isNull() | (F.to_date("valid_until") >= F.col("_day"))
+    days = dated.select("_day").distinct()
+    in_effect = days.join(version_intervals(versions), (F.to_date("valid_from") <= F.col("_day")) & ends)
+    return dated.join(in_effect, "_day").where(inside).drop("_day", "valid_from", "valid_until")
 
 
 def keep_allowed_by_version(candidates: DataFrame, versions: DataFrame) -> DataFrame:

@@ -455,8 +455,8 @@ def _batch_response_columns() -> tuple[Column, list, list, list]:
             F.coalesce(F.col("batches"), F.array().cast("array<string>")),
             lambda b: F.struct(
                 b.isNotNull().alias("present"),
-                json_object(b).alias("obj"),
-                json_array(json_object(b)["teacher_ids"]).alias("tids"),
+                json_object(b, trailing=True).alias("obj"),
+                json_array(json_object(b, trailing=True)["teacher_ids"]).alias("tids"),
             ),
         ).alias("bs")
     ]
@@ -560,7 +560,7 @@ def _score_candidates(logs: DataFrame, func: str) -> DataFrame:
 @per_session
 def _score_columns(fields: tuple[Field, ...], snake: bool, repair: bool) -> tuple[list, ...]:
     source = repair_payload(field("message"))[2] if repair else jvm_trim(field("message"))
-    outer = [json_object(source).alias("o")]
+    outer = [json_object(source, trailing=True).alias("o")]
     data = [json_object(F.col("o")["data"]).alias("d")]
     d = F.col("d")
     elements = [json_array(d["teacher_ids"]).alias("elems")]
@@ -569,7 +569,7 @@ def _score_columns(fields: tuple[Field, ...], snake: bool, repair: bool) -> tupl
             F.coalesce(F.col("elems"), F.array().cast("array<string>")),
             lambda x: F.struct(
                 x.isNotNull().alias("present"),
-                (snake_entries(json_object(x)) if snake else json_object(x)).alias("obj"),
+                (snake_entries(json_object(x, trailing=True)) if snake else json_object(x, trailing=True)).alias("obj"),
             ),
         ).alias("objs")
     ]
@@ -622,7 +622,7 @@ def _repair_columns() -> tuple[list, list]:
         *LOG_KEY,
         F.length("text").cast("int").alias("original_length"),
         F.length("fixed").cast("int").alias("repaired_length"),
-        json_object(F.col("fixed")).isNotNull().alias("parses"),
+        json_object(F.col("fixed"), trailing=True).isNotNull().alias("parses"),
     ]
     return staged, final
 
@@ -640,7 +640,7 @@ def _assigning_columns() -> tuple[list, ...]:
     named = [
         F.transform(
             F.coalesce(F.col("elems"), F.array().cast("array<string>")),
-            lambda x: snake_entries(json_object(x)),
+            lambda x: snake_entries(json_object(x, trailing=True)),
         ).alias("named")
     ]
     objects = [F.transform(F.col("named"), lambda n: snake_map(n)).alias("objs")]

@@ -1,7 +1,7 @@
 """The continuous index jobs, run over the log-group table as a stream.
 
 Each job reads the log-group table as a stream with the declared schema,
-drops redelivered groups, parses with the same operators the batch jobs use,
+leaves out redelivered groups, parses with the same operators the batch jobs use,
 and writes its daily datasets (and rejects, or a keyed table) idempotently
 per micro-batch under a fresh folder of the shared checkpoint directory. The
 functions here run the stream until the available input is processed and
@@ -25,7 +25,7 @@ from logetl.sources.sinks import read_daily_dataset
 from logetl.sources.workspace import new_run_dir
 from logetl.streaming.allowlist import CONTROL_SCHEMA, LIVE_COLUMNS, live_allowlisted, start_control_table, start_live_allowlist
 from logetl.streaming.keyed import read_keyed_table
-from logetl.streaming.runner import KeyedOutput, drop_redelivered, read_log_stream, read_table_stream, start_daily_datasets
+from logetl.streaming.runner import KeyedOutput, read_log_stream, read_table_stream, start_daily_datasets
 
 Build = Callable[[DataFrame], DataFrame]
 
@@ -52,7 +52,7 @@ def run_index_job(
     run = new_run_dir(spark, name)
     groups = read_log_stream(spark, data_dir).where(F.col("logstore").isin(list(stores)))
     query = start_daily_datasets(
-        drop_redelivered(groups), outputs, f"{run}/data", f"{run}/checkpoint", prepare=prepare
+        groups, outputs, f"{run}/data", f"{run}/checkpoint", prepare=prepare
     )
     query.awaitTermination()
     return f"{run}/data"
@@ -152,7 +152,7 @@ def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ
         (F.col("logstore") == records.STORE) & (F.col("source") == F.lit(host))
     )
     outputs = {"lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER)}
-    start_daily_datasets(drop_redelivered(groups), outputs, f"{run}/data", f"{run}/checkpoint").awaitTermination()
+    start_daily_datasets(groups, outputs, f"{run}/data", f"{run}/checkpoint").awaitTermination()
     return read_keyed_table(spark, f"{run}/data/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
 
 
@@ -221,7 +221,8 @@ def _route_rows(logs: DataFrame, route) -> DataFrame:
 
 
 def _summed_routes(spark: SparkSession, root: str, build: Build) -> DataFrame:
-    rows = _read_output(spark, root, "routes", build, None)
+    # a partition named '' reads back as NULL
+    rows = _read_output(spark, root, "routes", build, None).fillna("", "dt")
     return rows.groupBy("dt", "route").agg(F.sum("logs").cast("bigint").alias("logs"))
 
 
@@ -284,7 +285,7 @@ def learn_action_live_allowlist(spark: SparkSession, data_dir: str) -> DataFrame
     versions = read_table_stream(spark, data_dir, "allowlist_versions", CONTROL_SCHEMA)
     start_control_table(versions, control, f"{run}/control_checkpoint").awaitTermination()
     groups = read_log_stream(spark, data_dir).where(F.col("logstore") == app.LEARN_ACTION_STORE)
-    start_live_allowlist(drop_redelivered(groups), control, f"{run}/data", f"{run}/checkpoint").awaitTermination()
+    start_live_allowlist(groups, control, f"{run}/data", f"{run}/checkpoint").awaitTermination()
     schema = live_allowlisted(_empty_logs(spark), spark.createDataFrame([], CONTROL_SCHEMA)).schema
     rows = read_daily_dataset(spark, f"{run}/data/learn_action_live_allowlist", schema)
     return rows.select(*LIVE_COLUMNS)

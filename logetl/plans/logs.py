@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logetl.sources.logs import GROUP_KEY, LOG_GROUPS_SCHEMA, flatten_groups, flatten_log_groups as flatten, read_log_groups
 from logetl.sources.sinks import write_daily_batch
-from logetl.sources.workspace import new_run_dir
-from logetl.streaming.runner import _start, drop_redelivered, read_log_stream
+from logetl.sources.workspace import is_folder, new_run_dir
+from logetl.streaming.runner import _start, read_log_stream
 
 # Position the stream replay starts from: 2026-03-04 00:00:00 UTC, and its store.
 REPLAY_START = 1772582400
@@ -30,7 +30,7 @@ def flatten_log_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_stream_from_position(spark: SparkSession, data_dir: str, store: str = REPLAY_STORE, start: int = REPLAY_START) -> DataFrame:
     """Replay one store's logs as a stream from an arrival time, checkpointed."""
     run = new_run_dir(spark, "log_stream_from_position")
-    groups = drop_redelivered(read_log_stream(spark, data_dir, start=start).where(F.col("logstore") == store))
+    groups = read_log_stream(spark, data_dir, start=start).where(F.col("logstore") == store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         logs = flatten_groups(batch).select(*STREAM_COLUMNS)
@@ -38,6 +38,8 @@ def log_stream_from_position(spark: SparkSession, data_dir: str, store: str = RE
 
     _start(groups, handle, f"{run}/checkpoint", None, None).awaitTermination()
     schema = flatten_groups(spark.createDataFrame([], LOG_GROUPS_SCHEMA)).select(*STREAM_COLUMNS).schema
+    if is_folder(spark, f"{run}/logs") is None:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{run}/logs").select(*STREAM_COLUMNS)
 
 
@@ -87,12 +89,12 @@ def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups delivered more than once, their copies and whether all copies are equal.
 
-    Copies are compared by two independent hashes of every column, so the
-    check aggregates on the map side instead of shuffling whole groups.
+    Copies are compared by two independent hashes of their JSON text, nulls
+    included, so the check aggregates on the map side instead of shuffling groups.
     """
     groups = read_log_groups(spark, data_dir)
-    columns = [F.col(c) for c in groups.columns]
-    h1, h2 = F.xxhash64(*columns), F.hash(*columns)
+    whole = F.to_json(F.struct(*groups.columns), {"ignoreNullFields": "false"})
+    h1, h2 = F.xxhash64(whole), F.hash(whole)
     per_key = groups.groupBy(*GROUP_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("logstore").alias("logstore"),

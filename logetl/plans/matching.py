@@ -140,7 +140,7 @@ def recommend_top_teacher_per_order(spark: SparkSession, data_dir: str) -> DataF
     # Spark orders NaN above every number; rank it below instead.
     score_rank = F.when(F.isnan("final_score"), F.lit(float("-inf"))).otherwise(F.col("final_score"))
     real = (~F.isnan("final_score")).cast("int")
-    order = F.struct(score_rank.alias("s"), real.alias("n"), (-F.col("teacher_id")).alias("t"))
+    order = F.struct(score_rank.alias("s"), real.alias("n"), (-F.col("teacher_id").cast("bigint")).alias("t"))
     return rows.groupBy("order_id", "batch").agg(
         F.max_by(F.struct("teacher_id", "final_score"), order).alias("top"),
         F.count_distinct("teacher_id").alias("candidates"),

@@ -2,9 +2,9 @@
 
 A daily dataset is the file form of a per-day search index: each row is one
 document, partitioned by ``dt`` (the day of the row's own ``date_time``, so a
-late row lands in its own day). Streaming writers add ``batch_id`` as a second
-partition level and overwrite exactly the partitions of their micro-batch,
-which makes a replayed batch harmless.
+late row lands in its own day). Streaming writers add their own name and
+``batch_id`` as further partition levels and overwrite exactly the partitions of
+their micro-batch: a replayed batch is harmless, and several jobs can share a dataset.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logetl.functions.text import day_key, snake_case, utc_millis
+from logetl.sources.workspace import is_folder
 
 BATCH_COLUMN = "batch_id"
+WRITER_COLUMN = "writer"
 
 
 def to_documents(df: DataFrame, date_column: str = "dateTime") -> DataFrame:
@@ -42,6 +44,7 @@ def write_daily_batch(
     batch_id: int,
     fmt: str = "parquet",
     partitions: tuple[str, ...] = ("dt",),
+    writer: str = "stream",
     **options: str,
 ) -> None:
     """Write one micro-batch of documents, replacing only that batch's partitions.
@@ -51,11 +54,12 @@ def write_daily_batch(
     for a connector that writes to a search index instead of files.
     """
     (
-        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        rows.withColumn(WRITER_COLUMN, F.lit(writer))
+        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
-        .partitionBy(*partitions, BATCH_COLUMN)
+        .partitionBy(*partitions, WRITER_COLUMN, BATCH_COLUMN)
         .format(fmt)
         .save(path)
     )
@@ -68,17 +72,19 @@ def read_daily_dataset(
 
     ``dt`` is read as text (path inference would make it a number), fields
     the schema does not declare are ignored, and the ``day`` filter prunes
-    every other day's directory. Works for datasets written by the streaming
+    every other day's directory. A dataset that no job has written yet is empty. Works for datasets written by the streaming
     jobs (with ``batch_id`` directories) and by ``write_daily_dataset``.
     """
     full = T.StructType(
-        [f for f in schema.fields if f.name not in ("dt", BATCH_COLUMN)]
-        + [T.StructField("dt", T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
+        [f for f in schema.fields if f.name not in ("dt", WRITER_COLUMN, BATCH_COLUMN)]
+        + [T.StructField("dt", T.StringType()), T.StructField(WRITER_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
     )
+    if is_folder(spark, path) is None:
+        return spark.createDataFrame([], full).drop(WRITER_COLUMN, BATCH_COLUMN)
     rows = spark.read.schema(full).parquet(path)
     if day is not None:
         rows = rows.where(F.col("dt") == F.lit(day))
-    return rows.drop(BATCH_COLUMN)
+    return rows.drop(WRITER_COLUMN, BATCH_COLUMN)
 
 
 def write_daily_dataset(rows: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:

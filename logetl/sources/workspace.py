@@ -29,6 +29,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/logetl/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` is a folder in the file system that holds it; None if nothing is there."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(context._jsc.hadoopConfiguration())
+    return store.getFileStatus(found).isDirectory() if store.exists(found) else None
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, where lost executors don't matter."""
     shared_dir(df.sparkSession)

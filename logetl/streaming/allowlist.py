@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,7 @@ from logetl.operators.app import LEARN_ACTION_COLUMNS, LEARN_ACTION_STORE, learn
 from logetl.operators.checked import accepted
 from logetl.sources.logs import flatten_groups
 from logetl.sources.sinks import write_daily_batch
+from logetl.sources.workspace import is_folder
 from logetl.streaming.runner import _start
 
 CONTROL_SCHEMA = T.StructType(
@@ -52,10 +52,9 @@ def start_control_table(
 
 def read_control_table(spark, control_path: str) -> DataFrame:
     """The control versions committed so far (empty before the first)."""
-    try:
-        return spark.read.schema(CONTROL_SCHEMA).parquet(control_path)
-    except AnalysisException:
+    if is_folder(spark, control_path) is None:
         return spark.createDataFrame([], CONTROL_SCHEMA)
+    return spark.read.schema(CONTROL_SCHEMA).parquet(control_path)
 
 
 def live_allowlisted(logs: DataFrame, versions: DataFrame) -> DataFrame:
@@ -77,8 +76,6 @@ def start_live_allowlist(
     batch used to ``root/_control_usage``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         versions = read_control_table(spark, control_path)
         rows = live_allowlisted(flatten_groups(batch, [LEARN_ACTION_STORE]), versions)

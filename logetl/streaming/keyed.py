@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logetl.sources.keyed import merge_latest
 from logetl.sources.logs import flatten_groups
+from logetl.sources.workspace import is_folder
 from logetl.streaming.runner import _start
 
 COMMITS = "_commits"
@@ -42,10 +42,9 @@ def committed_versions(spark: SparkSession, root: str, before: int | None = None
     One row per bucket comes back to the driver, so the result is bounded
     by the bucket count.
     """
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
-    except AnalysisException:
+    if is_folder(spark, f"{root}/{COMMITS}") is None:
         return {}
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
     if before is not None:
         log = log.where(F.col("version") < before)
     return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
@@ -107,8 +106,13 @@ def _upsert(spark, updates, initial, root, keys, order, batch_id, buckets) -> No
     if not touched:
         return
     versions = committed_versions(spark, root, before=batch_id)
-    current = _read_buckets(spark, root, initial, keys, buckets, versions, touched)
-    merged = merge_latest(current, updates.drop("_bucket"), keys, order)
+    # The files keep what orders the updates, so an older row that comes later does not win.
+    kinds = {f.name: f.dataType for f in updates.schema}
+    extended = initial.select("*", *[F.lit(None).cast(kinds[c]).alias(c) for c in order if c not in initial.columns])
+    current = _read_buckets(spark, root, extended, keys, buckets, versions, touched)
+    upserted = F.col(order[0]).isNotNull()
+    known = current.where(upserted).unionByName(updates.drop("_bucket"))
+    merged = merge_latest(current.where(~upserted), known, keys, order)
     (
         merged.withColumn("bucket", bucket_of(keys, buckets))
         .withColumn("v", F.lit(batch_id).cast("bigint"))
@@ -139,8 +143,6 @@ def start_keyed_upsert(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         upsert_batch(build_updates(flatten_groups(batch)), initial, root, keys, order, batch_id, buckets)
 
     return _start(groups, handle, checkpoint, trigger, None)

@@ -1,7 +1,7 @@
 """Continuous log jobs: read the log-group stream, parse, and write idempotently.
 
 Every job has the same shape: a file stream of log groups with a declared
-schema, copies of redelivered groups dropped with bounded state, and a
+schema, a ledger of written groups that keeps redelivered copies out, and a
 ``foreachBatch`` writer that persists the micro-batch once and writes each
 output by batch id, so a restart resumes from the checkpoint and a replayed
 batch rewrites the same partitions instead of adding rows.
@@ -9,7 +9,7 @@ batch rewrites the same partitions instead of adding rows.
 
 from __future__ import annotations
 
-import os
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,9 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logetl.sources.logs import GROUP_KEY, LOG_GROUPS, LOG_GROUPS_SCHEMA, flatten_groups
 from logetl.sources.sinks import write_daily_batch
-
-# How long a group's key is remembered to drop a redelivered copy.
-DEFAULT_REDELIVERY_WINDOW = "1 day"
+from logetl.sources.workspace import is_folder
 
 Build = Callable[[DataFrame], DataFrame]
 
@@ -45,7 +43,7 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     location = f"{folder.rstrip('/')}/{table}.parquet"
-    if "://" in location or os.path.isdir(location):
+    if is_folder(spark, location):
         return reader.parquet(location)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
@@ -68,33 +66,50 @@ def read_log_stream(
     return stream
 
 
-def drop_redelivered(
-    groups: DataFrame, window: str = DEFAULT_REDELIVERY_WINDOW, spread_copies: bool = False
-) -> DataFrame:
-    """Drop copies of a group delivered again within ``window`` of arrival time.
+def _arrival_day() -> F.Column:
+    """Days since 1970 in UTC."""
+    return F.floor(F.unix_seconds("arrival_time") / 86400).cast("int")
+
 
-    Copies are identical rows, so they share the arrival time; the state per
-    group is its key only and expires once the watermark passes.
+def new_groups(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """The batch's groups, each once, without those that earlier batches have written.
 
-    The filter shuffles by group key, so all copies of one group in a
-    micro-batch meet in one task. With ``spread_copies``, copies are first
-    collapsed per source partition (a filter keyed by group and partition)
-    and only the survivors meet: a group delivered very many times then
-    loads each task with at most one partition's copies, at the price of a
-    second shuffle and twice the state.
+    The ledger holds the keys of all groups written so far by arrival day, which
+    copies of a group share, so only the batch's own days are read. Entries of
+    this batch and later ones are ignored: a replayed batch gives the same groups.
+    However late a group arrives, it is dropped only if it was written before.
     """
-    watermarked = groups.withWatermark("arrival_time", window)
-    if spread_copies:
-        watermarked = (
-            watermarked.withColumn("_source_part", F.spark_partition_id())
-            .dropDuplicatesWithinWatermark([*GROUP_KEY, "_source_part"])
-            .drop("_source_part")
-        )
-    return watermarked.dropDuplicatesWithinWatermark(GROUP_KEY)
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(GROUP_KEY)
+    if is_folder(spark, ledger) is None:
+        return once
+    days = [r["day"] for r in batch.select(_arrival_day().alias("day")).distinct().collect()]
+    keys = T.StructType([LOG_GROUPS_SCHEMA[k] for k in GROUP_KEY]).add("day", T.IntegerType()).add("batch", T.LongType())
+    written = spark.read.schema(keys).parquet(ledger).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+    return once.join(written.select(*GROUP_KEY), GROUP_KEY, "left_anti").select(*batch.columns)
+
+
+def remember_groups(groups: DataFrame, ledger: str, batch_id: int) -> None:
+    """Add a batch's groups to the ledger, replacing what a failed attempt left there."""
+    keys = groups.select(*GROUP_KEY, _arrival_day().alias("day"), F.lit(batch_id).cast("long").alias("batch"))
+    writer = keys.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day", "batch").parquet(ledger)
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, trigger: Mapping[str, object] | None, name: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    """Run ``handle(groups, batch_id)`` for every micro-batch that brings groups not written yet."""
+    ledger = f"{checkpoint.rstrip('/')}/written_groups"
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        groups = new_groups(batch, ledger, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not groups.isEmpty():
+                handle(groups, batch_id)
+                remember_groups(groups, ledger, batch_id)
+        finally:
+            groups.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(dict(trigger) if trigger else {"availableNow": True}))
@@ -131,15 +146,12 @@ def start_daily_datasets(
     """
     from logetl.streaming.keyed import upsert_batch
 
+    # One name per checkpoint: jobs that share a dataset, and a job started anew, keep apart.
+    writer = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Cached first, so the stateful redelivery filter in the batch's plan
-        # runs once however many outputs read it.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
         shared = None
         try:
-            # Batches that only advance the watermark carry no rows.
-            if batch.isEmpty():
-                return
             logs = flatten_groups(batch)
             if prepare is not None:
                 shared = prepare(logs).persist(StorageLevel.MEMORY_AND_DISK)
@@ -151,7 +163,7 @@ def start_daily_datasets(
                 if isinstance(output, KeyedOutput):
                     upsert_batch(output.build(logs), output.initial, path, output.keys, output.order, batch_id)
                 else:
-                    write_daily_batch(output(logs), path, batch_id)
+                    write_daily_batch(output(logs), path, batch_id, writer=writer)
 
             # Outputs are independent Spark jobs over the cached batch; running
             # them side by side overlaps their scheduling and commit overheads.
@@ -161,7 +173,6 @@ def start_daily_datasets(
         finally:
             if shared is not None:
                 shared.unpersist()
-            batch.unpersist()
 
     return _start(groups, handle, checkpoint, trigger, name)
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logetl.functions.json import coerce, coerce_sql, json_object
+from logetl.functions.json import coerce, coerce_sql, json_array, json_object
 
 TOKENS = ["1", "2", "9", "0", ".", "-", "+", "e", "E", "NaN", "Infinity", '"', " ", "x", "2147483647", "99999999999"]
 values = st.one_of(st.none(), st.lists(st.sampled_from(TOKENS), max_size=6).map("".join))
@@ -53,3 +53,13 @@ def test_quoted_and_fractional_numbers_through_json(spark):
     row = df.select(*[coerce(obj[k], "int")[0].alias(k) for k in "abcde"], *[coerce(obj[k], "int")[1].alias(k + "_bad") for k in "abcde"]).first()
     assert (row["a"], row["b"], row["c"], row["d"], row["e"]) == (12, 1, None, None, 0)
     assert (row["a_bad"], row["b_bad"], row["c_bad"], row["d_bad"], row["e_bad"]) == (False, False, True, True, False)
+
+
+def test_text_behind_a_value_is_rejected_unless_allowed(spark):
+    texts = ['{"a":7}', ' {"a":{"b":[1]}} ', '{"a":7} junk', "{'a':7}", "[1]", "", None, '{"a":7}}', '{"a":7', '{"a":7},"b":{}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    rows = df.orderBy("i").select(json_object(F.col("s")).alias("o"), json_object(F.col("s"), trailing=True).alias("t")).collect()
+    assert [r.o for r in rows][:3] == [{"a": "7"}, {"a": '{"b":[1]}'}, None]
+    assert all(r.o is None for r in rows[2:9]) and rows[2].t == {"a": "7"}
+    arrays = df.limit(1).select(json_array(F.lit('[1,{"x":2}]')).alias("a"), json_array(F.lit("[1] x")).alias("b")).first()
+    assert (arrays.a, arrays.b) == (["1", '{"x":2}'], None)

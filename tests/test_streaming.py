@@ -13,7 +13,7 @@ from logetl.sources.logs import LOG_GROUPS_SCHEMA
 from logetl.sources.sinks import read_daily_dataset, write_daily_batch
 from logetl.streaming.allowlist import CONTROL_SCHEMA, start_control_table, start_live_allowlist
 from logetl.streaming.keyed import read_keyed_table, upsert_batch
-from logetl.streaming.runner import drop_redelivered, read_log_stream, start_daily_datasets
+from logetl.streaming.runner import read_log_stream, start_daily_datasets
 
 
 def nginx_log(uri, day="05"):
@@ -37,7 +37,7 @@ def nginx_outputs():
 
 def run(spark, source, out, checkpoint):
     outputs, prepare, _ = nginx_outputs()
-    stream = drop_redelivered(read_log_stream(spark, source, table="log_groups", max_files_per_trigger=1))
+    stream = read_log_stream(spark, source, table="log_groups", max_files_per_trigger=1)
     start_daily_datasets(stream, outputs, out, checkpoint, prepare=prepare).awaitTermination()
 
 
@@ -125,7 +125,7 @@ def test_live_allowlist_applies_versions_to_later_data(spark, tmp_path):
 
     versions = read_table_stream(spark, str(source), "allowlist_versions", CONTROL_SCHEMA)
     start_control_table(versions, str(tmp_path / "control"), str(tmp_path / "cc")).awaitTermination()
-    stream = drop_redelivered(read_log_stream(spark, str(source)))
+    stream = read_log_stream(spark, str(source))
     start_live_allowlist(stream, str(tmp_path / "control"), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     got = sorted((r["funtion"], r["version"]) for r in spark.read.parquet(str(tmp_path / "out" / "learn_action_live_allowlist")).collect())
     assert got == [("A", 1), ("B", 2)]
@@ -133,18 +133,31 @@ def test_live_allowlist_applies_versions_to_later_data(spark, tmp_path):
     assert sorted(r["version"] for r in usage) == [1, 2]
 
 
-def test_spread_copies_gives_the_same_groups(spark, small_dir, tmp_path):
-    from logetl.sources.logs import read_log_groups
+def arrived(day):
+    return datetime(2024, 1, day, 2, tzinfo=timezone.utc)
 
-    def run_with(spread, name):
-        stream = drop_redelivered(read_log_stream(spark, small_dir), spread_copies=spread)
-        query = (
-            stream.select("batch_seq", "group_pos").writeStream.format("memory").queryName(name)
-            .option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
-        return sorted(map(tuple, spark.sql(f"SELECT * FROM {name}").collect()))
 
-    plain, spread = run_with(False, "plain_dedupe"), run_with(True, "spread_dedupe")
-    assert plain == spread
-    assert len(plain) == read_log_groups(spark, small_dir).select("batch_seq", "group_pos").distinct().count()
+def test_late_groups_are_written_and_copies_are_not(spark, tmp_path):
+    source, out, ckpt = tmp_path / "in" / "log_groups.parquet", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for seq, day in ((1, 20), (2, 25), (3, 10), (1, 20)):
+        write_input(spark, source, groups(spark, web.STORE, [nginx_log(f"/{seq}")], batch_seq=seq, arrival=arrived(day)))
+        run(spark, str(tmp_path / "in"), out, ckpt)
+    _, prepare, build = nginx_outputs()
+    schema = build(prepare(_flat(spark.createDataFrame([], LOG_GROUPS_SCHEMA)))).schema
+    written = read_daily_dataset(spark, f"{out}/nginx_access", schema)
+    assert sorted(r.uri for r in written.collect()) == ["/1", "/2", "/3"]
+    # Another job writes the same dataset from its own checkpoint: both keep their rows.
+    run(spark, str(tmp_path / "in"), out, str(tmp_path / "other"))
+    assert read_daily_dataset(spark, f"{out}/nginx_access", schema).count() == 6
+    assert read_daily_dataset(spark, f"{out}/never_written", schema).count() == 0
+
+
+def test_older_updates_that_come_later_do_not_win(spark, tmp_path):
+    prior = spark.createDataFrame([("2020", 1, 0, "q0")], "date_time string, lesson_plan_id bigint, direct int, quiz_id string")
+    kinds = "arrival_time timestamp, batch_seq bigint, group_pos int, log_pos int, date_time string, lesson_plan_id bigint, direct int, quiz_id string"
+    newer = spark.createDataFrame([(arrived(6), 2, 0, 0, "new", 1, 1, "q0")], kinds)
+    older = spark.createDataFrame([(arrived(5), 1, 0, 0, "old", 1, 0, "q0")], kinds)
+    root = str(tmp_path / "keyed")
+    for batch_id, updates in enumerate((newer, older, newer)):
+        upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, batch_id)
+        assert [r.date_time for r in read_keyed_table(spark, root, prior, QUIZ_KEY).collect()] == ["new"]
