@@ -16,6 +16,7 @@ from itertools import chain
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ from logetl.llm.columns import WORK, quoted, without
 #: How the byte-level vocabularies split a text; each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words a worker remembers.
-MAX_MEMO = 500_000
+MAX_MEMO = 100_000
+#: Bytes of text that a worker splits into words at a time, and tokens that it decodes.
+TEXT_SLICE = 2_000_000
+TOKEN_SLICE = 500_000
 
 #: Bytes of a word from which several places merge in one turn.
 LONG = 256
@@ -117,6 +121,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def slices(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of runs of items whose sizes sum to about ``most``; at least one run."""
+    parts = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+    return ((a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 class Coder:
     """A DuckDB with the merge table and vocabulary of one rank file."""
 
@@ -191,7 +202,7 @@ def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(held.value)
         for texts in batches:
-            yield coder.encode(texts.to_pylist())
+            yield pa.concat_arrays([coder.encode(texts.slice(*part).to_pylist()) for part in slices(pc.binary_length(texts), TEXT_SLICE)])
 
     own = WORK + "text"
     return without(df.withColumn(own, quoted(text)), "tokens").withColumn("tokens", ids.asNondeterministic()(own)).drop(own)
@@ -205,7 +216,7 @@ def decode(df: DataFrame, ranks: str, tokens: str = "tokens") -> DataFrame:
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(held.value)
         for ids in batches:
-            yield pa.array(coder.decode(ids), pa.binary())
+            yield pa.concat_arrays([pa.array(coder.decode(ids.slice(*part)), pa.binary()) for part in slices(pc.list_value_length(ids), TOKEN_SLICE)])
 
     own = WORK + "tokens"
     return without(df.withColumn(own, quoted(tokens)), "decoded").withColumn("decoded", data.asNondeterministic()(own)).drop(own)
