@@ -32,7 +32,9 @@ def _whole(text: Column, kind: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"~end":1}'))
     parsed = F.from_json(wrapped, f"struct<v:{kind},`~end`:int>", {"allowSingleQuotes": "false"})
-    return F.when(parsed["~end"] == 1, parsed["v"])
+    # an array of one, so that the parse stands in the plan once
+    ended = F.filter(F.array(parsed), lambda p: p["~end"] == 1)
+    return F.get(ended, 0)["v"]
 
 
 def json_object(text: Column, trailing: bool = False) -> Column:
