@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logetl.operators import app
@@ -13,22 +13,22 @@ from logetl.sources.logs import LOG_KEY, dedupe_rows
 DOC = ["timestamp", "dt"]
 
 
-def user_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_action_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted click events with the document columns and log identity, each log once."""
     checked = app.check_user_action(store_logs(spark, data_dir, [app.USER_ACTION_STORE]))
-    return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.USER_ACTION_COLUMNS, *DOC]))
+    return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.USER_ACTION_COLUMNS, *DOC]), keep=keep)
 
 
-def learn_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_action_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted calls of the nine teacher functions, each log once."""
     checked = app.check_learn_action(store_logs(spark, data_dir, [app.LEARN_ACTION_STORE]))
-    return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.LEARN_ACTION_COLUMNS, *DOC]))
+    return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.LEARN_ACTION_COLUMNS, *DOC]), keep=keep)
 
 
-def homework_quiz_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def homework_quiz_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted homework and quiz id lines, each log once."""
     checked = app.check_homework_quiz(store_logs(spark, data_dir, [app.HOMEWORK_STORE]))
-    return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.HOMEWORK_COLUMNS, *DOC]))
+    return dedupe_rows(accepted(checked, [*LOG_KEY, "arrival_time", *app.HOMEWORK_COLUMNS, *DOC]), keep=keep)
 
 
 def user_action_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logetl.functions.text import day_key
@@ -16,11 +16,11 @@ def _classroom_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return classroom.check_classroom(store_logs(spark, data_dir, [classroom.STORE]))
 
 
-def classroom_rows(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+def classroom_rows(spark: SparkSession, data_dir: str, extra: list[str] | None = None, keep: Column | None = None) -> DataFrame:
     """Accepted room and RTC events with document columns and log identity."""
     good = _classroom_checked(spark, data_dir).where(F.col(REASON).isNull())
     return dedupe_rows(
-        good.select(*LOG_KEY, "arrival_time", *classroom.CLASSROOM_COLUMNS, "timestamp", "dt", *(extra or []))
+        good.select(*LOG_KEY, "arrival_time", *classroom.CLASSROOM_COLUMNS, "timestamp", "dt", *(extra or [])), keep=keep
     )
 
 
@@ -31,21 +31,21 @@ def classroom_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classroom_room_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room events (enter, leave and similar) from classroom JSON lines."""
-    rows = classroom_rows(spark, data_dir)
-    return rows.where(F.col("log_type") == "roomevent").select(*classroom.CLASSROOM_COLUMNS)
+    rows = classroom_rows(spark, data_dir, keep=F.col("log_type") == "roomevent")
+    return rows.select(*classroom.CLASSROOM_COLUMNS)
 
 
 def classroom_rtc_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time audio and video channel events from classroom JSON lines."""
-    rows = classroom_rows(spark, data_dir)
-    return rows.where(F.col("log_type") == "rtcevent").select(*classroom.CLASSROOM_COLUMNS)
+    rows = classroom_rows(spark, data_dir, keep=F.col("log_type") == "rtcevent")
+    return rows.select(*classroom.CLASSROOM_COLUMNS)
 
 
-def legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted legacy events of all four formats, with ``dt`` and log identity."""
     checked = classroom.check_classroom_legacy(store_logs(spark, data_dir, [classroom.LEGACY_STORE]))
     good = checked.where(F.col(REASON).isNull())
-    return dedupe_rows(good.select(*LOG_KEY, "arrival_time", *classroom.LEGACY_COLUMNS, "dt"))
+    return dedupe_rows(good.select(*LOG_KEY, "arrival_time", *classroom.LEGACY_COLUMNS, "dt"), keep=keep)
 
 
 def classroom_legacy_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def classroom_legacy_index_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _legacy_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    rows = legacy_rows(spark, data_dir)
-    return rows.where(F.col("log_type") == kind).select(*classroom.LEGACY_COLUMNS)
+    rows = legacy_rows(spark, data_dir, F.col("log_type") == kind)
+    return rows.select(*classroom.LEGACY_COLUMNS)
 
 
 def legacy_rtc_event(spark: SparkSession, data_dir: str) -> DataFrame:

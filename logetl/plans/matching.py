@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logetl.functions.text import PLAIN_INT
@@ -14,55 +14,55 @@ from logetl.sources.logs import LOG_KEY, dedupe_rows, field
 ITEM_KEY = [*LOG_KEY, "elem_pos"]
 
 
-def _items(checked: DataFrame, columns: list[str]) -> DataFrame:
+def _items(checked: DataFrame, columns: list[str], keep: Column | None = None) -> DataFrame:
     rows = m.explode_items(checked, columns)
-    return dedupe_rows(rows, ITEM_KEY)
+    return dedupe_rows(rows, ITEM_KEY, keep)
 
 
-def trial_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_request_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted request rows (one per candidate teacher) with their identity."""
     checked = m.check_trial_request(store_logs(spark, data_dir, [m.REQUEST_STORE]))
-    return _items(checked, m.TRIAL_REQUEST_COLUMNS)
+    return _items(checked, m.TRIAL_REQUEST_COLUMNS, keep)
 
 
-def trial_lesson_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_lesson_response_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted lesson-time responses with their identity."""
     checked = m.check_trial_lesson_response(store_logs(spark, data_dir, [m.RESPONSE_STORE]))
     good = checked.where(F.col(REASON).isNull())
-    return dedupe_rows(good.select(*LOG_KEY, "arrival_time", *m.LESSON_RESPONSE_COLUMNS, "dt"))
+    return dedupe_rows(good.select(*LOG_KEY, "arrival_time", *m.LESSON_RESPONSE_COLUMNS, "dt"), keep=keep)
 
 
-def trial_batch_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_batch_response_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted batch-response rows (batch and teacher) with their identity."""
     checked = m.check_trial_batch_response(store_logs(spark, data_dir, [m.RESPONSE_STORE]))
-    return _items(checked, m.BATCH_RESPONSE_COLUMNS)
+    return _items(checked, m.BATCH_RESPONSE_COLUMNS, keep)
 
 
-def model_a_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_a_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Model A teacher scores, truncated payloads salvaged, with their identity."""
     logs = store_logs(spark, data_dir, [m.RECOMMEND_STORE])
     checked = m.check_scores(logs, "batch_model_a", m.MODEL_A_FIELDS, repair=True)
-    return _items(checked, m.MODEL_A_COLUMNS)
+    return _items(checked, m.MODEL_A_COLUMNS, keep)
 
 
-def model_b_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_b_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """The deprecated 65-field model B scores (exact member names), with their identity."""
     logs = store_logs(spark, data_dir, [m.RECOMMEND_STORE])
     checked = m.check_scores(logs, "batch_model_b", m.MODEL_B_FIELDS)
-    return _items(checked, m.MODEL_B_COLUMNS)
+    return _items(checked, m.MODEL_B_COLUMNS, keep)
 
 
-def model_b_v2_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_b_v2_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Live model B scores, members matched by snake_case name, with their identity."""
     logs = store_logs(spark, data_dir, [m.RECOMMEND_STORE])
     checked = m.check_scores(logs, "batch_model_b", m.MODEL_B_V2_FIELDS, snake=True)
-    return _items(checked, m.MODEL_B_V2_COLUMNS)
+    return _items(checked, m.MODEL_B_V2_COLUMNS, keep)
 
 
-def assigning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def assigning_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Assignment score elements up to the first bad one, with their identity."""
     checked = m.check_assigning(store_logs(spark, data_dir, [m.ASSIGNING_STORE]))
-    return _items(checked, m.ASSIGNING_COLUMNS)
+    return _items(checked, m.ASSIGNING_COLUMNS, keep)
 
 
 def trial_request_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logetl.operators import records
@@ -19,11 +19,11 @@ ARRIVAL_ORDER = ["arrival_time", *LOG_KEY]
 QUIZ_HOST = "10.40.2.17"
 
 
-def learning_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_record_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted classroom command records with their identity, each log once."""
     checked = records.check_learning_record(store_logs(spark, data_dir, [records.STORE]))
     return dedupe_rows(
-        accepted(checked, [*LOG_KEY, "arrival_time", *records.RECORD_COLUMNS, "timestamp", "dt"])
+        accepted(checked, [*LOG_KEY, "arrival_time", *records.RECORD_COLUMNS, "timestamp", "dt"]), keep=keep
     )
 
 

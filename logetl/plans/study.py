@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logetl.functions.text import PLAIN_INT
@@ -22,14 +22,14 @@ def origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.study_origin(store_logs(spark, data_dir, [study.STORE]))
 
 
-def _good(checked: DataFrame, columns: list[str], key: list[str] = LOG_KEY) -> DataFrame:
+def _good(checked: DataFrame, columns: list[str], key: list[str] = LOG_KEY, keep: Column | None = None) -> DataFrame:
     good = checked.where(F.col(REASON).isNull())
-    return dedupe_rows(good.select(*key, "arrival_time", *columns, "dt"), key)
+    return dedupe_rows(good.select(*key, "arrival_time", *columns, "dt"), key, keep)
 
 
-def study_origin_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_origin_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """The origin dataset's rows: every timed study log with its route."""
-    return dedupe_rows(origin(spark, data_dir)).select(*study.ORIGIN_COLUMNS, "timestamp", "dt")
+    return dedupe_rows(origin(spark, data_dir), keep=keep).select(*study.ORIGIN_COLUMNS, "timestamp", "dt")
 
 
 def study_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,28 +38,29 @@ def study_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("dt", "route").agg(F.count(F.lit(1)).alias("logs"))
 
 
-def access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted access lines with their identity."""
-    return _good(study.check_study_access(origin(spark, data_dir)), ACCESS_OUT)
+    return _good(study.check_study_access(origin(spark, data_dir)), ACCESS_OUT, keep=keep)
 
 
-def robot_pad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def robot_pad_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted tablet connection events with their identity."""
-    return _good(study.check_study_robot_pad(origin(spark, data_dir)), ROBOT_PAD_OUT)
+    return _good(study.check_study_robot_pad(origin(spark, data_dir)), ROBOT_PAD_OUT, keep=keep)
 
 
-def lesson_quiz_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def lesson_quiz_map_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted courseware quiz rows (one per quiz id) with their identity."""
     return _good(
         study.check_study_lesson_quiz_map(origin(spark, data_dir)),
         LESSON_QUIZ_OUT + ["log_time"],
         [*LOG_KEY, "elem_pos"],
+        keep,
     )
 
 
-def video_bypass_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_bypass_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted video-bypass exposures with their identity."""
-    return _good(study.check_study_video_bypass(origin(spark, data_dir)), VIDEO_BYPASS_OUT)
+    return _good(study.check_study_video_bypass(origin(spark, data_dir)), VIDEO_BYPASS_OUT, keep=keep)
 
 
 def study_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logetl.operators import matching as m
 from logetl.operators import reconcile as rc
-from logetl.plans.matching import model_a_rows, model_b_rows, recommend_model_a
+from logetl.operators.app import HOMEWORK_COLUMNS, LEARN_ACTION_COLUMNS, USER_ACTION_COLUMNS
+from logetl.operators.classroom import CLASSROOM_COLUMNS
+from logetl.operators.records import RECORD_COLUMNS
+from logetl.operators.study import ORIGIN_COLUMNS
+from logetl.operators.web import NGINX_COLUMNS
+from logetl.plans import app, classroom, matching, records, study, web
+from logetl.plans.matching import model_a_rows, model_b_rows
 from logetl.plans.study import BYPASS_ROWS_SQL, video_bypass_rows
 from logetl.sources.logs import read_table
 from logetl.sources.sinks import read_daily_dataset, write_daily_dataset
@@ -25,52 +34,59 @@ SCAN_DAY = "20260306"
 SCAN_COLUMNS = ["date_time", "order_id", "teacher_id", "batch", "final_score", "version", "dt"]
 
 
-def _archive_table(spark: SparkSession, name: str, dataset: DataFrame) -> tuple[str, list[tuple[str, str]]]:
-    table = f"{name}_{uuid.uuid4().hex[:10]}"
-    columns = archive_columns(dataset)
-    create_archive_table(spark, table, columns, new_run_dir(spark, table))
-    return table, columns
-
-
-def _written_dataset(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """The model A daily dataset written once as files; returns its path and rows."""
-    rows = recommend_model_a(spark, data_dir)
-    path = f"{new_run_dir(spark, 'recommend_model_a')}/recommend_model_a"
+# The daily datasets that have an archive table: their rows and document columns.
+DATASETS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "nginx_access": (web.nginx_rows, NGINX_COLUMNS),
+    "user_action": (app.user_action_rows, USER_ACTION_COLUMNS),
+    "learn_action": (app.learn_action_rows, LEARN_ACTION_COLUMNS),
+    "homework_quiz": (app.homework_quiz_rows, HOMEWORK_COLUMNS),
+    "learning_record": (records.learning_record_rows, RECORD_COLUMNS),
+    "classroom": (classroom.classroom_rows, CLASSROOM_COLUMNS),
+    "study_origin": (study.study_origin_rows, ORIGIN_COLUMNS),
+    "study_access": (study.access_rows, study.ACCESS_OUT),
+    "study_robot_pad": (study.robot_pad_rows, study.ROBOT_PAD_OUT),
+    "study_lesson_quiz_map": (study.lesson_quiz_map_rows, study.LESSON_QUIZ_OUT),
+    "study_video_bypass": (study.video_bypass_rows, study.VIDEO_BYPASS_OUT),
+    "trial_request": (matching.trial_request_rows, m.TRIAL_REQUEST_COLUMNS),
+    "trial_lesson_response": (matching.trial_lesson_response_rows, m.LESSON_RESPONSE_COLUMNS),
+    "trial_batch_response": (matching.trial_batch_response_rows, m.BATCH_RESPONSE_COLUMNS),
+    "recommend_model_a": (matching.model_a_rows, m.MODEL_A_COLUMNS),
+    "recommend_model_b": (matching.model_b_rows, m.MODEL_B_COLUMNS),
+    "assigning_model": (matching.assigning_rows, m.ASSIGNING_COLUMNS),
+}
+
+
+def archive_days(spark: SparkSession, data_dir: str, dataset: str, days: Sequence[str]) -> str:
+    """Copy some days of a daily dataset into a new archive table; returns its name.
+
+    Only those days are kept after parsing and written as files. Each is then read
+    into the declared schema, typed for the archive and put in place of its partition.
+    """
+    build, names = DATASETS[dataset]
+    rows = build(spark, data_dir, keep=F.col("dt").isin(list(days))).select(*names, "dt")
+    path = f"{new_run_dir(spark, dataset)}/{dataset}"
     write_daily_dataset(rows, path)
-    return path, rows
-
-
-def _archive_days(spark: SparkSession, path: str, schema, table: str, columns, days, keep=None) -> None:
+    table = f"archive_{dataset}_{uuid.uuid4().hex[:10]}"
+    columns = archive_columns(rows)
+    create_archive_table(spark, table, columns, new_run_dir(spark, table))
     for day in days:
-        one_day = read_daily_dataset(spark, path, schema, day)
-        if keep is not None:
-            one_day = one_day.where(keep)
+        one_day = read_daily_dataset(spark, path, rows.schema, day)
         archive_day(spark, index_scan(one_day, day, columns).drop("dt"), table, day, columns)
+    return table
 
 
-def archive_index_day(spark: SparkSession, data_dir: str, day: str = ARCHIVE_DAY) -> DataFrame:
-    """Archive one day of the model A daily dataset into its ORC table and read it back.
-
-    The day is read from the written dataset into the declared schema (its
-    ``dt`` filter prunes the other days), typed for the archive and written
-    with a static partition overwrite.
-    """
-    path, rows = _written_dataset(spark, data_dir)
-    table, columns = _archive_table(spark, "archive_recommend_model_a", rows)
-    _archive_days(spark, path, rows.schema, table, columns, [day])
-    return partition_scan(spark, table, day)
+def archive_index_day(
+    spark: SparkSession, data_dir: str, day: str = ARCHIVE_DAY, dataset: str = "recommend_model_a"
+) -> DataFrame:
+    """Archive one day of a daily dataset into its ORC table and read it back."""
+    return partition_scan(spark, archive_days(spark, data_dir, dataset, [day]), day)
 
 
 def archive_partition_scan(spark: SparkSession, data_dir: str, day: str = SCAN_DAY) -> DataFrame:
-    """Archive several days (one of them twice) and read one day's partition."""
-    path, rows = _written_dataset(spark, data_dir)
-    table, columns = _archive_table(spark, "archive_recommend_model_a", rows)
-    previous = f"{int(day) - 1}"
-    following = f"{int(day) + 1}"
-    # A first, partial copy of the day is replaced by the full one.
-    _archive_days(spark, path, rows.schema, table, columns, [day], keep=F.col("batch") == 1)
-    _archive_days(spark, path, rows.schema, table, columns, [previous, day, following])
-    return partition_scan(spark, table, day).select(*SCAN_COLUMNS)
+    """Archive a day of model A scores with its neighbours and read that day's partition."""
+    at = datetime.strptime(day, "%Y%m%d")
+    days = [(at + timedelta(days=n)).strftime("%Y%m%d") for n in (-1, 0, 1)]
+    return partition_scan(spark, archive_days(spark, data_dir, "recommend_model_a", days), day).select(*SCAN_COLUMNS)
 
 
 def _baseline(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,14 +100,14 @@ def _orders(rows: DataFrame) -> DataFrame:
 def reconcile_model_a_missing_orders(spark: SparkSession, data_dir: str, day: str = MODEL_A_CHECK_DAY) -> DataFrame:
     """Baseline model A orders of one day missing from the parsed scores; first ten."""
     left = _baseline(spark, data_dir, "baseline_recommend_a").where(F.col("dt") == day)
-    right = _orders(model_a_rows(spark, data_dir)).where(F.col("dt") == day)
+    right = _orders(model_a_rows(spark, data_dir, F.col("dt") == day))
     return rc.limit_findings(rc.reconcile_missing_keys(left, right, ["order_id"]), "order_id")
 
 
 def reconcile_model_a_order_counts(spark: SparkSession, data_dir: str, day: str = MODEL_A_CHECK_DAY) -> DataFrame:
     """Model A row counts per order on both copies for one day; first ten orders."""
     left = _baseline(spark, data_dir, "baseline_recommend_a").where(F.col("dt") == day)
-    right = _orders(model_a_rows(spark, data_dir)).where(F.col("dt") == day)
+    right = _orders(model_a_rows(spark, data_dir, F.col("dt") == day))
     counts = rc.reconcile_counts(left, right, ["order_id"])
     return rc.limit_findings(counts, "order_id").select("order_id", "counta", "countb")
 
@@ -99,7 +115,7 @@ def reconcile_model_a_order_counts(spark: SparkSession, data_dir: str, day: str
 def reconcile_model_b_missing_orders(spark: SparkSession, data_dir: str, day: str = MODEL_B_CHECK_DAY) -> DataFrame:
     """Baseline model B orders of one day missing from the deprecated parse; first ten."""
     left = _baseline(spark, data_dir, "baseline_recommend_b").where(F.col("dt") == day)
-    right = _orders(model_b_rows(spark, data_dir)).where(F.col("dt") == day)
+    right = _orders(model_b_rows(spark, data_dir, F.col("dt") == day))
     return rc.limit_findings(rc.reconcile_missing_keys(left, right, ["order_id"]), "order_id")
 
 
@@ -110,7 +126,7 @@ def _lessons(rows: DataFrame) -> DataFrame:
 def reconcile_video_bypass_counts(spark: SparkSession, data_dir: str, day: str = VIDEO_CHECK_DAY) -> DataFrame:
     """Lessons of one day whose video-bypass counts differ between copies; first ten."""
     left = _baseline(spark, data_dir, "baseline_video_bypass").where(F.col("dt") == day)
-    right = _lessons(video_bypass_rows(spark, data_dir)).where(F.col("dt") == day)
+    right = _lessons(video_bypass_rows(spark, data_dir, F.col("dt") == day))
     mismatched = rc.reconcile_count_mismatch(left, right, ["lesson_plan_id"])
     return rc.limit_findings(mismatched, "lesson_plan_id").select("lesson_plan_id", "c1", "c2")
 

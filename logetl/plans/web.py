@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logetl.operators.checked import REASON
@@ -11,9 +11,9 @@ from logetl.plans.common import store_logs
 from logetl.sources.logs import LOG_KEY, dedupe_rows
 
 
-def nginx_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def nginx_rows(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
     """Accepted external requests, one row per log, with the log identity."""
-    return dedupe_rows(nginx_access(check_nginx_access(store_logs(spark, data_dir, [STORE]))))
+    return dedupe_rows(nginx_access(check_nginx_access(store_logs(spark, data_dir, [STORE]))), keep=keep)
 
 
 def nginx_access_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,11 +138,15 @@ def flatten_groups(groups: DataFrame, stores: Iterable[str] | None = None) -> Da
     ).select(*FLAT_COLUMNS)
 
 
-def dedupe_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def dedupe_rows(rows: DataFrame, keys: list[str] | None = None, keep: Column | None = None) -> DataFrame:
     """Keep one row per identity (by default the log key).
 
-    Copies of a group are identical, so any copy may be kept.
+    Copies of a group are identical, so any copy may be kept. ``keep`` filters the
+    rows first: Spark does not move a later filter below the removal, so without it
+    a job that wants one day would shuffle every day.
     """
+    if keep is not None:
+        rows = rows.where(keep)
     return rows.dropDuplicates(keys or LOG_KEY)
 
 

@@ -1,7 +1,9 @@
 """Plan shape: filters reach the scan, no Python evaluation, one parse per payload,
 small control lists broadcast."""
 
-from logetl.plans import allowlist, app, matching, web
+import pytest
+
+from logetl.plans import allowlist, app, classroom, matching, warehouse, web
 
 
 def executed(df):
@@ -41,3 +43,19 @@ def test_contents_map_built_once_per_log(spark, small_dir):
 def test_allowlist_is_broadcast(spark, small_dir):
     plan = executed(allowlist.learn_action_allowlisted(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize(
+    ("report", "value"),
+    [
+        (warehouse.reconcile_model_a_missing_orders, "20260305"),
+        (warehouse.reconcile_model_b_missing_orders, "20260309"),
+        (warehouse.reconcile_video_bypass_counts, "20260305"),
+        (classroom.classroom_room_event, "roomevent"),
+        (classroom.legacy_on_close, "onclose"),
+    ],
+)
+def test_rows_are_filtered_before_copies_are_removed(spark, small_dir, report, value):
+    lines = optimized(report(spark, small_dir)).splitlines()
+    removal = max(i for i, line in enumerate(lines) if "Aggregate [batch_seq" in line)
+    assert any("Filter" in line and f"= {value})" in line for line in lines[removal:])

@@ -1,8 +1,10 @@
 """Warehouse archive and reconciliation checks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from logetl.operators import reconcile as rc
+from logetl.plans import warehouse
 from logetl.sources.warehouse import archive_columns, archive_day, create_archive_table, partition_scan
 
 
@@ -41,43 +43,13 @@ def test_reconciliation_examples(spark):
     assert top == [1, 1]
 
 
-def test_every_daily_dataset_round_trips_through_the_archive(spark, small_dir, tmp_path):
-    from pyspark.sql import types as T
-
-    from logetl.plans import app, classroom, matching, records, study, web
-
-    datasets = {
-        "nginx_access": web.nginx_access_rows(spark, small_dir),
-        "user_action": app.user_action_rows(spark, small_dir),
-        "learn_action": app.learn_action_rows(spark, small_dir),
-        "homework_quiz": app.homework_quiz_rows(spark, small_dir),
-        "learning_record": records.learning_record_rows(spark, small_dir),
-        "classroom": classroom.classroom_index_rows(spark, small_dir),
-        "study_origin": study.study_origin_rows(spark, small_dir),
-        "study_access": study.study_access(spark, small_dir),
-        "study_robot_pad": study.study_robot_pad(spark, small_dir),
-        "study_lesson_quiz_map": study.study_lesson_quiz_map(spark, small_dir),
-        "study_video_bypass": study.study_video_bypass(spark, small_dir),
-        "trial_request": matching.trial_request_index_rows(spark, small_dir),
-        "trial_lesson_response": matching.trial_lesson_response(spark, small_dir),
-        "trial_batch_response": matching.trial_batch_response(spark, small_dir),
-        "recommend_model_a": matching.recommend_model_a(spark, small_dir),
-        "recommend_model_b": matching.recommend_model_b(spark, small_dir),
-        "assigning_model": matching.assigning_model_index_rows(spark, small_dir),
-    }
-    assert len(datasets) == 17
-    identity = ["batch_seq", "group_pos", "log_pos", "elem_pos", "arrival_time"]
-    for name, rows in datasets.items():
-        rows = rows.drop(*identity)
-        day = rows.groupBy("dt").count().orderBy(F.desc("count"), "dt").first()["dt"]
-        columns = archive_columns(rows)
-        table = f"archive_roundtrip_{name}"
-        create_archive_table(spark, table, columns, str(tmp_path / name))
-        archive_day(spark, rows.where(F.col("dt") == day), table, day, columns)
-        back = partition_scan(spark, table, day)
-        assert back.count() == rows.where(F.col("dt") == day).count(), name
-        kinds = {f.name: f.dataType for f in back.schema.fields}
-        for column, kind in columns:
-            expected = {"bigint": T.LongType(), "float": T.FloatType(), "string": T.StringType()}[kind]
-            assert kinds[column] == expected, (name, column)
-        assert "timestamp" not in kinds and kinds["dt"] == T.StringType()
+@pytest.mark.parametrize("dataset", sorted(warehouse.DATASETS))
+def test_every_daily_dataset_has_its_day_archived(spark, small_dir, dataset):
+    build, names = warehouse.DATASETS[dataset]
+    rows = build(spark, small_dir).select(*names, "dt")
+    day, count = rows.groupBy("dt").count().orderBy(F.desc("count"), "dt").first()
+    back = warehouse.archive_index_day(spark, small_dir, day, dataset)
+    assert back.count() == count
+    assert back.columns == [*names, "dt"]
+    wide = {"int": "bigint", "double": "float"}
+    assert back.dtypes == [(name, wide.get(kind, kind)) for name, kind in rows.dtypes]
