@@ -20,6 +20,7 @@ from logetl.operators import app, classroom, matching, records, study, web
 from logetl.operators.checked import REASON, accepted, rejected
 from logetl.plans.logs import utc_day
 from logetl.plans.records import ARRIVAL_ORDER, QUIZ_HOST, QUIZ_KEY, QUIZ_STATE, quiz_state_rows
+from logetl.plans.study import ACCESS_OUT, LESSON_QUIZ_OUT, ROBOT_PAD_OUT, VIDEO_BYPASS_OUT
 from logetl.sources.logs import LOG_GROUPS_SCHEMA, flatten_groups, read_table
 from logetl.sources.sinks import read_daily_dataset
 from logetl.sources.workspace import new_run_dir
@@ -117,6 +118,7 @@ def _records_job(spark: SparkSession, data_dir: str, name: str) -> str:
         "learning_record": build_records,
         "learning_record_rejects": quarantine,
         "lesson_quiz": KeyedOutput(build_quiz, read_table(spark, data_dir, QUIZ_STATE), QUIZ_KEY, ARRIVAL_ORDER),
+        "lesson_quiz_rejects": lambda checked: quarantine(records.check_lesson_quiz(checked)),
     }
     return run_index_job(spark, data_dir, name, [records.STORE], outputs, records.check_learning_record)
 
@@ -141,8 +143,10 @@ def lesson_quiz_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ_HOST) -> DataFrame:
     """The keyed quiz table after the single-host quiz job's streaming upserts."""
 
-    def build_quiz(logs: DataFrame) -> DataFrame:
-        checked = records.check_lesson_quiz_by_host(logs, host)
+    def check(logs: DataFrame) -> DataFrame:
+        return records.check_lesson_quiz_by_host(logs, host)
+
+    def build_quiz(checked: DataFrame) -> DataFrame:
         return quiz_state_rows(accepted(checked, [*ARRIVAL_ORDER, *records.QUIZ_COLUMNS]))
 
     initial = read_table(spark, data_dir, QUIZ_STATE)
@@ -151,8 +155,11 @@ def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ
     groups = read_log_stream(spark, data_dir).where(
         (F.col("logstore") == records.STORE) & (F.col("source") == F.lit(host))
     )
-    outputs = {"lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER)}
-    start_daily_datasets(groups, outputs, f"{run}/data", f"{run}/checkpoint").awaitTermination()
+    outputs = {
+        "lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER),
+        "lesson_quiz_rejects": quarantine,
+    }
+    start_daily_datasets(groups, outputs, f"{run}/data", f"{run}/checkpoint", prepare=check).awaitTermination()
     return read_keyed_table(spark, f"{run}/data/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
 
 
@@ -181,23 +188,41 @@ def classroom_legacy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("origin_date_time").isNotNull())
 
 
+def with_rejects(dataset: str, check: Build, rows: Build) -> dict[str, Build]:
+    """Outputs of one routed dataset: its rows, and the logs sent to it that gave none.
+
+    A log that passes every check but whose list has no elements is filed as ``empty``.
+    """
+
+    def rejects(logs: DataFrame) -> DataFrame:
+        checked = check(logs)
+        if "items" in checked.columns:
+            empty = F.coalesce(F.size("items"), F.lit(0)) <= 0
+            checked = checked.withColumn(REASON, F.coalesce(F.col(REASON), F.when(empty, F.lit("empty"))))
+        return quarantine(checked)
+
+    return {dataset: lambda logs: rows(check(logs)), f"{dataset}_rejects": rejects}
+
+
+def _columns(*names: str) -> Build:
+    return lambda checked: accepted(checked, [*names, "dt"])
+
+
+def _items(*names: str) -> Build:
+    return lambda checked: matching.explode_items(checked, list(names)).select(*names, "dt")
+
+
 STUDY_OUTPUTS: dict[str, Build] = {
     "study_origin": lambda o: o.select(*study.ORIGIN_COLUMNS, "timestamp", "dt"),
-    "study_access": lambda o: accepted(study.check_study_access(o), ["date_time", *study.ACCESS_COLUMNS, "dt"]),
-    "study_robot_pad": lambda o: accepted(
-        study.check_study_robot_pad(o), ["date_time", *[f.name for f in study.ROBOT_PAD_FIELDS], "dt"]
-    ),
-    "study_lesson_quiz_map": lambda o: accepted(
-        study.check_study_lesson_quiz_map(o), ["date_time", "lesson_plan_id", "quiz_id", "dt"]
-    ),
-    "study_video_bypass": lambda o: accepted(
-        study.check_study_video_bypass(o), ["date_time", "abtest_version", "student_id", "lesson_plan_id", "dt"]
-    ),
+    **with_rejects("study_access", study.check_study_access, _columns(*ACCESS_OUT)),
+    **with_rejects("study_robot_pad", study.check_study_robot_pad, _columns(*ROBOT_PAD_OUT)),
+    **with_rejects("study_lesson_quiz_map", study.check_study_lesson_quiz_map, _columns(*LESSON_QUIZ_OUT)),
+    **with_rejects("study_video_bypass", study.check_study_video_bypass, _columns(*VIDEO_BYPASS_OUT)),
 }
 
 
 def study_split_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One read of study logs fanned out to five daily datasets; returns the origin one."""
+    """One read of study logs fanned out to five daily datasets and their rejects; returns the origin one."""
     root = run_index_job(spark, data_dir, "study_split_indexes", [study.STORE], STUDY_OUTPUTS, study.study_origin)
     return _read_output(spark, root, "study_origin", STUDY_OUTPUTS["study_origin"], study.study_origin)
 
@@ -226,41 +251,46 @@ def _summed_routes(spark: SparkSession, root: str, build: Build) -> DataFrame:
     return rows.groupBy("dt", "route").agg(F.sum("logs").cast("bigint").alias("logs"))
 
 
-def trial_response_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One read of INFO response logs feeding the lesson and batch response datasets;
-    returns the routed log counts per day and route."""
-    def info(logs: DataFrame) -> DataFrame:
-        return logs.where(F.col("contents")["level"] == "INFO")
+def _response_routes(logs: DataFrame) -> DataFrame:
+    info = logs.where(F.col("contents")["level"] == "INFO")
+    return _route_rows(info, matching.response_route(F.col("contents")["message"]))
+
+
+RESPONSE_OUTPUTS: dict[str, Build] = {
+    "routes": _response_routes,
+    **with_rejects(
+        "trial_lesson_response", matching.check_trial_lesson_response, _columns(*matching.LESSON_RESPONSE_COLUMNS)
+    ),
+    **with_rejects("trial_batch_response", matching.check_trial_batch_response, _items(*matching.BATCH_RESPONSE_COLUMNS)),
+}
+
+RECOMMEND_OUTPUTS: dict[str, Build] = {
+    "routes": lambda logs: _route_rows(logs, matching.recommend_route(F.col("contents")["func"])),
+    **with_rejects(
+        "recommend_model_a",
+        lambda logs: matching.check_scores(logs, "batch_model_a", matching.MODEL_A_FIELDS, repair=True),
+        _items(*matching.MODEL_A_COLUMNS),
+    ),
+    **with_rejects(
+        "recommend_model_b_v2",
+        lambda logs: matching.check_scores(logs, "batch_model_b", matching.MODEL_B_V2_FIELDS, snake=True),
+        _items(*matching.MODEL_B_V2_COLUMNS),
+    ),
+}
 
-    outputs = {
-        "routes": lambda logs: _route_rows(info(logs), matching.response_route(F.col("contents")["message"])),
-        "trial_lesson_response": lambda logs: accepted(
-            matching.check_trial_lesson_response(logs), [*matching.LESSON_RESPONSE_COLUMNS, "dt"]
-        ),
-        "trial_batch_response": lambda logs: matching.explode_items(
-            matching.check_trial_batch_response(logs), matching.BATCH_RESPONSE_COLUMNS
-        ).select(*matching.BATCH_RESPONSE_COLUMNS, "dt"),
-    }
-    root = run_index_job(spark, data_dir, "trial_response_indexes", [matching.RESPONSE_STORE], outputs)
-    return _summed_routes(spark, root, outputs["routes"])
+
+def trial_response_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One read of INFO response logs feeding the lesson and batch response datasets
+    and their rejects; returns the routed log counts per day and route."""
+    root = run_index_job(spark, data_dir, "trial_response_indexes", [matching.RESPONSE_STORE], RESPONSE_OUTPUTS)
+    return _summed_routes(spark, root, _response_routes)
 
 
 def trial_recommend_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One read of score logs feeding the model A and model B v2 datasets; returns
-    the routed log counts per day and route."""
-    outputs = {
-        "routes": lambda logs: _route_rows(logs, matching.recommend_route(F.col("contents")["func"])),
-        "recommend_model_a": lambda logs: matching.explode_items(
-            matching.check_scores(logs, "batch_model_a", matching.MODEL_A_FIELDS, repair=True),
-            matching.MODEL_A_COLUMNS,
-        ).select(*matching.MODEL_A_COLUMNS, "dt"),
-        "recommend_model_b_v2": lambda logs: matching.explode_items(
-            matching.check_scores(logs, "batch_model_b", matching.MODEL_B_V2_FIELDS, snake=True),
-            matching.MODEL_B_V2_COLUMNS,
-        ).select(*matching.MODEL_B_V2_COLUMNS, "dt"),
-    }
-    root = run_index_job(spark, data_dir, "trial_recommend_indexes", [matching.RECOMMEND_STORE], outputs)
-    return _summed_routes(spark, root, outputs["routes"])
+    """One read of score logs feeding the model A and model B v2 datasets and their
+    rejects; returns the routed log counts per day and route."""
+    root = run_index_job(spark, data_dir, "trial_recommend_indexes", [matching.RECOMMEND_STORE], RECOMMEND_OUTPUTS)
+    return _summed_routes(spark, root, RECOMMEND_OUTPUTS["routes"])
 
 
 def assigning_model_index(spark: SparkSession, data_dir: str) -> DataFrame:
