@@ -82,6 +82,12 @@ def archive_index_day(
     return partition_scan(spark, archive_days(spark, data_dir, dataset, [day]), day)
 
 
+def archive_study_video_bypass_day(spark: SparkSession, data_dir: str, day: str = VIDEO_CHECK_DAY) -> DataFrame:
+    """Archive one day of video-bypass events, the side the daily check compares with the baseline copy."""
+    columns = ["date_time", "abtest_version", "lesson_plan_id", "student_id", "dt"]
+    return archive_index_day(spark, data_dir, day, "study_video_bypass").select(*columns)
+
+
 def archive_partition_scan(spark: SparkSession, data_dir: str, day: str = SCAN_DAY) -> DataFrame:
     """Archive a day of model A scores with its neighbours and read that day's partition."""
     at = datetime.strptime(day, "%Y%m%d")

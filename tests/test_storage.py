@@ -53,3 +53,15 @@ def test_every_daily_dataset_has_its_day_archived(spark, small_dir, dataset):
     assert back.columns == [*names, "dt"]
     wide = {"int": "bigint", "double": "float"}
     assert back.dtypes == [(name, wide.get(kind, kind)) for name, kind in rows.dtypes]
+
+
+def test_archived_video_events_match_the_daily_check(spark, small_dir):
+    archived = warehouse.archive_study_video_bypass_day(spark, small_dir)
+    assert archived.dtypes[1:4] == [(c, "bigint") for c in ("abtest_version", "lesson_plan_id", "student_id")]
+    counts = {r["lesson_plan_id"]: r["count"] for r in archived.groupBy("lesson_plan_id").count().collect()}
+    for row in warehouse.reconcile_video_bypass_counts(spark, small_dir).collect():
+        assert counts[row["lesson_plan_id"]] == row["c2"]
+
+
+def test_archiving_a_day_without_rows_gives_an_empty_partition(spark, small_dir):
+    assert warehouse.archive_study_video_bypass_day(spark, small_dir, "20200101").count() == 0
