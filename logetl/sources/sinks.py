@@ -51,8 +51,12 @@ def write_daily_batch(
 
     Rewriting the same batch id gives the same files, so a replay after a
     failure adds nothing. ``fmt`` and ``options`` pass through to the writer,
-    for a connector that writes to a search index instead of files.
+    for a connector that writes to a search index instead of files. Rows are
+    gathered by partition first: a day gets files of a good size, and more of
+    them if it is large, instead of one from every task.
     """
+    if partitions:
+        rows = rows.hint("rebalance", *[F.col(p) for p in partitions])
     (
         rows.withColumn(WRITER_COLUMN, F.lit(writer))
         .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))

@@ -26,6 +26,9 @@ from logetl.sources.workspace import is_folder
 
 Build = Callable[[DataFrame], DataFrame]
 
+#: Bytes of files that one micro-batch reads at most, so that a backlog is worked off in steps.
+MAX_BATCH_BYTES = 64 << 30
+
 
 def read_table_stream(
     spark: SparkSession,
@@ -37,11 +40,14 @@ def read_table_stream(
     """Table ``table`` of ``folder`` as a file stream with a declared schema.
 
     A table stored as a folder is streamed as it is; a single-file table is
-    picked out of its folder by name.
+    picked out of its folder by name. A micro-batch reads ``max_files_per_trigger``
+    files, or without that up to ``MAX_BATCH_BYTES`` of them.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     location = f"{folder.rstrip('/')}/{table}.parquet"
     if is_folder(spark, location):
         return reader.parquet(location)

@@ -161,3 +161,11 @@ def test_older_updates_that_come_later_do_not_win(spark, tmp_path):
     for batch_id, updates in enumerate((newer, older, newer)):
         upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, batch_id)
         assert [r.date_time for r in read_keyed_table(spark, root, prior, QUIZ_KEY).collect()] == ["new"]
+
+
+def test_a_batch_writes_few_files_per_day(spark, tmp_path):
+    days = F.concat(F.lit("2024010"), (F.col("id") % 3 + 1).cast("string"))
+    rows = spark.range(0, 300, 1, 12).select("id", days.alias("dt"))
+    write_daily_batch(rows, str(tmp_path / "ds"), 0)
+    assert len(list((tmp_path / "ds").rglob("*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "ds")).count() == 300
