@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logetl.functions.text import PLAIN_INT
 from logetl.operators import study
-from logetl.operators.checked import REASON
+from logetl.operators.checked import REASON, accepted
 from logetl.plans.common import store_logs
 from logetl.sources.logs import LOG_KEY, dedupe_rows
 
@@ -118,23 +118,17 @@ def robot_pad_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def lesson_quiz_map_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lesson's quizzes from its most recent courseware setting.
 
-    The latest setting per lesson is found with ``max_by`` (combined on the
-    map side, so a hot lesson costs one row per task), then joined back to
-    that setting's quiz rows.
+    The quizzes of a setting are gathered as a set, which also removes copies, and
+    ``max_by`` then takes each lesson's latest setting. Both are combined on the
+    map side, so a hot lesson costs one row per task.
     """
-    rows = lesson_quiz_map_rows(spark, data_dir).where(F.col("lesson_plan_id") != "")
-    order = F.struct("date_time", "arrival_time", *LOG_KEY)
-    latest = rows.groupBy("lesson_plan_id").agg(F.max(order).alias("pick"))
-    picked = latest.select(
-        F.col("lesson_plan_id").alias("_lesson"),
-        F.col("pick.date_time").alias("set_at"),
-        *[F.col(f"pick.{c}").alias(f"_{c}") for c in LOG_KEY],
-    )
-    cond = (F.col("lesson_plan_id") == F.col("_lesson")) & F.col("batch_seq").eqNullSafe(F.col("_batch_seq")) & (
-        F.col("group_pos") == F.col("_group_pos")
-    ) & (F.col("log_pos") == F.col("_log_pos"))
-    joined = rows.join(picked, cond, "inner")
-    return joined.select("lesson_plan_id", "quiz_id", "set_at").distinct()
+    checked = study.check_study_lesson_quiz_map(origin(spark, data_dir))
+    order = ["date_time", "arrival_time", *LOG_KEY]
+    rows = accepted(checked, ["lesson_plan_id", "quiz_id", *order]).where(F.col("lesson_plan_id") != "")
+    settings = rows.groupBy("lesson_plan_id", *order).agg(F.collect_set("quiz_id").alias("quizzes"))
+    setting = F.struct("quizzes", F.col("date_time").alias("set_at"))
+    latest = settings.groupBy("lesson_plan_id").agg(F.max_by(setting, F.struct(*order)).alias("latest"))
+    return latest.select("lesson_plan_id", F.explode("latest.quizzes").alias("quiz_id"), "latest.set_at")
 
 
 # Reference SQL (DuckDB): timed study logs per day and first matching marker.

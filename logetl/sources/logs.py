@@ -151,8 +151,14 @@ def dedupe_rows(rows: DataFrame, keys: list[str] | None = None, keep: Column | N
 
 
 def flatten_log_groups(groups: DataFrame, stores: Iterable[str] | None = None) -> DataFrame:
-    """Flattened logs with each redelivered group counted once."""
-    return dedupe_rows(flatten_groups(groups, stores)).select(*FLAT_COLUMNS)
+    """Flattened logs with each redelivered group counted once.
+
+    Copies are removed before the logs are taken apart, so whole groups are shuffled
+    and not each log with its map.
+    """
+    if stores is not None:
+        groups = groups.where(F.col("logstore").isin(list(stores)))
+    return flatten_groups(groups.dropDuplicates(GROUP_KEY))
 
 
 def field(name: str) -> Column:

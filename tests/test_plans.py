@@ -3,7 +3,7 @@ small control lists broadcast."""
 
 import pytest
 
-from logetl.plans import allowlist, app, classroom, matching, warehouse, web
+from logetl.plans import allowlist, app, classroom, logs, matching, study, warehouse, web
 
 
 def executed(df):
@@ -59,3 +59,15 @@ def test_rows_are_filtered_before_copies_are_removed(spark, small_dir, report, v
     lines = optimized(report(spark, small_dir)).splitlines()
     removal = max(i for i, line in enumerate(lines) if "Aggregate [batch_seq" in line)
     assert any("Filter" in line and f"= {value})" in line for line in lines[removal:])
+
+
+def test_copies_of_groups_are_removed_before_logs_are_taken_apart(spark, small_dir):
+    lines = optimized(logs.flatten_log_groups(spark, small_dir)).splitlines()
+    removal = next(i for i, line in enumerate(lines) if "Aggregate [batch_seq" in line)
+    assert any("Generate inline" in line for line in lines[:removal])
+    assert not any("Generate inline" in line for line in lines[removal:])
+
+
+def test_latest_settings_take_one_scan(spark, small_dir):
+    plan = optimized(study.lesson_quiz_map_latest(spark, small_dir))
+    assert plan.count("Relation [") == 1 and "Join" not in plan
