@@ -1,7 +1,7 @@
 """Continuous upsert of parsed rows into a keyed table kept as bucketed file versions.
 
 Without a transactional table format, the table is split into hash buckets of
-its key. Micro-batch ``n`` reads, for each bucket its rows touch, the newest
+its key, as many as its size asks for when it is created. Micro-batch ``n`` reads, for each bucket its rows touch, the newest
 version committed before ``n`` (or the initial table), merges its rows into
 it and writes ``data/bucket=<b>/v=<n>``; then it appends ``(bucket, n)`` to a
 small commit log. The cost of a batch follows the buckets it touches, not
@@ -12,22 +12,23 @@ is simply redone on restart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from logetl.sources.keyed import merge_latest
-from logetl.sources.logs import flatten_groups
 from logetl.sources.workspace import is_folder
-from logetl.streaming.runner import _start
 
 COMMITS = "_commits"
 DATA = "data"
-DEFAULT_BUCKETS = 64
+LAYOUT = "_layout"
+#: Rows of the initial table for each bucket.
+BUCKET_ROWS = 200_000
+LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 COMMIT_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
@@ -36,6 +37,24 @@ def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def stored_buckets(spark: SparkSession, root: str) -> int | None:
+    """The table's number of buckets; None before its first batch."""
+    if is_folder(spark, f"{root}/{LAYOUT}") is None:
+        return None
+    # a write that was cut off leaves no row, and no data was written after it
+    row = spark.read.schema(LAYOUT_SCHEMA).parquet(f"{root}/{LAYOUT}").first()
+    return row and row["buckets"]
+
+
+def choose_buckets(spark: SparkSession, root: str, initial: DataFrame) -> int:
+    """The table's number of buckets, chosen by the initial table's size and kept from then on."""
+    buckets = stored_buckets(spark, root)
+    if buckets is None:
+        buckets = max(1, math.ceil(initial.count() / BUCKET_ROWS))
+        spark.createDataFrame([(buckets,)], LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{root}/{LAYOUT}")
+    return buckets
+
+
 def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
     """The newest committed version of each bucket (older than ``before`` if given).
 
@@ -76,10 +95,11 @@ def _read_buckets(
     return out
 
 
-def read_keyed_table(
-    spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def read_keyed_table(spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keyed table as of its newest commits; buckets never written come from ``initial``."""
+    buckets = stored_buckets(spark, root)
+    if buckets is None:
+        return initial
     return _read_buckets(spark, root, initial, keys, buckets, committed_versions(spark, root), None)
 
 
@@ -90,10 +110,10 @@ def upsert_batch(
     keys: Sequence[str],
     order: Sequence[str],
     batch_id: int,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge one micro-batch's rows into the buckets they touch and commit them."""
     spark = batch_updates.sparkSession
+    buckets = choose_buckets(spark, root, initial)
     updates = batch_updates.withColumn("_bucket", bucket_of(keys, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _upsert(spark, updates, initial, root, keys, order, batch_id, buckets)
@@ -116,6 +136,7 @@ def _upsert(spark, updates, initial, root, keys, order, batch_id, buckets) -> No
     (
         merged.withColumn("bucket", bucket_of(keys, buckets))
         .withColumn("v", F.lit(batch_id).cast("bigint"))
+        .hint("rebalance", F.col("bucket"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "v")
@@ -123,26 +144,3 @@ def _upsert(spark, updates, initial, root, keys, order, batch_id, buckets) -> No
     )
     commits = spark.createDataFrame([(b, batch_id) for b in touched], COMMIT_SCHEMA)
     commits.write.mode("append").parquet(f"{root}/{COMMITS}")
-
-
-def start_keyed_upsert(
-    groups: DataFrame,
-    build_updates: Callable[[DataFrame], DataFrame],
-    initial: DataFrame,
-    root: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    checkpoint: str,
-    trigger: dict | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Upsert each micro-batch's rows into the keyed table under ``root``.
-
-    ``build_updates`` turns flattened logs into rows with the table's columns
-    plus the ``order`` columns that decide which row of a key is the latest.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(build_updates(flatten_groups(batch)), initial, root, keys, order, batch_id, buckets)
-
-    return _start(groups, handle, checkpoint, trigger, None)

@@ -3,6 +3,7 @@ keyed upserts and the live allowlist. All log content is made up for the tests."
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import app_log, groups, log
@@ -11,6 +12,7 @@ from logetl.plans.records import ARRIVAL_ORDER, QUIZ_KEY
 from logetl.sources.keyed import merge_latest
 from logetl.sources.logs import LOG_GROUPS_SCHEMA
 from logetl.sources.sinks import read_daily_dataset, write_daily_batch
+from logetl.streaming import keyed
 from logetl.streaming.allowlist import CONTROL_SCHEMA, start_control_table, start_live_allowlist
 from logetl.streaming.keyed import read_keyed_table, upsert_batch
 from logetl.streaming.runner import read_log_stream, start_daily_datasets
@@ -81,7 +83,9 @@ def test_replayed_batch_adds_no_rows(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path):
+@pytest.mark.parametrize("bucket_rows", [1, keyed.BUCKET_ROWS])
+def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path, monkeypatch, bucket_rows):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", bucket_rows)
     prior = spark.createDataFrame(
         [("2020-01-01 00:00:00.000", 1, 0, "q1"), ("2020-01-01 00:00:00.000", 1, 0, "q1"), ("2020-01-01 00:00:00.000", 2, 0, None)],
         "date_time string, lesson_plan_id bigint, direct int, quiz_id string",
@@ -95,6 +99,7 @@ def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path):
     root = str(tmp_path / "keyed")
     upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, 0)
     upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, 0)
+    assert keyed.stored_buckets(spark, root) == (3 if bucket_rows == 1 else 1)
     table = sorted((tuple(r) for r in read_keyed_table(spark, root, prior, QUIZ_KEY).collect()), key=str)
     expected = [
         ("2020-01-01 00:00:00.000", 1, 0, "q1"), ("2020-01-01 00:00:00.000", 1, 0, "q1"),
