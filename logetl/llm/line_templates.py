@@ -7,6 +7,10 @@ Within a leaf, the rest of the line is cut into blocks at fixed places. A block
 that many documents share at its place is constant, any other is a variable
 field. A line follows a recurring template if its leaf recurs and enough of its
 blocks are constant, so a line with another name or amount in it is still found.
+
+Near copies of a document share its lines too, which makes none of them
+boilerplate. Texts that share most of their word sequences are therefore found
+first, and count as one document wherever documents are counted.
 """
 
 from __future__ import annotations
@@ -15,66 +19,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logetl.llm.columns import WORK, quoted, without
+from logetl.llm.components import connected_components
 from logetl.sources.workspace import checkpointed
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 2
 BLOCKS = 8
 FIELD = "<*>"
+#: Least hashes of three-word sequences that stand for a text; shorter texts are compared in full.
+SKETCH = 128
+#: Hashes of a sketch under which a text looks for its copies.
+KEYS = 16
+#: Common share of all sequences of two texts from which on they are copies: each holds two thirds of the other.
+ALIKE = 0.5
 
 
 def _lines(df: DataFrame, min_tokens: int) -> DataFrame:
-    """(doc, at, chars, leaf, blocks) for every line of ``min_tokens`` or more."""
+    """(doc, at, leaf, blocks) for every line of ``min_tokens`` or more."""
     line = F.col("line")
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line)
     tokens, count, leaf, step = F.col("tokens"), F.col("count"), F.col("leaf"), F.col("step")
     split = (
         df.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) >= min_tokens - 1)
-        .select("doc", "at", F.char_length(line).alias("chars"), F.inline(F.array(F.struct(F.split(masked, " ").alias("tokens")))))
-        .select("doc", "at", "chars", "tokens", F.size("tokens").alias("count"))
+        .select("doc", "at", F.inline(F.array(F.struct(F.split(masked, " ").alias("tokens")))))
+        .select("doc", "at", "tokens", F.size("tokens").alias("count"))
     )
     starts = F.sequence(F.lit(DEPTH + 1), F.greatest(count, F.lit(DEPTH + 1)), step)
     blocks = F.transform(starts, lambda i: F.xxhash64(leaf, i, F.slice(tokens, i, step)))
     return (
         split.withColumn("leaf", F.xxhash64(count, F.slice(tokens, 1, DEPTH)))
         .withColumn("step", F.greatest(F.ceil((count - DEPTH) / BLOCKS), F.lit(1)).cast("int"))
-        .select("doc", "at", "chars", "leaf", blocks.alias("blocks"))
+        .select("doc", "at", "leaf", blocks.alias("blocks"))
+    )
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """(doc, family) for every text (columns doc, text) that has near copies; family is the same for all of them.
+
+    Every text is compared with the least text under each of its keys, so the
+    number of comparisons grows with the number of texts, not with its square.
+    """
+    words = F.split(F.translate("text", "\n", " "), " ")
+    at = F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0)))
+    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]))
+    sketches = checkpointed(
+        texts.where("text is not null")
+        .select("doc", F.inline(F.array(F.struct(words.alias("words")))))
+        .select("doc", F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH).alias("sketch"))
+        .groupBy("doc")
+        .agg(F.first("sketch").alias("sketch"))
+        .withColumn("node", F.xxhash64("doc"))
     )
+    keys = sketches.select("node", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    least = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").drop("most")
+    pairs = keys.join(least, "key").where("node > least").select("node", "least").distinct()
+    other = sketches.select(F.col("node").alias("least"), F.col("sketch").alias("other"))
+    both = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.size(F.array_intersect(both, F.array_intersect("sketch", "other")))
+    links = pairs.join(sketches, "node").join(other, "least").where(common >= ALIKE * F.size(both))
+    families = connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return sketches.select("doc", "node").join(families, "node").select("doc", F.col("root").alias("family"))
 
 
 def drop_recurring_lines(
-    df: DataFrame, text: str = "text", min_docs: int = 5, min_tokens: int = 4, min_constant: float = 0.6, max_share: float = 0.5
+    df: DataFrame, text: str = "text", min_docs: int = 5, min_tokens: int = 4, min_constant: float = 0.6
 ) -> DataFrame:
     """``df`` without the lines of recurring templates, and with ``dropped_lines`` (int).
 
-    A template recurs if ``min_docs`` different texts hold it; exact copies of a
-    text count once. Lines of fewer than ``min_tokens`` tokens stay. A text of
-    which more than ``max_share`` would go stays whole: it is a copy of another
-    document rather than one with boilerplate in it, and finding copies is left
-    to document deduplication. A null text stays null, an empty one empty.
+    A template recurs if ``min_docs`` different texts hold it; exact and near
+    copies of a text count once, so that copies stay whole and are left to
+    document deduplication. A text of nothing but recurring lines becomes empty.
+    A null text stays null, an empty one empty.
 
     Only hashes of lines are shuffled to find the templates; the texts are
     shuffled once, to join each with its own lines to drop.
     """
     key = F.unhex(F.md5(F.coalesce(quoted(text), F.lit("")).cast("binary")))
-    lines = _lines(df.select(key.alias("doc"), quoted(text).alias("text")), min_tokens)
-    shared = lambda rows, column: rows.select(column, "doc").distinct().groupBy(column).count().where(F.col("count") >= min_docs).select(column)
-    found = checkpointed(lines.join(shared(lines, "leaf"), "leaf", "left_semi").dropDuplicates(["doc", "at"]))
-    each = found.select("doc", "at", "chars", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
+    texts = df.select(key.alias("doc"), quoted(text).alias("text"))
+    lines = _lines(texts, min_tokens)
+    shared = lambda rows, column, doc: rows.select(column, doc).distinct().groupBy(column).count().where(F.col("count") >= min_docs).select(column)
+    held = lines.join(shared(lines, "leaf", "doc"), "leaf", "left_semi").dropDuplicates(["doc", "at"])
+    found = checkpointed(held.join(_copies(texts), "doc", "left").withColumn("family", F.coalesce("family", F.xxhash64("doc"))))
+    each = found.select("doc", "family", "at", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
     recurring = (
-        each.join(shared(each, "block"), "block", "left_semi")
-        .groupBy("doc", "at", "chars", "total")
+        each.join(shared(each, "block", "family"), "block", "left_semi")
+        .groupBy("doc", "at", "total")
         .count()
         .where(F.col("count") >= min_constant * F.col("total"))
     )
-    at, chars, doc = WORK + "at", WORK + "chars", WORK + "doc"
-    drops = recurring.groupBy(F.col("doc").alias(doc)).agg(F.collect_list("at").alias(at), F.sum("chars").alias(chars))
-    drops = drops.where(F.col(chars) > 0)
+    at, doc = WORK + "at", WORK + "doc"
+    drops = recurring.groupBy(F.col("doc").alias(doc)).agg(F.collect_list("at").alias(at))
     joined = without(df, "dropped_lines").withColumn(doc, key).join(drops, doc, "left")
-    drop = F.col(at).isNotNull() & (F.col(chars) <= max_share * F.char_length(quoted(text)))
+    drop = F.col(at).isNotNull()
     pieces = F.split(quoted(text), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col(at))
     rest = F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "\n")
-    columns = [F.when(drop, rest).otherwise(quoted(c)).alias(c) if c == text else quoted(c) for c in joined.columns if c not in (at, chars, doc)]
+    columns = [F.when(drop, rest).otherwise(quoted(c)).alias(c) if c == text else quoted(c) for c in joined.columns if c not in (at, doc)]
     return joined.select(*columns, F.when(drop, F.size(at)).otherwise(0).alias("dropped_lines"))

@@ -43,6 +43,17 @@ def test_copies_stay_whole(spark):
     assert got == {i: (t, 0) for i, t in enumerate([text] * 9 + near)}
 
 
+def test_short_texts_lose_boilerplate_and_edited_copies_keep_their_lines(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 55)
+    own = [prose(rng, 45) for _ in range(6)]
+    lines = [prose(rng, 40) for _ in range(12)]
+    edited = ["\n".join(line if (at + i) % 4 else line.replace(" ", " new ", 1) for at, line in enumerate(lines)) for i in range(8)]
+    edited = [text + "\n" + prose(rng, 20) for text in edited]
+    got = run(spark, [f"{passage}\n{text}" for text in own] + edited)
+    assert got == {i: (t, i < 6) for i, t in enumerate(own + edited)}
+
+
 def test_null_empty_long_and_no_rows(spark):
     rng = random.Random(6)
     texts = [None, None, "", "", "\n\n", " " * 50] * 2 + ["word " * 50_000, "\n".join(prose(rng, 9) for _ in range(3000))]
