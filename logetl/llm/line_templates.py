@@ -26,6 +26,8 @@ from logetl.sources.workspace import checkpointed
 DEPTH = 2
 BLOCKS = 8
 FIELD = "<*>"
+#: Tokens from which on a line is too long for two documents to hold it by chance.
+LONG = 20
 #: Least hashes of three-word sequences that stand for a text; shorter texts are compared in full.
 SKETCH = 128
 #: Hashes of a sketch under which a text looks for its copies.
@@ -35,7 +37,7 @@ ALIKE = 0.5
 
 
 def _lines(df: DataFrame, min_tokens: int) -> DataFrame:
-    """(doc, at, leaf, blocks) for every line of ``min_tokens`` or more."""
+    """(doc, at, long, leaf, blocks) for every line of ``min_tokens`` or more."""
     line = F.col("line")
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line)
     tokens, count, leaf, step = F.col("tokens"), F.col("count"), F.col("leaf"), F.col("step")
@@ -50,7 +52,7 @@ def _lines(df: DataFrame, min_tokens: int) -> DataFrame:
     return (
         split.withColumn("leaf", F.xxhash64(count, F.slice(tokens, 1, DEPTH)))
         .withColumn("step", F.greatest(F.ceil((count - DEPTH) / BLOCKS), F.lit(1)).cast("int"))
-        .select("doc", "at", "leaf", blocks.alias("blocks"))
+        .select("doc", "at", (count >= LONG).alias("long"), "leaf", blocks.alias("blocks"))
     )
 
 
@@ -87,9 +89,9 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``df`` without the lines of recurring templates, and with ``dropped_lines`` (int).
 
-    A template recurs if ``min_docs`` different texts hold it; exact and near
-    copies of a text count once, so that copies stay whole and are left to
-    document deduplication. A text of nothing but recurring lines becomes empty.
+    A template recurs if ``min_docs`` different texts hold it, or two if it has
+    ``LONG`` tokens or more; exact and near copies of a text count once, so that
+    copies stay whole and are left to document deduplication. A text of nothing but recurring lines becomes empty.
     A null text stays null, an empty one empty.
 
     Only hashes of lines are shuffled to find the templates; the texts are
@@ -98,10 +100,11 @@ def drop_recurring_lines(
     key = F.unhex(F.md5(F.coalesce(quoted(text), F.lit("")).cast("binary")))
     texts = df.select(key.alias("doc"), quoted(text).alias("text"))
     lines = _lines(texts, min_tokens)
-    shared = lambda rows, column, doc: rows.select(column, doc).distinct().groupBy(column).count().where(F.col("count") >= min_docs).select(column)
+    enough = F.col("count") >= F.when(F.col("long"), 2).otherwise(min_docs)
+    shared = lambda rows, column, doc: rows.select(column, "long", doc).distinct().groupBy(column, "long").count().where(enough).select(column)
     held = lines.join(shared(lines, "leaf", "doc"), "leaf", "left_semi").dropDuplicates(["doc", "at"])
     found = checkpointed(held.join(_copies(texts), "doc", "left").withColumn("family", F.coalesce("family", F.xxhash64("doc"))))
-    each = found.select("doc", "family", "at", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
+    each = found.select("doc", "family", "at", "long", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
     recurring = (
         each.join(shared(each, "block", "family"), "block", "left_semi")
         .groupBy("doc", "at", "total")

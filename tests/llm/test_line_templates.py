@@ -54,6 +54,14 @@ def test_short_texts_lose_boilerplate_and_edited_copies_keep_their_lines(spark):
     assert got == {i: (t, i < 6) for i, t in enumerate(own + edited)}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    rng = random.Random(8)
+    long, short = prose(rng, 55), prose(rng, 12)
+    own = [prose(rng, 70) for _ in range(4)]
+    got = run(spark, [f"{text}\n{short}\n{long}" if i < 2 else f"{text}\n{short}" for i, text in enumerate(own)])
+    assert got == {i: (f"{text}\n{short}", i < 2) for i, text in enumerate(own)}
+
+
 def test_null_empty_long_and_no_rows(spark):
     rng = random.Random(6)
     texts = [None, None, "", "", "\n\n", " " * 50] * 2 + ["word " * 50_000, "\n".join(prose(rng, 9) for _ in range(3000))]
