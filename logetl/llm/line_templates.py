@@ -5,8 +5,9 @@ then by their leading tokens; tokens are what lies between blanks, and one with
 digit counts as a variable field.
 Within a leaf, the rest of the line is cut into blocks at fixed places. A block
 that many documents share at its place is constant, any other is a variable
-field. A line follows a recurring template if its leaf recurs and enough of its
-blocks are constant, so a line with another name or amount in it is still found.
+field. The leaf and all constant blocks together are the line's template. It must
+recur as a whole: common words recur at any place, but seldom together. A line
+with another name or amount in it is still found.
 
 Near copies of a document share its lines too, which makes none of them
 boilerplate. Texts that share most of their word sequences are therefore found
@@ -101,16 +102,25 @@ def drop_recurring_lines(
     texts = df.select(key.alias("doc"), quoted(text).alias("text"))
     lines = _lines(texts, min_tokens)
     enough = F.col("count") >= F.when(F.col("long"), 2).otherwise(min_docs)
-    shared = lambda rows, column, doc: rows.select(column, "long", doc).distinct().groupBy(column, "long").count().where(enough).select(column)
+    counted = lambda rows, column, doc: rows.select(column, "long", doc).distinct().groupBy(column, "long").count().where(enough)
+    shared = lambda rows, column, doc: counted(rows, column, doc).select(column)
     held = lines.join(shared(lines, "leaf", "doc"), "leaf", "left_semi").dropDuplicates(["doc", "at"])
     found = checkpointed(held.join(_copies(texts), "doc", "left").withColumn("family", F.coalesce("family", F.xxhash64("doc"))))
     each = found.select("doc", "family", "at", "long", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
-    recurring = (
-        each.join(shared(each, "block", "family"), "block", "left_semi")
-        .groupBy("doc", "at", "total")
-        .count()
-        .where(F.col("count") >= min_constant * F.col("total"))
+    constant = (
+        each.join(counted(each, "block", "family").drop("long"), "block")
+        .groupBy("doc", "family", "at", "long", "total")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "block")), asc=False).alias("blocks"))
+        .withColumn("least", F.ceil(min_constant * F.col("total")).cast("int"))
+        .where(F.size("blocks") >= F.col("least"))
     )
+    # A common name or amount is still a field: far fewer documents hold it than the blocks around it.
+    common = F.filter("blocks", lambda b: 2 * b["count"] >= F.get("blocks", F.col("least") - 1)["count"])
+    templates = F.transform(F.sequence("least", F.size("common")), lambda n: F.xxhash64(F.slice("common.block", 1, n)))
+    lines = checkpointed(constant.withColumn("common", common).select("doc", "family", "at", "long", templates.alias("templates")))
+    # A line holds its own template, the last one, and the more general ones before it.
+    holders = lines.select("family", "long", F.explode("templates").alias("template"))
+    recurring = lines.withColumn("template", F.element_at("templates", -1)).join(shared(holders, "template", "family"), "template", "left_semi")
     at, doc = WORK + "at", WORK + "doc"
     drops = recurring.groupBy(F.col("doc").alias(doc)).agg(F.collect_list("at").alias(at))
     joined = without(df, "dropped_lines").withColumn(doc, key).join(drops, doc, "left")

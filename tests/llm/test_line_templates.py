@@ -62,6 +62,13 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert got == {i: (f"{text}\n{short}", i < 2) for i, text in enumerate(own)}
 
 
+def test_common_words_make_no_template(spark):
+    rng = random.Random(9)
+    lines = ["It is " + prose(rng, 5) for _ in range(300)]
+    texts = [f"{prose(rng, 40)}\n{line}" for line in lines]
+    assert run(spark, texts) == {i: (t, 0) for i, t in enumerate(texts)}
+
+
 def test_null_empty_long_and_no_rows(spark):
     rng = random.Random(6)
     texts = [None, None, "", "", "\n\n", " " * 50] * 2 + ["word " * 50_000, "\n".join(prose(rng, 9) for _ in range(3000))]
