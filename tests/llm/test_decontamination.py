@@ -3,6 +3,7 @@
 import random
 import re
 
+from logetl.llm import decontamination
 from logetl.llm.decontamination import find_passages
 
 
@@ -40,6 +41,18 @@ def test_equals_a_plain_search(spark):
         assert inside == [w for i, w in enumerate(lower_words(texts[r.id])) if i in hit]
 
 
+def test_a_benchmark_in_parts_finds_the_same(spark, monkeypatch):
+    rng = random.Random(10)
+    text = lambda n: " ".join(rng.choice(["One", "two,", "été", "4"]) for _ in range(n))
+    items = spark.createDataFrame([(i, text(n)) for i, n in enumerate([5, 9, 2, 40, 7])], "item int, text string")
+    docs = spark.createDataFrame([(i, text(rng.randint(0, 30))) for i in range(60)] + [(60, None)], "id int, text string").coalesce(2)
+    whole = find_passages(docs, items, "item", window=5).orderBy("id").collect()
+    monkeypatch.setattr(decontamination, "MAX_PART", 60)
+    assert len(list(decontamination._parts(items, 5))) > 3
+    assert find_passages(docs, items, "item", window=5).orderBy("id").collect() == whole
+    assert any(len(r.hits) > 1 for r in whole)
+
+
 def test_no_benchmark_and_no_rows(spark):
     none = spark.createDataFrame([], "item int, text string")
     docs = spark.createDataFrame([("some words",)], "text string")
