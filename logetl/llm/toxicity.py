@@ -10,6 +10,9 @@ shares with known ones, and words that neither class explains better score near
 A word's evidence is the difference of its log-likelihoods divided by its length.
 A document is as toxic as its most toxic word; a logistic curve fitted on labelled
 documents that the models have not seen turns that into a score from 0 to 1.
+
+The models are written tables of any size. Each distinct word is scored once, by
+joining its characters with them, and the scores are joined with the documents.
 """
 
 from __future__ import annotations
@@ -32,10 +35,6 @@ WORD = re.compile(r"[^\W\d_]+")
 START, END = "\x02", "\x03"
 ORDER = 5
 DISCOUNT = 0.75
-#: Entries a model holds, those with the most evidence first; some 100 MB in a worker.
-MAX_ENTRIES = 1_000_000
-#: Words whose evidence a worker remembers.
-MAX_MEMO = 300_000
 #: Steps per unit in which evidence is counted for the logistic curve.
 STEPS = 20
 
@@ -43,8 +42,8 @@ STEPS = 20
 class Model(NamedTuple):
     """Log ratios (toxic to ordinary) of characters after a context, and of the contexts' backoff."""
 
-    after: dict[str, float]
-    backoff: dict[str, float]
+    after: DataFrame  # context, next, ratio
+    backoff: DataFrame  # context, unseen
     slope: float = 1.0
     centre: float = 0.0
 
@@ -102,43 +101,39 @@ def train(labelled: DataFrame) -> Model:
         return own + left(kind) * F.col("shared")
 
     joined = grams.withColumn("end", F.expr("right(context, 2)")).join(backoff, ["end", "next"]).join(contexts, "context")
-    after = joined.select(F.concat("context", "next").alias("key"), F.log(odds("toxic") / odds("ordinary")).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n"))
-    unseen = contexts.select(F.col("context").alias("key"), F.log(left("toxic") / left("ordinary")).alias("ratio"), (F.col("toxic_all") + F.col("ordinary_all")).alias("n"))
-    return Model(_entries(after), _entries(unseen))
+    after = joined.select("context", "next", F.log(odds("toxic") / odds("ordinary")).alias("ratio"))
+    unseen = contexts.select("context", F.log(left("toxic") / left("ordinary")).alias("unseen"))
+    return Model(checkpointed(after), checkpointed(unseen))
 
 
-def _entries(table: DataFrame) -> dict[str, float]:
-    evidence = F.abs("ratio") * F.col("n")
-    rows = table.orderBy(evidence.desc(), "key").limit(MAX_ENTRIES).select("key", F.col("ratio").cast("float").alias("ratio")).toArrow()
-    return dict(zip(rows.column("key").to_pylist(), rows.column("ratio").to_pylist()))
+def word_evidence(words: DataFrame, model: Model) -> DataFrame:
+    """(word, evidence) for distinct words: the log-likelihood ratio per character, the word's end included."""
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = [(word, *gram) for word in batch.column(0)[at : at + 1000].to_pylist() for gram in spelled(word)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["word", "context", "next"])
 
-def word_evidence(word: str, model: Model) -> float:
-    """Log-likelihood ratio of a word per character, its end included."""
-    total = sum(model.after.get(context + char, model.backoff.get(context, 0.0)) for context, char in spelled(word))
-    return total / (len(word) + 1)
+    grams = words.select("word").mapInArrow(spell, "word string, context string, next string")
+    ratio = F.coalesce("ratio", "unseen", F.lit(0.0)).alias("ratio")
+    known = grams.select("context", "next").distinct().join(model.after, ["context", "next"], "left").join(model.backoff, "context", "left")
+    joined = grams.join(known.select("context", "next", ratio), ["context", "next"])
+    return joined.groupBy("word").agg(F.avg("ratio").alias("evidence"))
 
 
 def evidence(df: DataFrame, model: Model, text: str, name: str) -> DataFrame:
     """``df`` with the evidence of the text's most toxic word; 0 without words."""
-    held = df.sparkSession.sparkContext.broadcast(tuple(model))
-
-    @F.arrow_udf("double")
-    def most(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own, memo = Model(*held.value), {}
-        for texts in batches:
-            found = []
-            for text in texts:
-                words = set(WORD.findall((text.as_py() or "").lower()))
-                for word in words:
-                    if word not in memo:
-                        memo[word] = word_evidence(word, own)
-                found.append(max(map(memo.__getitem__, words), default=0.0))
-                if len(memo) > MAX_MEMO:
-                    memo.clear()
-            yield pa.array(found, pa.float64())
-
-    return df.withColumn(name, most.asNondeterministic()(quoted(text)))
+
+    @F.arrow_udf("array<string>")
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        return pa.array([list(set(WORD.findall((t.as_py() or "").lower()))) for t in texts], pa.list_(pa.string()))
+
+    key, own = F.unhex(F.md5(F.coalesce(quoted(text), F.lit("")).cast("binary"))), WORK + "key"
+    pairs = df.select(key.alias(own), F.explode(distinct_words(quoted(text))).alias("word"))
+    scores = word_evidence(checkpointed(pairs.select("word").distinct()), model)
+    most = pairs.join(scores, "word").groupBy(own).agg(F.max("evidence").alias(name))
+    return df.withColumn(own, key).join(most, own, "left").withColumn(name, F.coalesce(name, F.lit(0.0))).drop(own)
 
 
 def calibrate(model: Model, labelled: DataFrame) -> Model:

@@ -28,6 +28,18 @@ def test_held_out_documents_with_unseen_forms(spark):
     assert got[200] == got[201] < 0.5 and got[202] < 0.5
 
 
+def test_every_spelling_is_kept_and_words_score_by_their_characters(spark):
+    rows = [("zorgul amber", 1), ("amber birch", 0), ("cedar birch", 0)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    after = {(r.context, r.next): r.ratio for r in model.after.collect()}
+    unseen = {r.context: r.unseen for r in model.backoff.collect()}
+    assert set(after) == {gram for text, _ in rows for word in text.split() for gram in toxicity.spelled(word)}
+    words = ["zorgul", "zorguling", "birch", "x"]
+    got = toxicity.word_evidence(spark.createDataFrame([(w,) for w in words], "word string"), model).collect()
+    expected = {w: sum(after.get(g, unseen.get(g[0], 0.0)) for g in toxicity.spelled(w)) / (len(w) + 1) for w in words}
+    assert len(got) == 4 and all(abs(r.evidence - expected[r.word]) < 1e-9 for r in got)
+
+
 def test_no_labels_and_no_rows(spark):
     none = spark.createDataFrame([], "text string, toxic int")
     model = toxicity.calibrate(toxicity.train(none), none)
