@@ -36,6 +36,8 @@ LONG = 256
 
 #: The least pair of a word is the least merged * PLACE + position.
 PLACE = 65536
+#: A pair is first * PAIR + second; every id is below PAIR.
+PAIR = 1 << 32
 MERGE_SQL = f"""
 WITH RECURSIVE parts AS (
     SELECT word, tokens FROM words
@@ -45,7 +47,7 @@ WITH RECURSIVE parts AS (
     JOIN (
         SELECT word, min(merged::BIGINT * {PLACE} + pos) AS least
         FROM (
-            SELECT word, unnest(tokens[:-2])::BIGINT * {PLACE} + unnest(tokens[2:]) AS pair,
+            SELECT word, unnest(tokens[:-2])::BIGINT * {PAIR} + unnest(tokens[2:]) AS pair,
                    generate_subscripts(tokens[2:], 1) AS pos
             FROM parts
         )
@@ -147,7 +149,7 @@ class Coder:
         text = [t.decode("latin-1").replace("\0", "\u0100") for t in ranks]
         self.db = duckdb.connect(config={"threads": 1})
         for name, table in {
-            "merges": pa.table({"first": first, "second": second, "pair": first.astype(np.int64) * PLACE + second, "merged": merged}),
+            "merges": pa.table({"first": first, "second": second, "pair": first.astype(np.int64) * PAIR + second, "merged": merged}),
             "careful": pa.table({"token": careful}),
             "vocabulary": pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": text}),
         }.items():

@@ -31,6 +31,11 @@ def test_ids_equal_the_reference_encoder_and_decode_to_the_text(spark, ranks):
         assert r.decoded == text.encode()
 
 
+def test_large_ids_make_no_wrong_pairs():
+    ranks = {bytes([i]): i for i in range(256)} | {b"xy": 65536 + ord("c"), b"axy": 70_000}
+    assert byte_pairs.Coder(ranks).encode(["bc", "axyc"]).to_pylist() == [[ord("b"), ord("c")], [70_000, ord("c")]]
+
+
 def test_no_rows_and_null_ids(spark, ranks):
     assert byte_pairs.encode(spark.createDataFrame([], "text string"), ranks).count() == 0
     (row,) = byte_pairs.decode(spark.range(1).select(F.lit(None).cast("array<int>").alias("tokens")), ranks).collect()
