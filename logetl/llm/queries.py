@@ -16,6 +16,7 @@ from logetl.llm import (
     decontamination,
     line_labels,
     line_templates,
+    neighbours,
     quality_model,
     secrets,
     sharding,
@@ -153,3 +154,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (part == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth embedding, by cosine."""
+    rows = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    index = neighbours.build_index(rows, "vec_id", "embedding")
+    found = neighbours.search_index(index, rows.where("vec_id % 50 = 0"), "vec_id", "embedding", 5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
