@@ -16,6 +16,7 @@ for this are found by comparing all words with those that many places before.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,8 @@ from logetl.llm.columns import WORK, quoted, spread
 
 #: Periods below this are found by direct comparison.
 FIRST_SCALE = 16
-#: Moduli and bases of the hashes of word groups.
-PRIMES, BASES = (2147483647, 2147483629), (1103515245, 1000000007)
 #: Words searched as one sequence; a longer text is a sequence of its own.
-SLICE = 1 << 18
+SLICE = 1 << 16
 
 RESULT = "struct<runs:array<struct<start:bigint,length:bigint,period:bigint>>,collapsed:string>"
 
@@ -40,29 +39,32 @@ def _stretches(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
-def _powers(base: int, count: int, prime: int) -> np.ndarray:
-    """base**0 to base**(count - 1) modulo ``prime``."""
-    powers = np.ones(1, np.uint64)
-    while len(powers) < count:
-        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), prime)) % np.uint64(prime)])
-    return powers[:count]
-
-
 class _Hashes:
-    """Hashes of all word groups of any length: sums of word number times a power of the base."""
+    """Hashes of all groups of neighbouring words, for group lengths that never shrink.
+
+    A group's hash joins those of the two halves that cover it, each as long as the
+    greatest power of two that fits.
+    """
 
     def __init__(self, words: np.ndarray):
-        self.parts = []
-        for prime, base in zip(PRIMES, BASES):
-            p = np.uint64(prime)
-            spread_out = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(2654435761) % p
-            sums = np.concatenate([[0], np.cumsum(spread_out * _powers(base, len(words), prime) % p, dtype=np.uint64) % p]).astype(np.uint64)
-            self.parts.append((p, sums, _powers(pow(base, -1, prime), len(words), prime)))
+        self.half, self.reach = self._join(words.view(np.uint64), words.view(np.uint64)), 1
+
+    @staticmethod
+    def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        joined = left * np.uint64(0x9E3779B97F4A7C15)
+        joined ^= joined >> np.uint64(29)
+        joined += right
+        joined *= np.uint64(0xBF58476D1CE4E5B9)
+        joined ^= joined >> np.uint64(32)
+        return joined
 
     def of(self, length: int) -> np.ndarray:
         """The hash of the ``length`` words from each place on."""
-        a, b = ((sums[length:] + p - sums[:-length]) % p * back[: len(sums) - length] % p for p, sums, back in self.parts)
-        return a << np.uint64(31) | b
+        while self.reach * 2 <= length:
+            self.half = self._join(self.half[: -self.reach], self.half[self.reach :])
+            self.reach *= 2
+        rest = length - self.reach
+        return self._join(self.half[: len(self.half) - rest], self.half[rest:])
 
 
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -145,13 +147,16 @@ def periodic_runs(words: np.ndarray, longest: int | None = None, least_length: i
     return sorted((start, end - start, period) for (start, end), period in found.items())
 
 
-def collapse(texts: list[bytes]) -> Iterator[tuple[list[tuple[int, int, int]], str]]:
+def collapse(texts: list[bytes]) -> Iterator[tuple[list[tuple[int, int, int]], bytes]]:
     """The runs of every text, and its words joined by blanks without the repeats in its runs."""
     split = [text.split() for text in texts]
-    numbers: dict[bytes, int] = {}
-    coded = [[numbers.setdefault(word, len(numbers)) for word in words] for words in split]
-    sequence = np.concatenate([np.array([*words, len(numbers) + i], np.int64) for i, words in enumerate(coded)])
+    numbers = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
     starts = np.concatenate([[0], np.cumsum([len(words) + 1 for words in split])])
+    between = np.zeros(starts[-1], bool)
+    between[starts[1:] - 1] = True
+    sequence = np.empty(len(between), np.int64)
+    sequence[between] = len(numbers) + np.arange(len(texts))
+    sequence[~between] = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
     runs: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for start, length, period in periodic_runs(sequence, max(map(len, split))):
         at = int(np.searchsorted(starts, start, "right")) - 1
@@ -163,7 +168,7 @@ def collapse(texts: list[bytes]) -> Iterator[tuple[list[tuple[int, int, int]], s
                 repeated[start + period] += 1
                 repeated[start + length] -= 1
             words = [words[i] for i in np.flatnonzero(np.cumsum(repeated)[:-1] == 0)]
-        yield own, b" ".join(words).decode("utf-8", "replace")
+        yield own, b" ".join(words)
 
 
 def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -187,16 +192,14 @@ def find_runs(df: DataFrame, text: str = "text") -> DataFrame:
     words, joined by blanks, without those that a run holds after its first period. Null
     and empty texts have no words, so no runs, and an empty ``collapsed``.
     """
-    kind = pa.struct([
-        ("runs", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))),
-        ("collapsed", pa.string()),
-    ])
     names = ("start", "length", "period")
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
 
     @F.arrow_udf(RESULT)
     def runs(texts: pa.Array) -> pa.Array:
-        rows = (row for part in _slices(texts) for row in collapse(part))
-        return pa.array([{"runs": [dict(zip(names, r)) for r in own], "collapsed": rest} for own, rest in rows], kind)
+        rows = [row for part in _slices(texts) for row in collapse(part)]
+        listed = pa.array([[dict(zip(names, r)) for r in own] for own, _ in rows], kind)
+        return pa.StructArray.from_arrays([listed, pa.array([rest for _, rest in rows], pa.string())], ["runs", "collapsed"])
 
     found = WORK + "found"
     return spread(df.withColumn(found, runs.asNondeterministic()(quoted(text))), found, ["runs", "collapsed"])
