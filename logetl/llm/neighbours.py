@@ -192,8 +192,8 @@ def build_index(df: DataFrame, key: str, vector: str) -> DataFrame:
     which balances building (rows times shard size) and searching (one walk a shard).
     """
     rows = usable(df, key, vector).where(F.exists("vector", lambda x: x != 0))
-    size = min(MAX_SHARD, 64 * max(1, int(rows.count() ** 0.5)))
-    shards = F.lit(max(1, -(-rows.count() // size)))
+    count = rows.count()
+    shards = F.lit(max(1, -(-count // min(MAX_SHARD, 64 * int(count**0.5) or 1))))
     number = rows.schema["vector"].dataType
     schema = T.StructType(
         [T.StructField("dim", T.IntegerType()), T.StructField("shard", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))]
