@@ -136,6 +136,24 @@ def _document_columns() -> list:
     ]
 
 
+def upstream_counts(rows: DataFrame, minutes: int = 5) -> DataFrame:
+    """Requests, server errors and retries of the web rows per time window and answering backend.
+
+    A request that was passed on names several backends, separated by commas; the last
+    one answered. Requests without a backend are left out.
+    """
+    answered = F.trim(F.substring_index("upstream_addr", ",", -1))
+    start = F.window("timestamp", f"{minutes} minutes")["start"]
+    passed_on = F.col("upstream_addr").contains(",")
+    return rows.where(~answered.isin("", "-") & F.col("timestamp").isNotNull()).groupBy(
+        start.alias("window_start"), answered.alias("server"), "dt"
+    ).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("status") >= 500, True)).alias("errors"),
+        F.count(F.when(passed_on, True)).alias("retried"),
+    )
+
+
 def nginx_access(checked: DataFrame) -> DataFrame:
     """Accepted external requests with the document columns ``timestamp`` and ``dt``."""
     good = checked.where(F.col(REASON).isNull())

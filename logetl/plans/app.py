@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logetl.operators import app
 from logetl.operators.checked import accepted
+from logetl.operators.sessions import user_sessions
 from logetl.plans.common import store_logs
 from logetl.sources.logs import LOG_KEY, dedupe_rows
 
@@ -41,6 +42,12 @@ def user_action_daily_active_users(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def user_action_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each known user, which end after ``gap_minutes`` without an event."""
+    rows = user_action_rows(spark, data_dir).where("user_id <> 0 AND timestamp IS NOT NULL")
+    return user_sessions(rows, gap_minutes)
+
+
 def user_action_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and distinct users per day and page-to-page transition."""
     rows = user_action_rows(spark, data_dir)

@@ -80,6 +80,26 @@ def nginx_access_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "nginx_access_index", [web.STORE], "nginx_access", build, web.check_nginx_access, ["uri"])
 
 
+def nginx_upstream_health(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Requests and server errors per backend and time window, kept up by a stream.
+
+    Each micro-batch files its own counts under its batch, and reading adds them up. A
+    late request therefore still counts in its window, and a batch that is repeated
+    replaces its counts.
+    """
+
+    def build(checked: DataFrame) -> DataFrame:
+        return web.upstream_counts(web.nginx_access(checked), minutes)
+
+    root = run_index_job(spark, data_dir, "nginx_upstream_health", [web.STORE], {"upstream_counts": build}, web.check_nginx_access)
+    return total_upstream_counts(_read_output(spark, root, "upstream_counts", build, web.check_nginx_access))
+
+
+def total_upstream_counts(parts: DataFrame) -> DataFrame:
+    """The counts of all micro-batches added up per window and backend."""
+    return parts.groupBy("window_start", "server").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("requests", "errors", "retried")])
+
+
 def user_action_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click events written as a daily dataset, rejects set aside."""
     def build(checked: DataFrame) -> DataFrame:

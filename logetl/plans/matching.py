@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logetl.functions.text import PLAIN_INT
 from logetl.operators import matching as m
 from logetl.operators.checked import REASON
+from logetl.operators.ranking import ranks_at_time
 from logetl.plans.common import store_logs
 from logetl.sources.logs import LOG_KEY, dedupe_rows, field
 
@@ -155,6 +156,14 @@ def recommend_top_teacher_per_order(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def assigned_teacher_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each assigned teacher among the model A scores of its order known when it was assigned."""
+    kept = [*LOG_KEY, "date_time", "order_id", "teacher_id", "code"]
+    assigned = trial_lesson_response_rows(spark, data_dir).where("order_id <> 0").select(*kept)
+    scores = model_a_rows(spark, data_dir).select("order_id", "teacher_id", "date_time", "final_score")
+    return ranks_at_time(assigned, scores, "order_id", "teacher_id", "date_time", "final_score", kept)
+
+
 def trial_response_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses (source logs) and rows per day, kind and result code."""
     lesson = trial_lesson_response_rows(spark, data_dir).select(

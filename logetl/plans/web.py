@@ -93,7 +93,8 @@ fields AS (
         coalesce(list_filter(log.contents, lambda x: x.key = 'body_bytes_sent' AND x.value IS NOT NULL)[-1].value, '') AS size,
         coalesce(list_filter(log.contents, lambda x: x.key = 'request_time' AND x.value IS NOT NULL)[-1].value, '') AS rtime,
         coalesce(list_filter(log.contents, lambda x: x.key = 'time_iso8601' AND x.value IS NOT NULL)[-1].value, '') AS iso,
-        coalesce(list_filter(log.contents, lambda x: x.key = 'uri' AND x.value IS NOT NULL)[-1].value, '') AS uri
+        coalesce(list_filter(log.contents, lambda x: x.key = 'uri' AND x.value IS NOT NULL)[-1].value, '') AS uri,
+        coalesce(list_filter(log.contents, lambda x: x.key = 'upstream_addr' AND x.value IS NOT NULL)[-1].value, '') AS upstream_addr
     FROM logs
 ),
 checked AS (
@@ -123,3 +124,13 @@ FROM kept GROUP BY dt, status_int
 """
 
 REJECTS_SQL = _NGINX_FIELDS_SQL + "SELECT batch_seq, group_pos, log_pos, reason, uri FROM checked WHERE reason IS NOT NULL"
+
+# Reference SQL (DuckDB): requests, errors and retries per answering backend and five minutes.
+UPSTREAM_HEALTH_SQL = _NGINX_FIELDS_SQL + """
+, answered AS (
+    SELECT *, trim(split_part(upstream_addr, ',', -1)) AS server, TRY_CAST(replace(substr(iso, 1, 19), 'T', ' ') AS TIMESTAMP) AS moment FROM kept
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, moment, TIMESTAMP '1970-01-01') AS window_start, server, count(*) AS requests,
+       count(*) FILTER (WHERE status_int >= 500) AS errors, count(*) FILTER (WHERE contains(upstream_addr, ',')) AS retried
+FROM answered WHERE moment IS NOT NULL AND server NOT IN ('', '-') GROUP BY ALL
+"""
