@@ -33,7 +33,7 @@ def _whole(text: Column, kind: str) -> Column:
     wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"~end":1}'))
     parsed = F.from_json(wrapped, f"struct<v:{kind},`~end`:int>", {"allowSingleQuotes": "false"})
     # an array of one, so that the parse stands in the plan once
-    ended = F.filter(F.array(parsed), lambda p: p["~end"] == 1)
+    ended = F.filter(F.array(parsed), lambda p: (p["~end"] == 1) & (F.size(F.json_object_keys(wrapped)) == 2))
     return F.get(ended, 0)["v"]
 
 

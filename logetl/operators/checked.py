@@ -13,9 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logetl.sources.logs import LOG_KEY
+from logetl.sources.logs import LOG_KEY, field
 
 REASON = "reject_reason"
+#: The log's message as it was sent, for the quarantine.
+MESSAGE = "log_message"
+
+
+def kept_message() -> Column:
+    """The message of a log, ``''`` if it has none."""
+    return F.coalesce(field("message"), F.lit("")).alias(MESSAGE)
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:

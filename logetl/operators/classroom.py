@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logetl.functions.json import json_object
 from logetl.functions.session import per_session
 from logetl.functions.text import body_of, day_key, first_chars, jvm_split, jvm_trim, plain_int, utc_millis
-from logetl.operators.checked import REASON, computed_once, first_failure
+from logetl.operators.checked import REASON, computed_once, first_failure, kept_message
 from logetl.operators.filters import contains_any
 from logetl.sources.logs import LOG_KEY, field
 
@@ -201,11 +201,12 @@ def _legacy_columns() -> tuple[list, list, list]:
     room = log_type == "roomevent"
     date_time = first_chars(field("time"), 19)
     enough = by_kind(n >= 10, n >= 14, n_tabs >= 5, F.col("body").contains(ON_CLOSE))
+    named = lambda user: F.coalesce(F.size(user), F.lit(0)) >= 3
+    named_user = by_kind(F.lit(True), named(room_user), F.lit(True), F.coalesce(close_null, F.lit(False)) | (named(close_user) & device.isNotNull()))
     reason = first_failure(
-        (~enough, "tokens"),
-        (lesson.isNull() | user.isNull() | user_type.isNull() | channel_type.isNull(), "ids"),
-        ((log_type == "onclose") & device.isNull(), "device"),
         (date_time.isNull(), "time"),
+        (~enough | ~named_user, "missing"),
+        (lesson.isNull() | user.isNull() | user_type.isNull() | channel_type.isNull(), "number"),
     )
     final = [
         *LOG_KEY,
@@ -229,12 +230,29 @@ def _legacy_columns() -> tuple[list, list, list]:
         F.when(room, agent).otherwise(_blank()).alias("user_agent"),
         device.alias("device_id"),
         F.lit(0).alias("message_size"),
+        utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
+        kept_message(),
         reason.alias(REASON),
     ]
     return split, parse, final
 
 
+#: Columns of the daily dataset that the JSON job and the legacy job both write.
+SHARED_COLUMNS = [*LEGACY_COLUMNS, "timestamp", "dt"]
+
+
+def shared_rows(checked: DataFrame) -> DataFrame:
+    """Accepted events of either format in the columns and types of their common dataset.
+
+    A column that a format lacks is null, and ``channel_type`` is text.
+    """
+    text = lambda name: F.col(name).cast("string") if name in checked.columns else F.lit(None).cast("string")
+    kinds = {"channel_type": text("channel_type"), "message_size": text("message_size").cast("int")}
+    kinds |= {name: text(name) for name in SHARED_COLUMNS if name not in checked.columns and name not in kinds}
+    return checked.where(F.col(REASON).isNull()).select(*[kinds.get(c, F.col(c)).alias(c) for c in SHARED_COLUMNS])
+
+
 def check_classroom_legacy(logs: DataFrame) -> DataFrame:
     """The four legacy formats in one scan; each log gives at most one row."""
     split, parse, final = _legacy_columns()

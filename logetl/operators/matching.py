@@ -32,7 +32,7 @@ from logetl.functions.json import (
 )
 from logetl.functions.session import per_session
 from logetl.functions.text import day_key, jvm_trim
-from logetl.operators.checked import REASON, computed_once, first_failure
+from logetl.operators.checked import REASON, computed_once, first_failure, kept_message
 from logetl.operators.filters import level_is
 from logetl.operators.routing import route_by_marker, route_by_value
 from logetl.sources.logs import LOG_KEY, field
@@ -308,6 +308,7 @@ def _date_select(columns: list[Column], reason: Column) -> list:
         time.alias("date_time"),
         *columns,
         day_key(time).alias("dt"),
+        kept_message(),
         reason.alias(REASON),
     ]
 
@@ -519,6 +520,7 @@ def _batch_response_columns() -> tuple[Column, list, list, list]:
             code.alias("o_code"),
             notice.alias("o_notice_type"),
             o["message"].alias("o_message"),
+            F.col("batches").isNotNull().alias("has_list"),
             items.alias("items"),
         ],
         reason,
@@ -595,7 +597,7 @@ def _score_columns(fields: tuple[Field, ...], snake: bool, repair: bool) -> tupl
     typed_items = F.col("typed")
     kept = F.slice(typed_items, 1, first_index(F.transform(typed_items, lambda x: ~x["present"])))
     final = _date_select(
-        [*[c.alias("o_" + n) for c, n in zip(outer_columns, ["version", "code", "message"])], kept.alias("items")],
+        [*[c.alias("o_" + n) for c, n in zip(outer_columns, ["version", "code", "message"])], F.col("elems").isNotNull().alias("has_list"), kept.alias("items")],
         reason,
     )
     return outer, data, elements, objects, renamed, typed, final

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logetl.functions.json import coerce, json_object
 from logetl.functions.session import per_session
 from logetl.functions.text import body_of, day_key, first_chars, jvm_split, jvm_trim, plain_int, utc_millis
-from logetl.operators.checked import REASON, computed_once, first_failure
+from logetl.operators.checked import MESSAGE, REASON, computed_once, first_failure, kept_message
 from logetl.operators.filters import level_is
 from logetl.sources.logs import LOG_KEY, field
 
@@ -51,15 +51,17 @@ def _record_columns() -> tuple[list, list, list]:
     ]
     index, index_bad = coerce(F.col("cmd")["i"], "int")
     date_time = first_chars(field("time"), 23)
+    message = field("message")
     reason = first_failure(
-        (field("message").isNull() | (F.size(p) < 2), "pieces"),
+        (message.isNull() | (message == ""), "message"),
+        (~body_of(message).rlike(COMMAND_SPLIT), "split"),
+        (date_time.isNull(), "time"),
         (
             F.col("lesson_plan_id").isNull() | F.col("user_id").isNull() | F.col("user_type").isNull(),
-            "ids",
+            "user",
         ),
-        (F.col("cmd").isNull(), "json"),
+        (F.col("cmd").isNull(), "command"),
         (index_bad, "index"),
-        (date_time.isNull(), "time"),
     )
     final = [
         *LOG_KEY,
@@ -75,6 +77,7 @@ def _record_columns() -> tuple[list, list, list]:
         "cmd",
         utc_millis(date_time).alias("timestamp"),
         day_key(date_time).alias("dt"),
+        kept_message(),
         reason.alias(REASON),
     ]
     return split, parse, final
@@ -109,6 +112,7 @@ def _quiz_columns() -> list:
         "lesson_plan_id",
         direct.alias("direct"),
         quiz_id.alias("quiz_id"),
+        MESSAGE,
         F.when(bad, F.lit("direct")).alias(REASON),
     ]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logetl.functions.json import Field, coerce, json_object, typed_struct
 from logetl.functions.session import per_session
 from logetl.functions.text import day_key, jvm_split, jvm_trim, utc_millis
-from logetl.operators.checked import REASON, computed_once, first_failure
+from logetl.operators.checked import MESSAGE, REASON, computed_once, first_failure
 from logetl.operators.routing import route_by_marker
 from logetl.sources.logs import LOG_KEY, field
 
@@ -96,7 +96,7 @@ def _routed(origin: DataFrame, route: str) -> DataFrame:
     return origin.where(F.col("route") == route)
 
 
-ROUTED_KEEP = [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt"]
+ROUTED_KEEP = [*LOG_KEY, "arrival_time", "log_time", "date_time", "dt", "logmessage"]
 
 
 @per_session
@@ -111,6 +111,7 @@ def _access_columns() -> tuple[list, list]:
         "date_time",
         *columns,
         "dt",
+        F.col("logmessage").alias(MESSAGE),
         first_failure((F.size(t) < 14, "tokens")).alias(REASON),
     ]
     return split, final
@@ -136,7 +137,7 @@ def _robot_pad_columns() -> tuple[list, list]:
     typed = [typed_struct("e", ROBOT_PAD_FIELDS).alias("v")]
     columns = [F.col("v")[f.name].alias(f.name) for f in ROBOT_PAD_FIELDS]
     reason = first_failure((F.col("e").isNull(), "json"), (F.col("v")["_bad"], "type"))
-    final = [*LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)]
+    final = [*LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", F.col("logmessage").alias(MESSAGE), reason.alias(REASON)]
     return typed, final
 
 
@@ -167,6 +168,7 @@ def _lesson_quiz_columns() -> tuple[list, list, list]:
         "date_time",
         "lesson_plan_id",
         "dt",
+        F.col("logmessage").alias(MESSAGE),
         reason.alias(REASON),
         F.posexplode(ids).alias("elem_pos", "quiz_id"),
     ]
@@ -196,7 +198,7 @@ def _video_bypass_columns() -> list:
         columns.append(value.alias(name))
         bad = bad | is_bad
     reason = first_failure((e.isNull(), "json"), (bad, "type"))
-    return [*LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", reason.alias(REASON)]
+    return [*LOG_KEY, "arrival_time", "log_time", "date_time", *columns, "dt", F.col("logmessage").alias(MESSAGE), reason.alias(REASON)]
 
 
 def check_study_video_bypass(origin: DataFrame) -> DataFrame:

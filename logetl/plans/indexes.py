@@ -12,21 +12,22 @@ a processing-time trigger.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logetl.operators import app, classroom, matching, records, study, web
-from logetl.operators.checked import REASON, accepted, rejected
+from logetl.operators.checked import MESSAGE, REASON, accepted, rejected
 from logetl.plans.logs import utc_day
 from logetl.plans.records import ARRIVAL_ORDER, QUIZ_HOST, QUIZ_KEY, QUIZ_STATE, quiz_state_rows
 from logetl.plans.study import ACCESS_OUT, LESSON_QUIZ_OUT, ROBOT_PAD_OUT, VIDEO_BYPASS_OUT
-from logetl.sources.logs import LOG_GROUPS_SCHEMA, flatten_groups, read_table
+from logetl.sources.logs import LOG_GROUPS_SCHEMA, LOG_KEY, flatten_groups, read_table
 from logetl.sources.sinks import read_daily_dataset
 from logetl.sources.workspace import new_run_dir
 from logetl.streaming.allowlist import CONTROL_SCHEMA, LIVE_COLUMNS, live_allowlisted, start_control_table, start_live_allowlist
 from logetl.streaming.keyed import read_keyed_table
-from logetl.streaming.runner import KeyedOutput, read_log_stream, read_table_stream, start_daily_datasets
+from logetl.streaming.runner import CheckedOutput, KeyedOutput, read_log_stream, read_table_stream, start_daily_datasets
 
 Build = Callable[[DataFrame], DataFrame]
 
@@ -37,26 +38,58 @@ def quarantine(checked: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return rejected(checked, extra).withColumn("dt", day)
 
 
+def filed_rejects(checked: DataFrame) -> DataFrame:
+    """Rejected logs with their reason and their message, ready to be read again."""
+    return quarantine(checked, [MESSAGE])
+
+
 def _empty_logs(spark: SparkSession) -> DataFrame:
     return flatten_groups(spark.createDataFrame([], LOG_GROUPS_SCHEMA))
 
 
+@dataclass(frozen=True)
+class IndexJob:
+    """A streaming job: the stores it reads, what it writes, and the parse its outputs share.
+
+    With ``host``, it reads only the groups that this host sent.
+    """
+
+    stores: Sequence[str]
+    outputs: Mapping[str, Build | KeyedOutput | CheckedOutput]
+    prepare: Build | None = None
+    host: str | None = None
+
+
+def run_index_jobs(spark: SparkSession, data_dir: str, name: str, jobs: Sequence[IndexJob], in_turn: bool = False) -> str:
+    """Run streaming jobs over the available input, each with its own checkpoint; returns their output folder.
+
+    They run side by side, or ``in_turn`` if they write to one keyed table.
+    """
+    run = new_run_dir(spark, name)
+    running = []
+    for number, job in enumerate(jobs):
+        groups = read_log_stream(spark, data_dir).where(F.col("logstore").isin(list(job.stores)))
+        if job.host is not None:
+            groups = groups.where(F.col("source") == job.host)
+        query = start_daily_datasets(groups, job.outputs, f"{run}/data", f"{run}/checkpoint-{number}", prepare=job.prepare)
+        if in_turn:
+            query.awaitTermination()
+        running.append(query)
+    for query in running:
+        query.awaitTermination()
+    return f"{run}/data"
+
+
 def run_index_job(
     spark: SparkSession,
     data_dir: str,
     name: str,
     stores: Sequence[str],
-    outputs: Mapping[str, Build | KeyedOutput],
+    outputs: Mapping[str, Build | KeyedOutput | CheckedOutput],
     prepare: Build | None = None,
 ) -> str:
-    """Run a streaming index job over the available input; returns its output folder."""
-    run = new_run_dir(spark, name)
-    groups = read_log_stream(spark, data_dir).where(F.col("logstore").isin(list(stores)))
-    query = start_daily_datasets(
-        groups, outputs, f"{run}/data", f"{run}/checkpoint", prepare=prepare
-    )
-    query.awaitTermination()
-    return f"{run}/data"
+    """Run one streaming index job over the available input; returns its output folder."""
+    return run_index_jobs(spark, data_dir, name, [IndexJob(stores, outputs, prepare)])
 
 
 def _read_output(spark: SparkSession, root: str, dataset: str, build: Build, prepare: Build | None) -> DataFrame:
@@ -126,7 +159,7 @@ def homework_quiz_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "homework_quiz_index", [app.HOMEWORK_STORE], "homework_quiz", build, app.check_homework_quiz)
 
 
-def _records_job(spark: SparkSession, data_dir: str, name: str) -> str:
+def _records_outputs(initial: DataFrame) -> dict[str, Build | KeyedOutput | CheckedOutput]:
     def build_records(checked: DataFrame) -> DataFrame:
         return accepted(checked, [*records.RECORD_COLUMNS, "timestamp", "dt"])
 
@@ -134,15 +167,26 @@ def _records_job(spark: SparkSession, data_dir: str, name: str) -> str:
         quiz = records.check_lesson_quiz(checked)
         return quiz_state_rows(accepted(quiz, [*ARRIVAL_ORDER, *records.QUIZ_COLUMNS]))
 
-    outputs = {
+    return {
         "learning_record": build_records,
-        "learning_record_rejects": quarantine,
-        "lesson_quiz": KeyedOutput(build_quiz, read_table(spark, data_dir, QUIZ_STATE), QUIZ_KEY, ARRIVAL_ORDER),
-        "lesson_quiz_rejects": lambda checked: quarantine(records.check_lesson_quiz(checked)),
+        "learning_record_rejects": filed_rejects,
+        "lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER),
+        "lesson_quiz_rejects": lambda checked: filed_rejects(records.check_lesson_quiz(checked)),
     }
+
+
+def _records_job(spark: SparkSession, data_dir: str, name: str) -> str:
+    outputs = _records_outputs(read_table(spark, data_dir, QUIZ_STATE))
     return run_index_job(spark, data_dir, name, [records.STORE], outputs, records.check_learning_record)
 
 
+def learning_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs that the learning-record job rejects, with the first failed check."""
+    root = _records_job(spark, data_dir, "learning_record_rejects")
+    rows = _read_output(spark, root, "learning_record_rejects", filed_rejects, records.check_learning_record)
+    return rows.select(*LOG_KEY, F.col(REASON).alias("reason"), F.coalesce(MESSAGE, F.lit("")).alias("message"))
+
+
 def learning_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learning records as a daily dataset; one read also upserts the quiz table."""
     root = _records_job(spark, data_dir, "learning_record_index")
@@ -157,71 +201,99 @@ def lesson_quiz_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed quiz table after the streaming learning-record job's upserts."""
     root = _records_job(spark, data_dir, "lesson_quiz_latest_state")
     initial = read_table(spark, data_dir, QUIZ_STATE)
-    return read_keyed_table(spark, f"{root}/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
+    return _quiz_table(spark, root, initial)
 
 
-def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ_HOST) -> DataFrame:
-    """The keyed quiz table after the single-host quiz job's streaming upserts."""
-
+def _host_job(initial: DataFrame, host: str) -> IndexJob:
     def check(logs: DataFrame) -> DataFrame:
         return records.check_lesson_quiz_by_host(logs, host)
 
     def build_quiz(checked: DataFrame) -> DataFrame:
         return quiz_state_rows(accepted(checked, [*ARRIVAL_ORDER, *records.QUIZ_COLUMNS]))
 
+    outputs = {"lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER), "host_quiz_rejects": quarantine}
+    return IndexJob([records.STORE], outputs, check, host)
+
+
+def _quiz_table(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
+    return read_keyed_table(spark, f"{root}/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
+
+
+def lesson_quiz_host_upsert(spark: SparkSession, data_dir: str, host: str = QUIZ_HOST) -> DataFrame:
+    """The keyed quiz table after the single-host quiz job's streaming upserts."""
     initial = read_table(spark, data_dir, QUIZ_STATE)
-    run = new_run_dir(spark, "lesson_quiz_host_upsert")
-    # The host filter sits on the stream, before any parsing.
-    groups = read_log_stream(spark, data_dir).where(
-        (F.col("logstore") == records.STORE) & (F.col("source") == F.lit(host))
-    )
-    outputs = {
-        "lesson_quiz": KeyedOutput(build_quiz, initial, QUIZ_KEY, ARRIVAL_ORDER),
-        "lesson_quiz_rejects": quarantine,
-    }
-    start_daily_datasets(groups, outputs, f"{run}/data", f"{run}/checkpoint", prepare=check).awaitTermination()
-    return read_keyed_table(spark, f"{run}/data/lesson_quiz", initial, QUIZ_KEY).select(*records.QUIZ_COLUMNS)
+    return _quiz_table(spark, run_index_jobs(spark, data_dir, "lesson_quiz_host_upsert", [_host_job(initial, host)]), initial)
 
 
-def classroom_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Room and RTC events, parsed in one scan, as the classroom daily dataset."""
+def lesson_quiz_shared_table(spark: SparkSession, data_dir: str, host: str = QUIZ_HOST) -> DataFrame:
+    """The keyed quiz table after the learning-record job and the single-host job have both written to it."""
+    initial = read_table(spark, data_dir, QUIZ_STATE)
+    jobs = [IndexJob([records.STORE], _records_outputs(initial), records.check_learning_record), _host_job(initial, host)]
+    return _quiz_table(spark, run_index_jobs(spark, data_dir, "lesson_quiz_shared_table", jobs, in_turn=True), initial)
+
+
+def _filed_legacy_rejects(checked: DataFrame) -> DataFrame:
+    return quarantine(checked, ["log_type", MESSAGE])
+
+
+CLASSROOM_JOB = IndexJob(
+    [classroom.STORE], {"classroom": classroom.shared_rows, "classroom_rejects": quarantine}, classroom.check_classroom
+)
+LEGACY_CLASSROOM_JOB = IndexJob(
+    [classroom.LEGACY_STORE],
+    {"classroom": classroom.shared_rows, "classroom_legacy_rejects": _filed_legacy_rejects},
+    classroom.check_classroom_legacy,
+)
 
-    def build(checked: DataFrame) -> DataFrame:
-        return checked.where(F.col(REASON).isNull()).select(*classroom.CLASSROOM_COLUMNS, "timestamp", "dt")
 
-    return _single(spark, data_dir, "classroom_index", [classroom.STORE], "classroom", build, classroom.check_classroom)
+def _classroom_dataset(spark: SparkSession, data_dir: str, name: str, jobs: Sequence[IndexJob]) -> DataFrame:
+    root = run_index_jobs(spark, data_dir, name, jobs)
+    rows = _read_output(spark, root, "classroom", classroom.shared_rows, classroom.check_classroom_legacy)
+    return rows.select(*classroom.SHARED_COLUMNS)
+
+
+def classroom_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room and RTC events, parsed in one scan, as the classroom daily dataset."""
+    rows = _classroom_dataset(spark, data_dir, "classroom_index", [CLASSROOM_JOB])
+    return rows.select(*classroom.CLASSROOM_COLUMNS, "timestamp", "dt")
 
 
 def classroom_legacy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy classroom events written into the classroom daily dataset.
 
-    Legacy rows are the ones that carry ``origin_date_time``.
+    Their channel type is a number, which the dataset holds as text.
     """
+    rows = _classroom_dataset(spark, data_dir, "classroom_legacy_index", [LEGACY_CLASSROOM_JOB])
+    return rows.withColumn("channel_type", F.col("channel_type").cast("int")).select(*classroom.LEGACY_COLUMNS, "dt")
 
-    def build(checked: DataFrame) -> DataFrame:
-        return accepted(checked, [*classroom.LEGACY_COLUMNS, "dt"])
 
-    rows = _single(
-        spark, data_dir, "classroom_legacy_index", [classroom.LEGACY_STORE], "classroom", build,
-        classroom.check_classroom_legacy,
-    )
-    return rows.where(F.col("origin_date_time").isNotNull())
+def classroom_shared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classroom daily dataset after both jobs have written to it, at the same time."""
+    return _classroom_dataset(spark, data_dir, "classroom_shared_dataset", [CLASSROOM_JOB, LEGACY_CLASSROOM_JOB])
 
 
-def with_rejects(dataset: str, check: Build, rows: Build) -> dict[str, Build]:
-    """Outputs of one routed dataset: its rows, and the logs sent to it that gave none.
+def classroom_legacy_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy event lines that fail the format they belong to, with the failed check."""
+    root = run_index_jobs(spark, data_dir, "classroom_legacy_rejects", [LEGACY_CLASSROOM_JOB])
+    rows = _read_output(spark, root, "classroom_legacy_rejects", _filed_legacy_rejects, classroom.check_classroom_legacy)
+    return rows.select(*LOG_KEY, "log_type", F.col(REASON).alias("reason"), F.col(MESSAGE).alias("message"))
 
-    A log that passes every check but whose list has no elements is filed as ``empty``.
-    """
 
-    def rejects(logs: DataFrame) -> DataFrame:
+#: Reasons of logs that pass every check but hold no list of items, or an empty one.
+NO_LIST, NO_ITEMS = "no list", "no items"
+
+
+def with_rejects(dataset: str, check: Build, rows: Build) -> dict[str, CheckedOutput]:
+    """The output of one routed dataset: its rows, and the logs sent to it that gave none."""
+
+    def checked_logs(logs: DataFrame) -> DataFrame:
         checked = check(logs)
         if "items" in checked.columns:
-            empty = F.coalesce(F.size("items"), F.lit(0)) <= 0
-            checked = checked.withColumn(REASON, F.coalesce(F.col(REASON), F.when(empty, F.lit("empty"))))
-        return quarantine(checked)
+            empty = F.when(~F.col("has_list"), F.lit(NO_LIST)).when(F.coalesce(F.size("items"), F.lit(0)) <= 0, F.lit(NO_ITEMS))
+            checked = checked.withColumn(REASON, F.coalesce(F.col(REASON), empty))
+        return checked.withColumn(MESSAGE, F.when(F.col(REASON).isNotNull(), F.col(MESSAGE)))
 
-    return {dataset: lambda logs: rows(check(logs)), f"{dataset}_rejects": rejects}
+    return {dataset: CheckedOutput(checked_logs, rows, filed_rejects)}
 
 
 def _columns(*names: str) -> Build:
@@ -232,7 +304,7 @@ def _items(*names: str) -> Build:
     return lambda checked: matching.explode_items(checked, list(names)).select(*names, "dt")
 
 
-STUDY_OUTPUTS: dict[str, Build] = {
+STUDY_OUTPUTS: dict[str, Build | CheckedOutput] = {
     "study_origin": lambda o: o.select(*study.ORIGIN_COLUMNS, "timestamp", "dt"),
     **with_rejects("study_access", study.check_study_access, _columns(*ACCESS_OUT)),
     **with_rejects("study_robot_pad", study.check_study_robot_pad, _columns(*ROBOT_PAD_OUT)),
@@ -276,7 +348,7 @@ def _response_routes(logs: DataFrame) -> DataFrame:
     return _route_rows(info, matching.response_route(F.col("contents")["message"]))
 
 
-RESPONSE_OUTPUTS: dict[str, Build] = {
+RESPONSE_OUTPUTS: dict[str, Build | CheckedOutput] = {
     "routes": _response_routes,
     **with_rejects(
         "trial_lesson_response", matching.check_trial_lesson_response, _columns(*matching.LESSON_RESPONSE_COLUMNS)
@@ -284,7 +356,7 @@ RESPONSE_OUTPUTS: dict[str, Build] = {
     **with_rejects("trial_batch_response", matching.check_trial_batch_response, _items(*matching.BATCH_RESPONSE_COLUMNS)),
 }
 
-RECOMMEND_OUTPUTS: dict[str, Build] = {
+RECOMMEND_OUTPUTS: dict[str, Build | CheckedOutput] = {
     "routes": lambda logs: _route_rows(logs, matching.recommend_route(F.col("contents")["func"])),
     **with_rejects(
         "recommend_model_a",
@@ -299,6 +371,32 @@ RECOMMEND_OUTPUTS: dict[str, Build] = {
 }
 
 
+def routed_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log that a routing job sent to a dataset which got no row from it.
+
+    The jobs write these logs while they write their datasets; here all four run side
+    by side. ``reason`` is ``time`` for a log without a time, ``empty`` for one whose
+    lists hold nothing, and ``payload`` for any other failed check.
+    """
+    jobs = [
+        IndexJob([study.STORE], STUDY_OUTPUTS, study.study_origin),
+        IndexJob([matching.RESPONSE_STORE], RESPONSE_OUTPUTS),
+        IndexJob([matching.RECOMMEND_STORE], RECOMMEND_OUTPUTS),
+        IndexJob([records.STORE], _records_outputs(read_table(spark, data_dir, QUIZ_STATE)), records.check_learning_record),
+    ]
+    root = run_index_jobs(spark, data_dir, "routed_log_rejects", jobs)
+    datasets = {name: name for job in jobs for name, output in job.outputs.items() if isinstance(output, CheckedOutput)}
+    datasets["lesson_quiz"] = "lesson_quiz_from_records"
+    reason = F.when(F.col(REASON) == "time", "time").when(F.col(REASON) == NO_ITEMS, "empty").otherwise("payload")
+    rejects = None
+    for name, label in datasets.items():
+        rows = _read_output(spark, root, f"{name}_rejects", filed_rejects, records.check_learning_record).select(
+            *LOG_KEY, F.lit(label).alias("dataset"), reason.alias("reason"), F.coalesce(MESSAGE, F.lit("")).alias("message")
+        )
+        rejects = rows if rejects is None else rejects.unionByName(rows)
+    return rejects
+
+
 def trial_response_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One read of INFO response logs feeding the lesson and batch response datasets
     and their rejects; returns the routed log counts per day and route."""

@@ -24,7 +24,7 @@ from logetl.operators.checked import accepted
 from logetl.sources.logs import flatten_groups
 from logetl.sources.sinks import write_daily_batch
 from logetl.sources.workspace import is_folder
-from logetl.streaming.runner import _start
+from logetl.streaming.runner import _start, writer_name
 
 CONTROL_SCHEMA = T.StructType(
     [
@@ -74,6 +74,7 @@ def start_live_allowlist(
 ) -> StreamingQuery:
     """Run the allowlist job; rows go to ``root/<dataset>`` and the versions each
     batch used to ``root/_control_usage``."""
+    writer = writer_name(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,9 +82,9 @@ def start_live_allowlist(
         rows = live_allowlisted(flatten_groups(batch, [LEARN_ACTION_STORE]), versions)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_daily_batch(rows.drop("batch_seq", "group_pos", "log_pos"), f"{root}/{dataset}", batch_id)
+            write_daily_batch(rows.drop("batch_seq", "group_pos", "log_pos"), f"{root}/{dataset}", batch_id, writer=writer)
             usage = rows.groupBy("version").agg(F.count(F.lit(1)).alias("rows"))
-            write_daily_batch(usage, f"{root}/_control_usage", batch_id, partitions=())
+            write_daily_batch(usage, f"{root}/_control_usage", batch_id, partitions=(), writer=writer)
         finally:
             rows.unpersist()
 

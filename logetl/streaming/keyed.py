@@ -1,13 +1,15 @@
 """Continuous upsert of parsed rows into a keyed table kept as bucketed file versions.
 
 Without a transactional table format, the table is split into hash buckets of
-its key, as many as its size asks for when it is created. Micro-batch ``n`` reads, for each bucket its rows touch, the newest
-version committed before ``n`` (or the initial table), merges its rows into
-it and writes ``data/bucket=<b>/v=<n>``; then it appends ``(bucket, n)`` to a
-small commit log. The cost of a batch follows the buckets it touches, not
-the table. A replayed batch recomputes the same versions from the same
-input, so the table is unchanged, and a batch interrupted before its commit
-is simply redone on restart.
+its key, as many as its size asks for when it is created. A micro-batch reads,
+for each bucket its rows touch, the newest committed version (or the initial
+table), merges its rows into it and writes ``data/bucket=<b>/v=<n>``, where
+``n`` follows the newest version of the whole table; then it appends ``(bucket,
+n)`` to a small commit log. The cost of a batch follows the buckets it touches,
+not the table. As the commit log numbers the versions, jobs with checkpoints of
+their own can take turns on one table. Merging the same rows again changes
+nothing, so a replayed batch leaves the table as it is, and a batch interrupted
+before its commit is simply redone on restart.
 """
 
 from __future__ import annotations
@@ -55,8 +57,8 @@ def choose_buckets(spark: SparkSession, root: str, initial: DataFrame) -> int:
     return buckets
 
 
-def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
-    """The newest committed version of each bucket (older than ``before`` if given).
+def committed_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """The newest committed version of each bucket.
 
     One row per bucket comes back to the driver, so the result is bounded
     by the bucket count.
@@ -64,8 +66,6 @@ def committed_versions(spark: SparkSession, root: str, before: int | None = None
     if is_folder(spark, f"{root}/{COMMITS}") is None:
         return {}
     log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
-    if before is not None:
-        log = log.where(F.col("version") < before)
     return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
 
 
@@ -109,23 +109,23 @@ def upsert_batch(
     root: str,
     keys: Sequence[str],
     order: Sequence[str],
-    batch_id: int,
 ) -> None:
     """Merge one micro-batch's rows into the buckets they touch and commit them."""
     spark = batch_updates.sparkSession
     buckets = choose_buckets(spark, root, initial)
     updates = batch_updates.withColumn("_bucket", bucket_of(keys, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _upsert(spark, updates, initial, root, keys, order, batch_id, buckets)
+        _upsert(spark, updates, initial, root, keys, order, buckets)
     finally:
         updates.unpersist()
 
 
-def _upsert(spark, updates, initial, root, keys, order, batch_id, buckets) -> None:
+def _upsert(spark, updates, initial, root, keys, order, buckets) -> None:
     touched = sorted(r[0] for r in updates.select("_bucket").distinct().collect())
     if not touched:
         return
-    versions = committed_versions(spark, root, before=batch_id)
+    versions = committed_versions(spark, root)
+    version = 1 + max(versions.values(), default=0)
     # The files keep what orders the updates, so an older row that comes later does not win.
     kinds = {f.name: f.dataType for f in updates.schema}
     extended = initial.select("*", *[F.lit(None).cast(kinds[c]).alias(c) for c in order if c not in initial.columns])
@@ -135,12 +135,12 @@ def _upsert(spark, updates, initial, root, keys, order, batch_id, buckets) -> No
     merged = merge_latest(current.where(~upserted), known, keys, order)
     (
         merged.withColumn("bucket", bucket_of(keys, buckets))
-        .withColumn("v", F.lit(batch_id).cast("bigint"))
+        .withColumn("v", F.lit(version).cast("bigint"))
         .hint("rebalance", F.col("bucket"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "v")
         .parquet(f"{root}/{DATA}")
     )
-    commits = spark.createDataFrame([(b, batch_id) for b in touched], COMMIT_SCHEMA)
+    commits = spark.createDataFrame([(b, version) for b in touched], COMMIT_SCHEMA)
     commits.write.mode("append").parquet(f"{root}/{COMMITS}")

@@ -123,6 +123,11 @@ def _start(stream: DataFrame, handle, checkpoint: str, trigger: Mapping[str, obj
     return writer.start()
 
 
+def writer_name(checkpoint: str) -> str:
+    """A name for each checkpoint: jobs that share a dataset, and a job started anew, keep apart."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class KeyedOutput:
     """An output maintained as a keyed table by upsert rather than appended."""
@@ -133,9 +138,22 @@ class KeyedOutput:
     order: Sequence[str]
 
 
+@dataclass(frozen=True)
+class CheckedOutput:
+    """A daily dataset and the logs that gave it no row, from one parse of the logs sent to it.
+
+    ``check`` parses, and its result is kept while ``rows`` and ``rejects`` are written;
+    the latter go to the dataset's name with ``_rejects`` added.
+    """
+
+    check: Build
+    rows: Build
+    rejects: Build
+
+
 def start_daily_datasets(
     groups: DataFrame,
-    outputs: Mapping[str, Build | KeyedOutput],
+    outputs: Mapping[str, Build | KeyedOutput | CheckedOutput],
     root: str,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
@@ -147,12 +165,12 @@ def start_daily_datasets(
 
     ``outputs`` maps an output name to a function from the batch's logs to
     its rows (with ``dt``), written as a daily dataset under ``root/<name>``,
-    or to a ``KeyedOutput`` upserted into a keyed table there. ``prepare``
+    to a ``CheckedOutput`` for a dataset with its rejects, or to a ``KeyedOutput``
+    upserted into a keyed table there. ``prepare``
     (for example one parse shared by a dataset and its rejects) runs once per
     batch and its result is cached for all outputs.
     """
-    # One name per checkpoint: jobs that share a dataset, and a job started anew, keep apart.
-    writer = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    writer = writer_name(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         shared = None
@@ -162,11 +180,18 @@ def start_daily_datasets(
                 shared = prepare(logs).persist(StorageLevel.MEMORY_AND_DISK)
                 logs = shared
 
-            def write(item: tuple[str, Build | KeyedOutput]) -> None:
+            def write(item: tuple[str, Build | KeyedOutput | CheckedOutput]) -> None:
                 dataset, output = item
                 path = f"{root}/{dataset}"
                 if isinstance(output, KeyedOutput):
-                    upsert_batch(output.build(logs), output.initial, path, output.keys, output.order, batch_id)
+                    upsert_batch(output.build(logs), output.initial, path, output.keys, output.order)
+                elif isinstance(output, CheckedOutput):
+                    checked = output.check(logs).persist(StorageLevel.MEMORY_AND_DISK)
+                    try:
+                        write_daily_batch(output.rows(checked), path, batch_id, writer=writer)
+                        write_daily_batch(output.rejects(checked), f"{path}_rejects", batch_id, writer=writer)
+                    finally:
+                        checked.unpersist()
                 else:
                     write_daily_batch(output(logs), path, batch_id, writer=writer)
 

@@ -63,3 +63,9 @@ def test_text_behind_a_value_is_rejected_unless_allowed(spark):
     assert all(r.o is None for r in rows[2:9]) and rows[2].t == {"a": "7"}
     arrays = df.limit(1).select(json_array(F.lit('[1,{"x":2}]')).alias("a"), json_array(F.lit("[1] x")).alias("b")).first()
     assert (arrays.a, arrays.b) == (["1", '{"x":2}'], None)
+
+
+def test_a_second_value_is_no_part_of_a_payload(spark):
+    texts = ['{"userId":7},"x":1', '{"a":1},"v":{"userId":9}', '{"a":1},"~end":1', '{"userId":7}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    assert [r[0] for r in df.orderBy("i").select(json_object(F.col("s"))).collect()] == [None, None, None, {"userId": "7"}]

@@ -57,7 +57,7 @@ def test_rows_and_rejects_cover_every_routed_log(spark, small_dir, store, output
     root = indexes.run_index_job(spark, small_dir, "rejects_test", [store], outputs, prepare)
     logs = store_logs(spark, small_dir, [store])
     for name, (check, rows) in datasets.items():
-        schema = outputs[f"{name}_rejects"](prepare(logs) if prepare else logs).schema
+        schema = outputs[name].rejects(outputs[name].check(prepare(logs) if prepare else logs)).schema
         written = read_daily_dataset(spark, f"{root}/{name}_rejects", schema)
         rejected, kept = keys(written), keys(rows(spark, small_dir))
         assert written.count() == len(rejected), name

@@ -97,8 +97,8 @@ def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path, monkey
         "arrival_time timestamp, batch_seq bigint, group_pos int, log_pos int, date_time string, lesson_plan_id bigint, direct int, quiz_id string",
     )
     root = str(tmp_path / "keyed")
-    upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, 0)
-    upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, 0)
+    upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER)
+    upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER)
     assert keyed.stored_buckets(spark, root) == (3 if bucket_rows == 1 else 1)
     table = sorted((tuple(r) for r in read_keyed_table(spark, root, prior, QUIZ_KEY).collect()), key=str)
     expected = [
@@ -108,8 +108,8 @@ def test_keyed_upsert_latest_wins_and_replay_is_harmless(spark, tmp_path, monkey
     assert table == sorted(expected, key=str)
     # Applying the rows in two runs gives the same table as one run.
     root2 = str(tmp_path / "keyed2")
-    upsert_batch(updates.where(F.col("batch_seq") == 1), prior, root2, QUIZ_KEY, ARRIVAL_ORDER, 0)
-    upsert_batch(updates.where(F.col("batch_seq") != 1), prior, root2, QUIZ_KEY, ARRIVAL_ORDER, 1)
+    upsert_batch(updates.where(F.col("batch_seq") == 1), prior, root2, QUIZ_KEY, ARRIVAL_ORDER)
+    upsert_batch(updates.where(F.col("batch_seq") != 1), prior, root2, QUIZ_KEY, ARRIVAL_ORDER)
     assert sorted(map(tuple, read_keyed_table(spark, root2, prior, QUIZ_KEY).collect()), key=str) == sorted(table, key=str)
     merged = merge_latest(prior, updates, QUIZ_KEY, ARRIVAL_ORDER)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(table, key=str)
@@ -163,8 +163,8 @@ def test_older_updates_that_come_later_do_not_win(spark, tmp_path):
     newer = spark.createDataFrame([(arrived(6), 2, 0, 0, "new", 1, 1, "q0")], kinds)
     older = spark.createDataFrame([(arrived(5), 1, 0, 0, "old", 1, 0, "q0")], kinds)
     root = str(tmp_path / "keyed")
-    for batch_id, updates in enumerate((newer, older, newer)):
-        upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER, batch_id)
+    for updates in (newer, older, newer):
+        upsert_batch(updates, prior, root, QUIZ_KEY, ARRIVAL_ORDER)
         assert [r.date_time for r in read_keyed_table(spark, root, prior, QUIZ_KEY).collect()] == ["new"]
 
 
