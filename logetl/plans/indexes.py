@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logetl.functions.text import utc_millis
 from logetl.operators import app, classroom, matching, records, study, web
 from logetl.operators.checked import MESSAGE, REASON, accepted, rejected
 from logetl.plans.logs import utc_day
@@ -304,9 +305,14 @@ def _items(*names: str) -> Build:
     return lambda checked: matching.explode_items(checked, list(names)).select(*names, "dt")
 
 
+def _access_documents(checked: DataFrame) -> DataFrame:
+    at = utc_millis(F.col("date_time"), comma_fraction=True)
+    return accepted(checked, [*ACCESS_OUT, at.alias("timestamp"), "dt"])
+
+
 STUDY_OUTPUTS: dict[str, Build | CheckedOutput] = {
     "study_origin": lambda o: o.select(*study.ORIGIN_COLUMNS, "timestamp", "dt"),
-    **with_rejects("study_access", study.check_study_access, _columns(*ACCESS_OUT)),
+    **with_rejects("study_access", study.check_study_access, _access_documents),
     **with_rejects("study_robot_pad", study.check_study_robot_pad, _columns(*ROBOT_PAD_OUT)),
     **with_rejects("study_lesson_quiz_map", study.check_study_lesson_quiz_map, _columns(*LESSON_QUIZ_OUT)),
     **with_rejects("study_video_bypass", study.check_study_video_bypass, _columns(*VIDEO_BYPASS_OUT)),
@@ -319,6 +325,13 @@ def study_split_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_output(spark, root, "study_origin", STUDY_OUTPUTS["study_origin"], study.study_origin)
 
 
+def study_access_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines as the study job writes them: documents with a timestamp."""
+    root = run_index_job(spark, data_dir, "study_access_documents", [study.STORE], STUDY_OUTPUTS, study.study_origin)
+    build = lambda origin: _access_documents(study.check_study_access(origin))
+    return _read_output(spark, root, "study_access", build, study.study_origin)
+
+
 def trial_request_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per candidate teacher of each matching request, as a daily dataset."""
     def build(checked: DataFrame) -> DataFrame:

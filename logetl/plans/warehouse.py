@@ -9,19 +9,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logetl.operators import app as app_logs
 from logetl.operators import matching as m
 from logetl.operators import reconcile as rc
+from logetl.operators import study as study_logs
 from logetl.operators.app import HOMEWORK_COLUMNS, LEARN_ACTION_COLUMNS, USER_ACTION_COLUMNS
-from logetl.operators.classroom import CLASSROOM_COLUMNS
-from logetl.operators.records import RECORD_COLUMNS
-from logetl.operators.study import ORIGIN_COLUMNS
-from logetl.operators.web import NGINX_COLUMNS
+from logetl.operators.checked import REASON
+from logetl.operators.classroom import CLASSROOM_COLUMNS, check_classroom, check_classroom_legacy, shared_rows
+from logetl.operators.records import RECORD_COLUMNS, check_learning_record
+from logetl.operators.web import NGINX_COLUMNS, check_nginx_access, nginx_access
 from logetl.plans import app, classroom, matching, records, study, web
+from logetl.plans.indexes import run_index_job
 from logetl.plans.matching import model_a_rows, model_b_rows
 from logetl.plans.study import BYPASS_ROWS_SQL, video_bypass_rows
-from logetl.sources.logs import read_table
+from logetl.sources.logs import LOG_GROUPS_SCHEMA, flatten_groups, read_log_groups, read_table
 from logetl.sources.sinks import read_daily_dataset, write_daily_dataset
-from logetl.sources.warehouse import archive_columns, archive_day, create_archive_table, index_scan, partition_scan
+from logetl.sources.warehouse import archive_columns, archive_dataset, archive_day, create_archive_table, index_scan, partition_scan
 from logetl.sources.workspace import new_run_dir
 
 # Days the daily checks look at.
@@ -42,7 +45,7 @@ DATASETS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "homework_quiz": (app.homework_quiz_rows, HOMEWORK_COLUMNS),
     "learning_record": (records.learning_record_rows, RECORD_COLUMNS),
     "classroom": (classroom.classroom_rows, CLASSROOM_COLUMNS),
-    "study_origin": (study.study_origin_rows, ORIGIN_COLUMNS),
+    "study_origin": (study.study_origin_rows, ["date_time", "logmessage"]),
     "study_access": (study.access_rows, study.ACCESS_OUT),
     "study_robot_pad": (study.robot_pad_rows, study.ROBOT_PAD_OUT),
     "study_lesson_quiz_map": (study.lesson_quiz_map_rows, study.LESSON_QUIZ_OUT),
@@ -75,6 +78,78 @@ def archive_days(spark: SparkSession, data_dir: str, dataset: str, days: Sequenc
     return table
 
 
+def _accepted(check: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    return lambda logs: check(logs).where(F.col(REASON).isNull())
+
+
+def _of_study(check: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    return _accepted(lambda logs: check(study_logs.study_origin(logs)))
+
+
+def _scored(check: Callable[[DataFrame], DataFrame], columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda logs: m.explode_items(check(logs), columns)
+
+
+def _both_classrooms(logs: DataFrame) -> DataFrame:
+    return shared_rows(check_classroom(logs)).unionByName(shared_rows(check_classroom_legacy(logs)))
+
+
+# The query whose rows each archive table takes, its name in DATASETS, and the rows that it finds in the logs of all stores.
+ARCHIVES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "nginx_access_index": ("nginx_access", lambda logs: nginx_access(check_nginx_access(logs))),
+    "user_action_index": ("user_action", _accepted(app_logs.check_user_action)),
+    "learn_action_index": ("learn_action", _accepted(app_logs.check_learn_action)),
+    "homework_quiz_index": ("homework_quiz", _accepted(app_logs.check_homework_quiz)),
+    "learning_record_index": ("learning_record", _accepted(check_learning_record)),
+    "classroom_shared_dataset": ("classroom", _both_classrooms),
+    "study_split_indexes": ("study_origin", study_logs.study_origin),
+    "study_access": ("study_access", _of_study(study_logs.check_study_access)),
+    "study_robot_pad": ("study_robot_pad", _of_study(study_logs.check_study_robot_pad)),
+    "study_lesson_quiz_map": ("study_lesson_quiz_map", _of_study(study_logs.check_study_lesson_quiz_map)),
+    "study_video_bypass": ("study_video_bypass", _of_study(study_logs.check_study_video_bypass)),
+    "trial_request_index": ("trial_request", _scored(m.check_trial_request, m.TRIAL_REQUEST_COLUMNS)),
+    "trial_lesson_response": ("trial_lesson_response", _accepted(m.check_trial_lesson_response)),
+    "trial_batch_response": ("trial_batch_response", _scored(m.check_trial_batch_response, m.BATCH_RESPONSE_COLUMNS)),
+    "recommend_model_a": (
+        "recommend_model_a",
+        _scored(lambda logs: m.check_scores(logs, "batch_model_a", m.MODEL_A_FIELDS, repair=True), m.MODEL_A_COLUMNS),
+    ),
+    "recommend_model_b": (
+        "recommend_model_b", _scored(lambda logs: m.check_scores(logs, "batch_model_b", m.MODEL_B_FIELDS), m.MODEL_B_COLUMNS)
+    ),
+    "assigning_model_index": ("assigning_model", _scored(m.check_assigning, m.ASSIGNING_COLUMNS)),
+}
+
+
+def archive_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every day of all daily datasets and report what each archive table then holds.
+
+    One stream reads the logs of all stores once and writes the daily datasets. Each is
+    then copied into its archive table, day by day partition, and read back.
+    """
+    outputs = {
+        name: lambda logs, rows=rows, dataset=dataset: rows(logs).select(*DATASETS[dataset][1], "dt")
+        for name, (dataset, rows) in ARCHIVES.items()
+    }
+    stores = [r["logstore"] for r in read_log_groups(spark, data_dir).select("logstore").distinct().collect()]
+    root = run_index_job(spark, data_dir, "archive_all_datasets", stores, outputs, lambda logs: logs)
+    none = flatten_groups(spark.createDataFrame([], LOG_GROUPS_SCHEMA))
+    run = uuid.uuid4().hex[:10]
+    report = None
+    for name, build in outputs.items():
+        rows = read_daily_dataset(spark, f"{root}/{name}", build(none).schema)
+        columns, table = archive_columns(rows), f"archive_{name}_{run}"
+        location = new_run_dir(spark, table)
+        create_archive_table(spark, table, columns, location)
+        archive_dataset(rows, table, columns, location)
+        held = spark.table(table).groupBy("dt").agg(
+            F.count(F.lit(1)).alias("rows"), F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time")
+        )
+        held = held.select(F.lit(name).alias("dataset"), F.coalesce("dt", F.lit("")).alias("dt"), "rows", "first_time", "last_time")
+        report = held if report is None else report.unionByName(held)
+    return report
+
+
 def archive_index_day(
     spark: SparkSession, data_dir: str, day: str = ARCHIVE_DAY, dataset: str = "recommend_model_a"
 ) -> DataFrame:

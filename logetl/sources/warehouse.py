@@ -70,6 +70,19 @@ def archive_day(spark: SparkSession, rows: DataFrame, table: str, day: str, colu
     spark.catalog.dropTempView(view)
 
 
+def archive_dataset(rows: DataFrame, table: str, columns: Sequence[tuple[str, str]], location: str) -> None:
+    """Replace the partitions of all days that ``rows`` holds; other days stay as they are.
+
+    One job writes them into the table's ``location``, where the catalog then finds new
+    days. Rows are gathered by day first, so that a day gets few files.
+    """
+    typed = to_archive_rows(rows, [*columns, ("dt", "string")]).hint("rebalance", F.col("dt"))
+    writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zlib")
+    writer.partitionBy("dt").orc(location)
+    rows.sparkSession.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    rows.sparkSession.catalog.refreshTable(table)
+
+
 def partition_scan(spark: SparkSession, table: str, day: str) -> DataFrame:
     """One day of an archive table; the ``dt`` filter prunes every other partition."""
     return spark.table(table).where(F.col("dt") == F.lit(day))

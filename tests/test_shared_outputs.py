@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import ARRIVAL, app_log, groups
-from logetl.operators import app, classroom, matching, records
+from logetl.operators import app, classroom, matching, records, study
 from logetl.plans import indexes
 from logetl.plans.classroom import classroom_index_rows, legacy_rows
 from logetl.plans.records import ARRIVAL_ORDER, QUIZ_KEY, QUIZ_STATE, host_quiz_rows, learning_record_rows, lesson_quiz_rows, quiz_state_rows
+from logetl.plans.study import study_access
 from logetl.sources.keyed import merge_latest
 from logetl.sources.logs import LOG_KEY, flatten_log_groups, read_log_groups, read_table
 from logetl.sources.sinks import read_daily_dataset
@@ -133,3 +134,18 @@ def test_two_live_allowlist_jobs_keep_their_rows(spark, tmp_path):
         start_live_allowlist(read_log_stream(spark, f"{tmp_path}/in{n}"), str(tmp_path / "control"), str(tmp_path / "out"), f"{tmp_path}/c{n}").awaitTermination()
     rows = spark.read.parquet(str(tmp_path / "out" / "learn_action_live_allowlist")).collect()
     assert sorted(r["user_id"] for r in rows) == ["u1", "u2"]
+
+
+def test_access_documents_have_a_timestamp(spark, small_dir):
+    found = indexes.study_access_documents(spark, small_dir)
+    assert bag(found.drop("timestamp")) == bag(study_access(spark, small_dir))
+    for r in found.limit(50).collect():
+        assert str(r["timestamp"])[:23] == r["date_time"].replace(",", ".")[:23]
+
+
+def test_fraction_signs(spark):
+    line = "- ACCESS\t" + "\t".join("abcdefghijklm")
+    times = ["2026-03-05 10:00:00,123", "2026-03-05 10:00:00.123987", "2026-03-05 10:00:00", "2026-13-05 10:00:00", "x"]
+    logs = flatten_log_groups(groups(spark, study.STORE, [app_log(line, time=t) for t in times]))
+    rows = indexes.STUDY_OUTPUTS["study_access"].rows(study.check_study_access(study.study_origin(logs))).orderBy("date_time").collect()
+    assert {r["date_time"]: r["timestamp"] and str(r["timestamp"])[11:] for r in rows} == dict(zip(times, ["10:00:00.123000", "10:00:00.123000", "10:00:00", None, None]))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from logetl.operators import reconcile as rc
 from logetl.plans import warehouse
-from logetl.sources.warehouse import archive_columns, archive_day, create_archive_table, partition_scan
+from logetl.plans.classroom import legacy_rows
+from logetl.sources.warehouse import archive_columns, archive_dataset, archive_day, create_archive_table, partition_scan
 
 
 def test_archive_replaces_one_partition(spark, tmp_path):
@@ -65,3 +66,27 @@ def test_archived_video_events_match_the_daily_check(spark, small_dir):
 
 def test_archiving_a_day_without_rows_gives_an_empty_partition(spark, small_dir):
     assert warehouse.archive_study_video_bypass_day(spark, small_dir, "20200101").count() == 0
+
+
+def test_all_datasets_are_archived_as_a_whole(spark, small_dir):
+    report = {(r["dataset"], r["dt"]): tuple(r[2:]) for r in warehouse.archive_all_datasets(spark, small_dir).collect()}
+    expected = {}
+    for name, (dataset, _) in warehouse.ARCHIVES.items():
+        rows = warehouse.DATASETS[dataset][0](spark, small_dir).select("date_time", "dt")
+        if dataset == "classroom":
+            rows = rows.unionByName(legacy_rows(spark, small_dir).select("date_time", "dt"))
+        for r in rows.groupBy("dt").agg(F.count("*"), F.min("date_time"), F.max("date_time")).collect():
+            expected[name, r["dt"]] = tuple(r[1:])
+    assert len(warehouse.ARCHIVES) == 17 and report == expected
+
+
+def test_archiving_a_dataset_again_replaces_only_its_days(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, "20240104"), ("b", 2, "20240105"), ("c", 3, "20240105")], "date_time string, n int, dt string")
+    columns = archive_columns(rows)
+    create_archive_table(spark, "archive_test_days", columns, str(tmp_path / "archive"))
+    held = lambda: sorted((r["n"], r["dt"]) for r in spark.table("archive_test_days").collect())
+    archive_dataset(rows, "archive_test_days", columns, str(tmp_path / "archive"))
+    archive_dataset(rows, "archive_test_days", columns, str(tmp_path / "archive"))
+    assert held() == [(1, "20240104"), (2, "20240105"), (3, "20240105")]
+    archive_dataset(rows.where("n = 2"), "archive_test_days", columns, str(tmp_path / "archive"))
+    assert held() == [(1, "20240104"), (2, "20240105")]
