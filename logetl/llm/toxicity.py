@@ -11,16 +11,17 @@ A word's evidence is the difference of its log-likelihoods divided by its length
 A document is as toxic as its most toxic word; a logistic curve fitted on labelled
 documents that the models have not seen turns that into a score from 0 to 1.
 
-The models are written tables of any size. Each distinct word is scored once, by
-joining its characters with them, and the scores are joined with the documents.
+The models are one written table of any size. It is sent to the workers in parts of
+bounded size, each with all that is known of its contexts, and a text's words gather
+their evidence part by part; nothing but the table itself is shuffled.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,54 +38,80 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Steps per unit in which evidence is counted for the logistic curve.
 STEPS = 20
+#: Entries of the model that are sent to the workers at a time.
+MAX_PART = 4_000_000
+#: Texts whose words are looked up together.
+TOGETHER = 500
+#: Bits of a character's number.
+CHARACTER = 21
 
 
 class Model(NamedTuple):
-    """Log ratios (toxic to ordinary) of characters after a context, and of the contexts' backoff."""
+    """Log ratios, toxic to ordinary, of known characters after a context (key: both) and of all others (key: the context)."""
 
-    after: DataFrame  # context, next, ratio
-    backoff: DataFrame  # context, unseen
+    ratios: DataFrame  # context, key, ratio
     slope: float = 1.0
     centre: float = 0.0
 
 
-def spelled(word: str) -> Iterator[tuple[str, str]]:
-    """(context, character) for every character of the word and its end."""
-    marked = START + word + END
-    return ((marked[max(0, i - ORDER) : i], marked[i]) for i in range(1, len(marked)))
+class Spelling(NamedTuple):
+    """Every character of some words and each word's end, with what stands before it."""
+
+    word: np.ndarray  # place of its word in the list
+    context: np.ndarray  # hash of the ORDER characters before it
+    gram: np.ndarray  # hash of these and the character
+    tail: np.ndarray  # the last two of these and the character, as one number
+
+
+def _mixed(hashed: np.ndarray, more: np.ndarray) -> np.ndarray:
+    hashed = (hashed ^ more) * np.uint64(0x9E3779B97F4A7C15)
+    return hashed ^ (hashed >> np.uint64(29))
+
+
+def spell(words: list[str]) -> Spelling:
+    codes = np.frombuffer("".join(f"{START}{word}{END}" for word in words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    before = [np.where(place >= back, np.roll(codes, back), np.uint64(0)) for back in range(1, ORDER + 1)]
+    context = np.full(len(codes), ORDER, np.uint64)
+    for character in reversed(before):
+        context = _mixed(context, character)
+    tail = before[1] << np.uint64(2 * CHARACTER) | before[0] << np.uint64(CHARACTER) | codes
+    inside = place > 0
+    return Spelling(word[inside], *(a[inside].view(np.int64) for a in (context, _mixed(context, codes + np.uint64(1)), tail)))
 
 
 def count_spellings(df: DataFrame) -> DataFrame:
-    """(context, next, toxic, ordinary) counts over all rows of ``df`` (columns text, toxic)."""
+    """(gram, context, tail, toxic, ordinary) counts over all rows of ``df`` (columns text, toxic)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch.column(0), batch.column(1)):
                 words[toxic.as_py()].update(WORD.findall((text.as_py() or "").lower()))
-            grams: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for kind, own in words.items():
-                for word, n in own.items():
-                    for gram in spelled(word):
-                        grams[kind][gram] += n
-            for kind, own in grams.items():
-                n = pa.array(own.values(), pa.int64())
-                none = pa.array(np.zeros(len(own), np.int64))
-                pairs = [pa.array([g[i] for g in own], pa.string()) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*pairs, *((n, none) if kind else (none, n))], ["context", "next", "toxic", "ordinary"])
+            for toxic, own in words.items():
+                spelled = spell(list(own))
+                gram, first, at = np.unique(spelled.gram, return_index=True, return_inverse=True)
+                n = np.bincount(at, np.fromiter(own.values(), np.int64, len(own))[spelled.word], len(gram)).astype(np.int64)
+                counts = (n, 0 * n) if toxic else (0 * n, n)
+                columns = [gram, spelled.context[first], spelled.tail[first], *counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["gram", "context", "tail", "toxic", "ordinary"])
 
-    rows = df.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "context string, next string, toxic long, ordinary long")
-    return rows.groupBy("context", "next").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    rows = df.select("text", F.col("toxic").cast("int").alias("toxic"))
+    counts = rows.mapInArrow(count, "gram long, context long, tail long, toxic long, ordinary long")
+    return counts.groupBy("gram", "context", "tail").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def train(labelled: DataFrame) -> Model:
     """The models of labelled documents (columns text, toxic 0 or 1; null labels are left out)."""
-    grams = checkpointed(count_spellings(labelled.where("toxic in (0, 1)")))
+    end, last = F.shiftright("tail", CHARACTER).alias("end"), F.col("tail").bitwiseAND((1 << CHARACTER) - 1).alias("next")
+    grams = checkpointed(count_spellings(labelled.where("toxic in (0, 1)")).select("*", end, last))
     contexts = grams.groupBy("context").agg(
         *[F.sum(c).alias(f"{c}_all") for c in ("toxic", "ordinary")],
         *[F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds") for c in ("toxic", "ordinary")],
     )
-    ends = grams.groupBy(F.expr("right(context, 2)").alias("end"), "next").agg(F.count("*").alias("n"))
+    ends = grams.groupBy("end", "next").agg(F.count("*").alias("n"))
     sums = ends.groupBy("end").agg(F.sum("n").alias("of"), F.count("*").alias("kinds"))
     single = ends.groupBy("next").agg(F.sum("n").alias("single"))
     everything = single.agg(F.sum("single").alias("everything"))
@@ -100,40 +127,78 @@ def train(labelled: DataFrame) -> Model:
         own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{kind}_all"), F.lit(1))
         return own + left(kind) * F.col("shared")
 
-    joined = grams.withColumn("end", F.expr("right(context, 2)")).join(backoff, ["end", "next"]).join(contexts, "context")
-    after = joined.select("context", "next", F.log(odds("toxic") / odds("ordinary")).alias("ratio"))
-    unseen = contexts.select("context", F.log(left("toxic") / left("ordinary")).alias("unseen"))
-    return Model(checkpointed(after), checkpointed(unseen))
+    joined = grams.join(backoff, ["end", "next"]).join(contexts, "context")
+    known = joined.select("context", F.col("gram").alias("key"), F.log(odds("toxic") / odds("ordinary")).alias("ratio"))
+    unseen = contexts.select("context", F.col("context").alias("key"), F.log(left("toxic") / left("ordinary")).alias("ratio"))
+    return Model(checkpointed(known.union(unseen)))
 
 
-def word_evidence(words: DataFrame, model: Model) -> DataFrame:
-    """(word, evidence) for distinct words: the log-likelihood ratio per character, the word's end included."""
+class Part(NamedTuple):
+    """Some contexts' entries of the model, by key."""
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = [(word, *gram) for word in batch.column(0)[at : at + 1000].to_pylist() for gram in spelled(word)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["word", "context", "next"])
+    keys: np.ndarray
+    ratios: np.ndarray
 
-    grams = words.select("word").mapInArrow(spell, "word string, context string, next string")
-    ratio = F.coalesce("ratio", "unseen", F.lit(0.0)).alias("ratio")
-    known = grams.select("context", "next").distinct().join(model.after, ["context", "next"], "left").join(model.backoff, "context", "left")
-    joined = grams.join(known.select("context", "next", ratio), ["context", "next"])
-    return joined.groupBy("word").agg(F.avg("ratio").alias("evidence"))
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The keys' ratios, NaN where unknown."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ratios[at], np.nan)
 
+    def evidence(self, words: list[str]) -> np.ndarray:
+        """What the part says of each word: the sum over its characters, divided by their number."""
+        spelled = spell(words)
+        ratios = self.look_up(spelled.gram)
+        new = np.isnan(ratios)
+        ratios[new] = np.nan_to_num(self.look_up(spelled.context[new]))
+        return np.bincount(spelled.word, ratios, len(words)) / np.fromiter((len(word) + 1 for word in words), np.int64, len(words))
 
-def evidence(df: DataFrame, model: Model, text: str, name: str) -> DataFrame:
-    """``df`` with the evidence of the text's most toxic word; 0 without words."""
 
-    @F.arrow_udf("array<string>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(WORD.findall((t.as_py() or "").lower()))) for t in texts], pa.list_(pa.string()))
+def _parts(model: Model) -> Iterator[Part]:
+    """The model in parts of about ``MAX_PART`` entries; a context stays whole."""
+    count = max(1, -(-model.ratios.count() // MAX_PART))
+    for at in range(count):
+        part = model.ratios.where(F.pmod(F.xxhash64("context"), F.lit(count)) == at).select("key", "ratio").toArrow()
+        keys, ratios = (part.column(i).to_numpy() for i in (0, 1))
+        order = np.argsort(keys)
+        yield Part(keys[order], ratios[order].astype(np.float32))
+
 
-    key, own = F.unhex(F.md5(F.coalesce(quoted(text), F.lit("")).cast("binary"))), WORK + "key"
-    pairs = df.select(key.alias(own), F.explode(distinct_words(quoted(text))).alias("word"))
-    scores = word_evidence(checkpointed(pairs.select("word").distinct()), model)
-    most = pairs.join(scores, "word").groupBy(own).agg(F.max("evidence").alias(name))
-    return df.withColumn(own, key).join(most, own, "left").withColumn(name, F.coalesce(name, F.lit(0.0))).drop(own)
+def word_evidence(texts: list[str | None], part: Part) -> list[np.ndarray]:
+    """The part's evidence on the different words of each text, in the order in which they first come."""
+    split = [list(dict.fromkeys(WORD.findall((text or "").lower()))) for text in texts]
+    numbers = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    found = part.evidence(list(numbers))
+    return [found[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))] for words in split]
+
+
+def _gathered(rows: DataFrame, part: Part, text: str, sums: str) -> DataFrame:
+    """``rows`` with the part's evidence added to the ``sums`` of the text's words."""
+    held = rows.sparkSession.sparkContext.broadcast(part)
+
+    @F.arrow_udf("array<double>")
+    def gather(texts: pa.Array, before: pa.Array) -> pa.Array:
+        found = []
+        for at in range(0, len(texts), TOGETHER):
+            found += word_evidence(texts[at : at + TOGETHER].to_pylist(), held.value)
+        if not before.null_count:
+            found = [new + old.values.to_numpy() for new, old in zip(found, before)]
+        return pa.array(found, pa.list_(pa.float64()))
+
+    return rows.withColumn(sums, gather.asNondeterministic()(quoted(text), sums))
+
+
+def evidence(df: DataFrame, model: Model, text: str, name: str) -> DataFrame:
+    """``df`` with the evidence of the text's most toxic word; 0 without words.
+
+    With more than one part of the model, the rows are written after each but the last.
+    """
+    sums = WORK + "sums"
+    rows = df.withColumn(sums, F.lit(None).cast("array<double>"))
+    for number, part in enumerate(_parts(model)):
+        rows = _gathered(checkpointed(rows) if number else rows, part, text, sums)
+    return rows.withColumn(name, F.coalesce(F.array_max(sums), F.lit(0.0))).drop(sums)
 
 
 def calibrate(model: Model, labelled: DataFrame) -> Model:

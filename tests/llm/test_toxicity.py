@@ -1,6 +1,10 @@
 """Held-out accuracy on invented insults and their unseen forms (all made up for the test)."""
 
+import math
 import random
+from collections import Counter, defaultdict
+
+import pytest
 
 from logetl.llm import toxicity
 
@@ -28,16 +32,49 @@ def test_held_out_documents_with_unseen_forms(spark):
     assert got[200] == got[201] < 0.5 and got[202] < 0.5
 
 
-def test_every_spelling_is_kept_and_words_score_by_their_characters(spark):
-    rows = [("zorgul amber", 1), ("amber birch", 0), ("cedar birch", 0)]
+def grams(word):
+    marked = "\x02" + word + "\x03"
+    return [(marked[max(0, i - 5) : i], marked[i]) for i in range(1, len(marked))]
+
+
+def ratio(counts, context, character):
+    """The log ratio of a character after a context, from (toxic, ordinary) counts of all (context, character)."""
+    ends = Counter((c[-2:], n) for c, n in counts)
+    end = {n: k for (e, n), k in ends.items() if e == context[-2:]}
+    alone = sum(k for (_, n), k in ends.items() if n == character) / sum(ends.values())
+    known = {n: k for (c, n), k in counts.items() if c == context}
+    if not known:
+        return 0.0
+    odds = []
+    for kind in (0, 1):
+        total, kinds = sum(k[kind] for k in known.values()), sum(k[kind] > 0 for k in known.values())
+        left = 0.75 * kinds / total if total else 1.0
+        if character not in known:
+            odds.append(left)  # both classes share the backoff model
+        else:
+            shared = (max(end[character] - 0.75, 0) + 0.75 * len(end) * alone) / sum(end.values())
+            odds.append(max(known[character][kind] - 0.75, 0) / max(total, 1) + left * shared)
+    return math.log(odds[0] / odds[1])
+
+
+@pytest.mark.parametrize("most", [4_000_000, 40])
+def test_evidence_equals_plain_counts(spark, monkeypatch, most):
+    monkeypatch.setattr(toxicity, "MAX_PART", most)
+    rng = random.Random(2)
+    rows = [(document(rng, i % 3 == 0, ENDS), int(i % 3 == 0)) for i in range(12)]
+    counts = defaultdict(lambda: [0, 0])
+    for text, toxic in rows:
+        for word in text.split():
+            for gram in grams(word):
+                counts[gram][1 - toxic] += 1
     model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
-    after = {(r.context, r.next): r.ratio for r in model.after.collect()}
-    unseen = {r.context: r.unseen for r in model.backoff.collect()}
-    assert set(after) == {gram for text, _ in rows for word in text.split() for gram in toxicity.spelled(word)}
-    words = ["zorgul", "zorguling", "birch", "x"]
-    got = toxicity.word_evidence(spark.createDataFrame([(w,) for w in words], "word string"), model).collect()
-    expected = {w: sum(after.get(g, unseen.get(g[0], 0.0)) for g in toxicity.spelled(w)) / (len(w) + 1) for w in words}
-    assert len(got) == 4 and all(abs(r.evidence - expected[r.word]) < 1e-9 for r in got)
+    assert model.ratios.count() == len(counts) + len({context for context, _ in counts})
+    texts = ["zorgul", "Zorguling birch", "birch, birch-tide 12 x", "\U0001d400b \xe9t\xe9", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for row in toxicity.evidence(df, model, "text", "evidence").collect():
+        words = toxicity.WORD.findall((row.text or "").lower())
+        each = [sum(ratio(counts, *gram) for gram in grams(word)) / (len(word) + 1) for word in words]
+        assert abs(row.evidence - max(each, default=0.0)) < 1e-6
 
 
 def test_no_labels_and_no_rows(spark):
