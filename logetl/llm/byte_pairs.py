@@ -25,8 +25,10 @@ from logetl.llm.columns import WORK, quoted, without
 
 #: How the byte-level vocabularies split a text; each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words a worker remembers.
+#: Encoded pieces a worker remembers.
 MAX_MEMO = 100_000
+#: New pieces of text from which on a query encodes their words.
+NEW_PIECES = 50_000
 #: Bytes of text that a worker splits into words at a time, and tokens that it decodes.
 TEXT_SLICE = 2_000_000
 TOKEN_SLICE = 500_000
@@ -130,61 +132,105 @@ def slices(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     return ((a, b - a) for a, b in zip(cuts, cuts[1:]))
 
 
-class Coder:
-    """A DuckDB with the merge table and vocabulary of one rank file."""
+def joined(tokens: pa.ListArray, places: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """The lists at ``places``, put together between the ``ends``."""
+    taken = tokens.take(pa.array(places))
+    return pa.ListArray.from_arrays(taken.offsets.take(pa.array(ends)), taken.flatten())
+
+
+def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
+    db = duckdb.connect(config={"threads": 1})
+    for name, table in tables.items():
+        db.register("given", table)
+        db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+    return db
+
+
+class Encoder:
+    """A DuckDB with the merge table of one rank file, and the tokens of the words and pieces met so far.
+
+    A piece reaches from one blank to the next. As a single blank between other
+    characters always begins a new word, each different piece is split only once.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.known: dict[str, int] = {}
-        self.tokens = pa.array([], pa.list_(pa.int32()))
         self.split = regex.compile(PATTERN).findall
+        self.forget()
         merges = np.array([
             (ranks[t[:i]], ranks[t[i:]], rank)
             for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
         ], np.int32).reshape(-1, 3)
         first, second, merged = merges.T
         careful = np.unique(np.concatenate([first[merged < first], second[merged < second]]))
-        # no byte is written as character 0, which text in SQL may not hold
-        text = [t.decode("latin-1").replace("\0", "\u0100") for t in ranks]
-        self.db = duckdb.connect(config={"threads": 1})
-        for name, table in {
-            "merges": pa.table({"first": first, "second": second, "pair": first.astype(np.int64) * PAIR + second, "merged": merged}),
-            "careful": pa.table({"token": careful}),
-            "vocabulary": pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": text}),
-        }.items():
-            self.db.register("given", table)
-            self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        pairs = {"first": first, "second": second, "pair": first.astype(np.int64) * PAIR + second, "merged": merged}
+        self.db = _database(merges=pa.table(pairs), careful=pa.table({"token": careful}))
+
+    def forget(self) -> None:
+        self.words: dict[str, int] = {}  # the place of a word's tokens
+        self.pieces: dict[str, int] = {}
+        self.word_tokens = self.piece_tokens = pa.array([], pa.list_(pa.int32()))
+
+    def pieces_of(self, text: str) -> list[str]:
+        """The text's pieces, or its words if it has blanks in a row or the character that marks the cuts."""
+        if "  " in text or "\0" in text:
+            return self.split(text)
+        return text.replace(" ", "\0 ").split("\0")
+
+    def learn_pieces(self, pieces: list[str]) -> None:
+        """Encode new pieces, in the order of their places."""
+        split = [self.split(piece) for piece in pieces]
+        new = list(set(chain.from_iterable(split)).difference(self.words))
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+        self.learn(new)
+        ends = np.cumsum([0, *map(len, split)])
+        places = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int32, ends[-1])
+        self.piece_tokens = pa.concat_arrays([self.piece_tokens, joined(self.word_tokens, places, ends)])
 
     def learn(self, words: list[str]) -> None:
-        """Encode words and remember them; one that is a token itself needs no merging."""
+        """Encode new words, in the order of their places; one that is a token itself needs no merging."""
+        data = [word.encode("utf-8", "replace") for word in words]
         whole, short, long = [], [], []
-        for word in words:
-            data = word.encode("utf-8", "replace")
-            (whole if data in self.ranks else short if len(data) < LONG else long).append((word, data))
-        parts = [self.tokens, pa.array([[self.ranks[data]] for _, data in whole], pa.list_(pa.int32()))]
-        start = len(self.known)
-        self.known.update((word, start + i) for i, (word, _) in enumerate(whole))
-        for sql, own in ((MERGE_SQL, short), (MERGE_LONG_SQL, long)):
-            if own:
-                ends = np.cumsum([0, *(len(data) for _, data in own)]).astype(np.int32)
-                tokens = self.single[np.frombuffer(b"".join(data for _, data in own), np.uint8)]
-                self.db.register("words", pa.table({"word": np.arange(len(own), dtype=np.int32), "tokens": pa.ListArray.from_arrays(ends, tokens)}))
+        for at, own in enumerate(data):
+            (whole if own in self.ranks else short if len(own) < LONG else long).append(at)
+        parts, order = [pa.array([[self.ranks[data[at]]] for at in whole], pa.list_(pa.int32()))], [np.array(whole, np.int64)]
+        for sql, places in ((MERGE_SQL, short), (MERGE_LONG_SQL, long)):
+            if places:
+                ends = np.cumsum([0, *(len(data[at]) for at in places)]).astype(np.int32)
+                tokens = self.single[np.frombuffer(b"".join(data[at] for at in places), np.uint8)]
+                self.db.register("words", pa.table({"word": np.array(places, np.int32), "tokens": pa.ListArray.from_arrays(ends, tokens)}))
                 done = self.db.sql(sql).to_arrow_table().combine_chunks()
-                start = len(self.known)
-                self.known.update((own[at][0], start + i) for i, at in enumerate(done.column("word").to_pylist()))
+                order.append(done.column("word").to_numpy())
                 parts.append(done.column("tokens").combine_chunks().cast(pa.list_(pa.int32())))
-        self.tokens = pa.concat_arrays(parts)
-
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
-        if len(self.known) > MAX_MEMO:
-            self.known, self.tokens = {}, self.tokens[:0]
-        split = [self.split(text or "") for text in texts]
-        words = list(chain.from_iterable(split))
-        self.learn([word for word in set(words) if word not in self.known])
-        taken = self.tokens.take(pa.array(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))))
-        ends = np.cumsum([0, *map(len, split)])
-        return pa.ListArray.from_arrays(taken.offsets.take(pa.array(ends)), taken.flatten())
+        self.word_tokens = pa.concat_arrays([self.word_tokens, pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate(order))))])
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The tokens of each text. New pieces are gathered over many texts, as every query has a cost of its own."""
+        if len(self.pieces) > MAX_MEMO:
+            self.forget()
+        coded, new = [], []
+        for part in slices(pc.binary_length(texts), TEXT_SLICE):
+            split = [self.pieces_of(text or "") for text in texts.slice(*part).to_pylist()]
+            for piece in set(chain.from_iterable(split)).difference(self.pieces):
+                self.pieces[piece] = len(self.pieces)
+                new.append(piece)
+            ends = np.cumsum([0, *map(len, split)])
+            coded.append((np.fromiter(map(self.pieces.__getitem__, chain.from_iterable(split)), np.int32, ends[-1]), ends))
+            if len(new) >= NEW_PIECES:
+                self.learn_pieces(new)
+                new = []
+        self.learn_pieces(new)
+        return pa.concat_arrays([joined(self.piece_tokens, *part) for part in coded])
+
+
+class Decoder:
+    """A DuckDB with the vocabulary of one rank file."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        # no byte is written as character 0, which text in SQL may not hold
+        text = [t.decode("latin-1").replace("\0", "\u0100") for t in ranks]
+        self.db = _database(vocabulary=pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": text}))
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:
         self.db.register("texts", pa.table({"text": np.arange(len(tokens), dtype=np.int32), "tokens": tokens}))
@@ -202,9 +248,8 @@ def encode(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(held.value)
-        for texts in batches:
-            yield pa.concat_arrays([coder.encode(texts.slice(*part).to_pylist()) for part in slices(pc.binary_length(texts), TEXT_SLICE)])
+        coder = Encoder(held.value)
+        yield from map(coder.encode, batches)
 
     own = WORK + "text"
     return without(df.withColumn(own, quoted(text)), "tokens").withColumn("tokens", ids.asNondeterministic()(own)).drop(own)
@@ -216,7 +261,7 @@ def decode(df: DataFrame, ranks: str, tokens: str = "tokens") -> DataFrame:
 
     @F.arrow_udf("binary")
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(held.value)
+        coder = Decoder(held.value)
         for ids in batches:
             yield pa.concat_arrays([pa.array(coder.decode(ids.slice(*part)), pa.binary()) for part in slices(pc.list_value_length(ids), TOKEN_SLICE)])
 

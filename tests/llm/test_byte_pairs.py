@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def ranks():
 
 def test_ids_equal_the_reference_encoder_and_decode_to_the_text(spark, ranks):
     rng = random.Random(12)
-    bits = ["the ", "Straße", "aaaa", "été", " 123", "'s", "\n\n", "  ", "漢字", "🔑", "x", "=", "\x00", "\x1c", "\x85", " ", "<|endoftext|>", "ing"]
+    bits = ["the ", "Straße", "aaaa", "été", " 123", "'s", "\n\n", "  ", "漢字", "🔑", "x", "=", "\x00", "\x1c", "\x85", " ", "<|endoftext|>", "ing", " ", " ", "\t", "\u3000", "a b, c. "]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(300)]
     texts += [None, "", "a" * 20_001, "ab" * 400, "=" * 999 + "漢字仮名" * 90, "".join(chr(rng.randint(97, 122)) for _ in range(700))]
     texts += ["word " * 30_000, " "]
@@ -33,7 +34,7 @@ def test_ids_equal_the_reference_encoder_and_decode_to_the_text(spark, ranks):
 
 def test_large_ids_make_no_wrong_pairs():
     ranks = {bytes([i]): i for i in range(256)} | {b"xy": 65536 + ord("c"), b"axy": 70_000}
-    assert byte_pairs.Coder(ranks).encode(["bc", "axyc"]).to_pylist() == [[ord("b"), ord("c")], [70_000, ord("c")]]
+    assert byte_pairs.Encoder(ranks).encode(pa.array(["bc", "axyc"])).to_pylist() == [[ord("b"), ord("c")], [70_000, ord("c")]]
 
 
 def test_no_rows_and_null_ids(spark, ranks):
