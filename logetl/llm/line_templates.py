@@ -16,7 +16,7 @@ first, and count as one document wherever documents are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logetl.llm.columns import WORK, quoted, without
@@ -37,23 +37,33 @@ KEYS = 16
 ALIKE = 0.5
 
 
+def _masked(text: Column) -> Column:
+    """``text`` with a mark in place of each token that holds a digit."""
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(text)
+
+
+def _leaves(df: DataFrame, min_tokens: int) -> DataFrame:
+    """(doc, at, line, count, long, leaf) for every line of ``min_tokens`` or more; only leading tokens are read."""
+    line, count = F.col("line"), F.col("count")
+    return (
+        df.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .withColumn("count", F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+        .where(count >= min_tokens)
+        .select("*", (count >= LONG).alias("long"), F.xxhash64(count, _masked(F.substring_index(line, " ", DEPTH))).alias("leaf"))
+    )
+
+
 def _lines(df: DataFrame, min_tokens: int) -> DataFrame:
     """(doc, at, long, leaf, blocks) for every line of ``min_tokens`` or more."""
-    line = F.col("line")
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line)
     tokens, count, leaf, step = F.col("tokens"), F.col("count"), F.col("leaf"), F.col("step")
-    split = (
-        df.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) >= min_tokens - 1)
-        .select("doc", "at", F.inline(F.array(F.struct(F.split(masked, " ").alias("tokens")))))
-        .select("doc", "at", "tokens", F.size("tokens").alias("count"))
-    )
+    split = F.inline(F.array(F.struct(F.split(_masked(F.col("line")), " ").alias("tokens"))))
     starts = F.sequence(F.lit(DEPTH + 1), F.greatest(count, F.lit(DEPTH + 1)), step)
     blocks = F.transform(starts, lambda i: F.xxhash64(leaf, i, F.slice(tokens, i, step)))
     return (
-        split.withColumn("leaf", F.xxhash64(count, F.slice(tokens, 1, DEPTH)))
+        _leaves(df, min_tokens)
+        .select("doc", "at", "count", "long", "leaf", split)
         .withColumn("step", F.greatest(F.ceil((count - DEPTH) / BLOCKS), F.lit(1)).cast("int"))
-        .select("doc", "at", (count >= LONG).alias("long"), "leaf", blocks.alias("blocks"))
+        .select("doc", "at", "long", "leaf", blocks.alias("blocks"))
     )
 
 
@@ -65,7 +75,8 @@ def _copies(texts: DataFrame) -> DataFrame:
     """
     words = F.split(F.translate("text", "\n", " "), " ")
     at = F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0)))
-    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]))
+    # Half of each hash tells the sequences of two texts apart, and halves what is shuffled.
+    hashes = F.transform(at, lambda i: F.shiftright(F.xxhash64(*[F.get("words", i + k) for k in range(3)]), 32).cast("int"))
     sketches = checkpointed(
         texts.where("text is not null")
         .select("doc", F.inline(F.array(F.struct(words.alias("words")))))
@@ -104,7 +115,7 @@ def drop_recurring_lines(
     enough = F.col("count") >= F.when(F.col("long"), 2).otherwise(min_docs)
     counted = lambda rows, column, doc: rows.select(column, "long", doc).distinct().groupBy(column, "long").count().where(enough)
     shared = lambda rows, column, doc: counted(rows, column, doc).select(column)
-    held = lines.join(shared(lines, "leaf", "doc"), "leaf", "left_semi").dropDuplicates(["doc", "at"])
+    held = lines.join(shared(_leaves(texts, min_tokens), "leaf", "doc"), "leaf", "left_semi").dropDuplicates(["doc", "at"])
     found = checkpointed(held.join(_copies(texts), "doc", "left").withColumn("family", F.coalesce("family", F.xxhash64("doc"))))
     each = found.select("doc", "family", "at", "long", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
     constant = (
