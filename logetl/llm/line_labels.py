@@ -144,10 +144,24 @@ def fit(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 100, rate:
     return Field(weights[:-4], weights[-4:].reshape(2, 2))
 
 
+def mixed(good: list[np.ndarray], bad: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sequences in which the lines of a bad text stand somewhere amid those of a good one.
+
+    Labelled texts are good or bad as a whole. These sequences show the field what a
+    change from content to boilerplate looks like, and that one may occur anywhere.
+    """
+    for turn, outer in enumerate(good if bad else []):
+        inner, cut = bad[turn % len(bad)][: SEQUENCE // 2], turn % (len(outer) + 1)
+        labels = np.ones(len(outer) + len(inner), int)
+        labels[cut : cut + len(inner)] = 0
+        yield np.concatenate([outer[:cut], inner, outer[cut:]]), labels
+
+
 def train(labelled: DataFrame, max_texts: int = 2000) -> Field:
     """The field learned from labelled texts (columns id, text, good 0 or 1).
 
-    A text's label stands for all of its lines. At most ``max_texts`` texts are
+    A text's label stands for all of its lines; further sequences mix the lines of good
+    and bad texts. At most ``max_texts`` texts are
     used, those whose ids have the least hashes.
     """
 
@@ -161,7 +175,8 @@ def train(labelled: DataFrame, max_texts: int = 2000) -> Field:
         for at in range(0, len(r["lines"]), SEQUENCE):
             part = np.array(r["lines"][at : at + SEQUENCE], float)
             sequences.append((part, np.full(len(part), r["good"])))
-    return fit(sequences)
+    good, bad = ([lines for lines, labels in sequences if labels[0] == label] for label in (1, 0))
+    return fit([*sequences, *mixed(good, bad)])
 
 
 def judge(text: str | None, field: Field, min_content: float) -> dict:

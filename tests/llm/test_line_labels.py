@@ -54,6 +54,22 @@ def test_held_out_texts_and_odd_ones(spark):
     assert labels.apply_rules(df.limit(0), labels.fit([])).count() == 0
 
 
+def test_boilerplate_amid_content_is_told_apart(spark):
+    rng = random.Random(8)
+    texts = [(i, "\n".join(line(rng, i % 3 == 0) for _ in range(rng.randint(2, 9))), int(i % 3 != 0)) for i in range(240)]
+    field = labels.train(spark.createDataFrame(texts, "id int, text string, good int"))
+    rows = []
+    for i in range(60):
+        good, bad, cut = rng.randint(2, 9), rng.randint(1, 6), rng.randint(0, 2)
+        lines = [line(rng, False) for _ in range(good)]
+        lines[cut:cut] = [line(rng, True) for _ in range(bad)]
+        size = lambda kind: sum(len(x.split()) for x in lines if ("|" in x) == kind)
+        rows.append((i, "\n".join(lines), size(False) / (size(False) + size(True))))
+    got = labels.apply_rules(spark.createDataFrame(rows, "id int, text string, share double"), field).collect()
+    assert sum(abs(r.content_share - r.share) < 1e-9 for r in got) >= 57
+    assert all(0 < r.content_share < 1 for r in got)
+
+
 def test_counts(spark):
     text = "One #two\n\n  \nOne #two\n<é> $5 \x0b end\nOne #two "
     (row,) = labels.apply_rules(spark.createDataFrame([(text,)], "text string"), labels.fit([])).collect()
