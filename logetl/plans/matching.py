@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logetl.functions.text import PLAIN_INT
+from logetl.functions.text import PLAIN_INT, utc_millis
 from logetl.operators import matching as m
 from logetl.operators.checked import REASON
 from logetl.operators.ranking import ranks_at_time
+from logetl.operators.timeline import first_answers
 from logetl.plans.common import store_logs
 from logetl.sources.logs import LOG_KEY, dedupe_rows, field
+from logetl.sources.workspace import checkpointed
 
 ITEM_KEY = [*LOG_KEY, "elem_pos"]
 
@@ -164,6 +166,50 @@ def assigned_teacher_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks_at_time(assigned, scores, "order_id", "teacher_id", "date_time", "final_score", kept)
 
 
+def matching_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted requests for a known order, one row per log, with their time and number of candidates."""
+    checked = m.check_trial_request(store_logs(spark, data_dir, [m.REQUEST_STORE])).where(F.col(REASON).isNull())
+    order = F.when(F.col("o_order_id").rlike(PLAIN_INT), F.col("o_order_id").try_cast("bigint"))
+    at = utc_millis(F.col("date_time"), comma_fraction=True)
+    rows = checked.select(*LOG_KEY, order.alias("order_id"), F.size("items").cast("bigint").alias("candidates"), at.alias("at"))
+    return dedupe_rows(rows, keep=F.col("order_id") != 0)
+
+
+def matching_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that name a teacher, one row per log, with ``answer`` as a struct that sorts by time and arrival."""
+    logs = store_logs(spark, data_dir, [m.RESPONSE_STORE])
+    lesson = m.check_trial_lesson_response(logs).where(F.col(REASON).isNull())
+    batch = m.check_trial_batch_response(logs).where(F.col(REASON).isNull() & (F.size("items") > 0))
+    at = utc_millis(F.col("date_time"), comma_fraction=True)
+
+    def part(rows: DataFrame, order: str, code: str, kind: str) -> DataFrame:
+        answer = F.struct(at.alias("at"), *LOG_KEY, F.lit(kind).alias("kind"), F.col(code).alias("code"))
+        return rows.select(*LOG_KEY, F.col(order).cast("bigint").alias("order_id"), at.alias("at"), answer.alias("answer"))
+
+    both = part(lesson, "order_id", "code", "lesson").unionByName(part(batch, "o_order_id", "o_code", "batch"))
+    return dedupe_rows(both, keep=F.col("at").isNotNull())
+
+
+def trial_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first answer to each teacher-matching request, and how long it took; nulls where none came.
+
+    An answer is any later response of the same order. One may serve several requests.
+    """
+    requests, answers = matching_requests(spark, data_dir), matching_answers(spark, data_dir)
+    events = checkpointed(requests.unionByName(answers, allowMissingColumns=True))
+    found, answer = first_answers(events, "order_id", "at", "answer"), F.col("answer")
+    return found.select(
+        *LOG_KEY,
+        "order_id",
+        "candidates",
+        F.col("at").alias("requested_at"),
+        answer["at"].alias("answered_at"),
+        answer["kind"].alias("answer"),
+        answer["code"].alias("code"),
+        (F.unix_millis(answer["at"]) - F.unix_millis("at")).alias("wait_ms"),
+    )
+
+
 def trial_response_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses (source logs) and rows per day, kind and result code."""
     lesson = trial_lesson_response_rows(spark, data_dir).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logetl.operators import app, classroom, matching, records, study, web
 from logetl.operators.checked import REASON
+from logetl.operators.drift import daily_drift
 from logetl.plans import app as app_plans
 from logetl.plans import classroom as classroom_plans
 from logetl.plans import matching as matching_plans
@@ -108,3 +109,29 @@ def parse_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for more in parts[1:]:
         out = out.unionByName(more)
     return out
+
+
+#: Numbers of the score datasets that name something instead of measuring it.
+NOT_FEATURES = {"order_id", "student_id", "teacher_id", "apply_user_id", "batch", "code"}
+
+
+def model_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input and score of the matching models has moved since the day before.
+
+    ``distance`` is 0 if both days hold the same values in the same shares, and 1 if all
+    values of one day lie below those of the other. Rows without a valid day are left out.
+    """
+    datasets = {
+        "recommend_model_a": matching_plans.recommend_model_a(spark, data_dir),
+        "recommend_model_b_v2": matching_plans.recommend_model_b_v2(spark, data_dir),
+        "assigning_model_index": matching_plans.assigning_model_index_rows(spark, data_dir),
+    }
+    is_day = F.col("dt").rlike(r"\A[0-9]{8}\z") & F.try_to_timestamp("dt", F.lit("yyyyMMdd")).isNotNull()
+    out = None
+    for name, rows in datasets.items():
+        features = [c for c, kind in rows.dtypes if kind in ("int", "double") and c not in NOT_FEATURES]
+        drift = daily_drift(rows.where(is_day), features).select(
+            F.lit(name).alias("dataset"), "feature", "dt", "previous_dt", "rows", "previous_rows", "distance"
+        )
+        out = drift if out is None else out.unionByName(drift)
+    return out
