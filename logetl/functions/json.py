@@ -54,6 +54,16 @@ def json_array(text: Column, trailing: bool = False) -> Column:
     return F.from_json(text, STRING_ARRAY) if trailing else _whole(text, STRING_ARRAY)
 
 
+def written_text(value: Column, member: str, payload: Column) -> Column:
+    """The text ``value`` of a member, with a number spelt as in ``payload``.
+
+    The parser rewrites fractions and exponents: ``12345678.0`` becomes ``1.2345678E7``.
+    """
+    spelt = F.regexp_extract_all(payload, F.lit(f'"{member}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelt, lambda s: s.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"), F.coalesce(F.get(same, 0), value)).otherwise(value)
+
+
 def json_long(value: Column) -> Column:
     """A 64-bit integer from a JSON number or quoted number, truncating fractions."""
     return F.when(value.rlike(PLAIN_INT), value.try_cast("bigint")).when(

@@ -29,6 +29,7 @@ from logetl.functions.json import (
     snake_map,
     typed_fields,
     typed_struct_sql,
+    written_text,
 )
 from logetl.functions.session import per_session
 from logetl.functions.text import day_key, jvm_trim
@@ -361,13 +362,14 @@ def _request_columns() -> tuple[list, list, list, list, list]:
         _until_null(F.coalesce(tids, F.array().cast("array<string>"))),
         lambda t: F.struct(json_int(t).alias("teacher_id")),
     )
+    text = lambda name: written_text(f0[name], name, field("message"))
     final = _date_select(
         [
-            f0["order_id"].alias("o_order_id"),
+            text("order_id").alias("o_order_id"),
             student.alias("o_student_id"),
             count.alias("o_count"),
-            f0["earliest_lesson_begin_time"].alias("o_earliest_lesson_begin_time"),
-            f0["earliest_lesson_end_time"].alias("o_earliest_lesson_end_time"),
+            text("earliest_lesson_begin_time").alias("o_earliest_lesson_begin_time"),
+            text("earliest_lesson_end_time").alias("o_earliest_lesson_end_time"),
             items.alias("items"),
         ],
         reason,

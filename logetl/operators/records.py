@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logetl.functions.json import coerce, json_object
+from logetl.functions.json import coerce, json_object, written_text
 from logetl.functions.session import per_session
 from logetl.functions.text import body_of, day_key, first_chars, jvm_split, jvm_trim, plain_int, utc_millis
 from logetl.operators.checked import MESSAGE, REASON, computed_once, first_failure, kept_message
@@ -95,15 +95,15 @@ def check_learning_record(logs: DataFrame) -> DataFrame:
     return parsed.select(*final)
 
 
-def quiz_values(cmd: Column) -> tuple[Column, Column, Column]:
-    """(direct, quiz_id, direct is bad) of a parsed quiz command."""
+def quiz_values(cmd: Column, command: Column) -> tuple[Column, Column, Column]:
+    """(direct, quiz_id, direct is bad) of a parsed quiz command and its text."""
     direct, bad = coerce(cmd["direct"], "int")
-    return direct, cmd["quizId"], bad
+    return direct, written_text(cmd["quizId"], "quizId", command), bad
 
 
 @per_session
 def _quiz_columns() -> list:
-    direct, quiz_id, bad = quiz_values(F.col("cmd"))
+    direct, quiz_id, bad = quiz_values(F.col("cmd"), F.col("command"))
     return [
         *LOG_KEY,
         "arrival_time",
@@ -129,7 +129,7 @@ def _host_quiz_columns() -> tuple[list, list, list]:
     p = F.col("p")
     parse = [json_object(command_text(p)).alias("cmd")]
     lesson = plain_int(jvm_trim(F.substring_index(F.get(p, 0), "_", 1)))
-    direct, quiz_id, bad = quiz_values(F.col("cmd"))
+    direct, quiz_id, bad = quiz_values(F.col("cmd"), command_text(p))
     date_time = first_chars(field("time"), 23)
     reason = first_failure(
         (F.size(p) < 2, "pieces"),

@@ -6,7 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from conftest import app_log, groups
 from logetl.functions.json import coerce, coerce_sql, json_array, json_object
+from logetl.operators import matching, records
+from logetl.sources.logs import flatten_groups
 
 TOKENS = ["1", "2", "9", "0", ".", "-", "+", "e", "E", "NaN", "Infinity", '"', " ", "x", "2147483647", "99999999999"]
 values = st.one_of(st.none(), st.lists(st.sampled_from(TOKENS), max_size=6).map("".join))
@@ -69,3 +72,16 @@ def test_a_second_value_is_no_part_of_a_payload(spark):
     texts = ['{"userId":7},"x":1', '{"a":1},"v":{"userId":9}', '{"a":1},"~end":1', '{"userId":7}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
     assert [r[0] for r in df.orderBy("i").select(json_object(F.col("s"))).collect()] == [None, None, None, {"userId": "7"}]
+
+
+def test_numbers_in_text_members_keep_their_spelling(spark):
+    """The payloads are made up."""
+    spellings = ["12345678.0", "1.50", "1e3", "7", "-0.10", '"1.50"', '"abc"', "123456789012345678901", "true"]
+    request = '{"count":1,"figures":[{"order_id": %s,"student_id":3,"teacher_ids":[1]}]}'
+    requests = groups(spark, matching.REQUEST_STORE, [app_log(request % s) for s in spellings])
+    rows = matching.check_trial_request(flatten_groups(requests)).orderBy("batch_seq").collect()
+    assert [r["o_order_id"] for r in rows] == [s.strip('"') for s in spellings]
+    command = '- 5_6_7 {"i":1,"cmd":"toQuiz","direct":1,"quizId":%s}'
+    logs = flatten_groups(groups(spark, records.STORE, [app_log(command % s) for s in spellings], source="h"))
+    for checked in (records.check_lesson_quiz(records.check_learning_record(logs)), records.check_lesson_quiz_by_host(logs, "h")):
+        assert [r["quiz_id"] for r in checked.orderBy("batch_seq").collect()] == [s.strip('"') for s in spellings]
