@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logetl.operators import app, classroom, matching, records, study, web
 from logetl.operators.checked import REASON
 from logetl.operators.drift import daily_drift
+from logetl.operators.patterns import pattern_report
 from logetl.plans import app as app_plans
 from logetl.plans import classroom as classroom_plans
 from logetl.plans import matching as matching_plans
@@ -16,7 +17,8 @@ from logetl.plans import study as study_plans
 from logetl.plans.common import store_logs
 from logetl.plans.logs import utc_day
 from logetl.plans.web import nginx_rows
-from logetl.sources.logs import LOG_KEY, dedupe_rows
+from logetl.sources.logs import LOG_KEY, dedupe_rows, field, flatten_log_groups, read_log_groups
+from logetl.sources.workspace import checkpointed
 from logetl.plans.allowlist import live_allowlist_rows
 
 
@@ -135,3 +137,25 @@ def model_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = drift if out is None else out.unionByName(drift)
     return out
+
+
+#: Datasets that take any log of their store, or only repeat the rows of another one.
+NOT_PARSED = {"nginx_access_index", "learn_action_live_allowlist", "study_split_indexes"}
+
+
+def unparsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(log key, logstore, log_time, message) of the application logs that no parsed dataset holds a row of."""
+    datasets = _dataset_rows(spark, data_dir) | {"recommend_model_b": matching_plans.model_b_rows(spark, data_dir)}
+    held = None
+    for name, rows in datasets.items():
+        if name not in NOT_PARSED:
+            keys = rows.select(*LOG_KEY)
+            held = keys if held is None else held.unionByName(keys)
+    groups = read_log_groups(spark, data_dir).where(F.col("logstore") != web.STORE)
+    logs = flatten_log_groups(groups).select(*LOG_KEY, "logstore", "log_time", field("message").alias("message"))
+    return logs.join(held, LOG_KEY, "left_anti")
+
+
+def unparsed_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logs say that no dataset keeps, as recurring patterns, to find formats that the jobs miss."""
+    return pattern_report(checkpointed(unparsed_logs(spark, data_dir)), "logstore", "message", "log_time")
