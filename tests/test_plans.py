@@ -68,6 +68,12 @@ def test_copies_of_groups_are_removed_before_logs_are_taken_apart(spark, small_d
     assert not any("Generate inline" in line for line in lines[removal:])
 
 
+def test_groups_are_dealt_out_before_copies_are_looked_for(spark, small_dir):
+    lines = executed(logs.flatten_log_groups(spark, small_dir)).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(batch_seq" in line)
+    assert not any("Sort" in line or "Aggregate" in line for line in lines[shuffle:])
+
+
 def test_latest_settings_take_one_scan(spark, small_dir):
     plan = optimized(study.lesson_quiz_map_latest(spark, small_dir))
     assert plan.count("Relation [") == 1 and "Join" not in plan
