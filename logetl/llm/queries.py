@@ -30,6 +30,9 @@ SHARDS = 40
 #: Labelled documents that train the line labels.
 LABELLED_SAMPLE = 2000
 
+#: Labels up to which they are sent to the documents, so that no text is shuffled to meet its label.
+SENT_LABELS = 2_000_000
+
 #: The multilingual byte-level vocabulary, in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -148,7 +151,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    labelled = docs.join(read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic in (0, 1)")
+    labelled = docs.join(F.broadcast(labels) if labels.count() <= SENT_LABELS else labels, "doc_id")
     model = toxicity.calibrate(toxicity.train(labelled.where(part >= 2)), labelled.where(part == 1))
     score = F.col("toxicity")
     return toxicity.score_toxicity(docs, model).select(

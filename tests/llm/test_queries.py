@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from logetl.llm import byte_pairs, queries
+from logetl.llm import byte_pairs, queries, toxicity
 
 BLANK = "[\x20\x09-\x0d]+"
 
@@ -135,3 +135,17 @@ def test_shards_are_even_and_slots_gapless(spark, folder, texts):
         slots.setdefault(r["shard"], []).append(r["slot"])
     assert set(slots) == set(range(queries.SHARDS)) and len(found) == len(texts)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and {len(s) for s in slots.values()} <= {len(texts) // 40, len(texts) // 40 + 1}
+
+
+@pytest.mark.parametrize("most", [2_000_000, 0])
+def test_texts_stay_in_place_to_meet_few_labels(spark, folder, texts, monkeypatch, most):
+    trained = []
+    monkeypatch.setattr(queries, "SENT_LABELS", most)
+    monkeypatch.setattr(toxicity, "train", lambda labelled, train=toxicity.train: trained.append(labelled) or train(labelled))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert set(by_id(queries.score_toxicity(spark, folder))) == set(texts)
+        assert ("Exchange hashpartitioning(doc_id" in trained[0]._jdf.queryExecution().executedPlan().toString()) == (not most)
+        assert {r["doc_id"] for r in trained[0].collect()} == {i for i in texts if zlib.crc32(str(i).encode()) % 5 >= 2}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
