@@ -31,7 +31,7 @@ MAX_MEMO = 100_000
 NEW_PIECES = 50_000
 #: Bytes of text that a worker splits into words at a time, and tokens that it decodes.
 TEXT_SLICE = 2_000_000
-TOKEN_SLICE = 500_000
+TOKEN_SLICE = 100_000
 
 #: Bytes of a word from which several places merge in one turn.
 LONG = 256
