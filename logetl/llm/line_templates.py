@@ -35,6 +35,8 @@ SKETCH = 128
 KEYS = 16
 #: Common share of all sequences of two texts from which on they are copies: each holds two thirds of the other.
 ALIKE = 0.5
+#: Rows up to which the smaller side of a join is sent to all tasks, so that the larger one is not shuffled.
+SENT = 1_000_000
 
 
 def _masked(text: Column) -> Column:
@@ -47,43 +49,56 @@ def _leaves(df: DataFrame, min_tokens: int) -> DataFrame:
     line, count = F.col("line"), F.col("count")
     return (
         df.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .withColumn("count", F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
-        .where(count >= min_tokens)
+        .where(F.lit(min_tokens < 2) | (F.octet_length(F.substring_index(line, " ", max(min_tokens - 1, 0))) < F.octet_length(line)))
+        .withColumn("count", F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
         .select("*", (count >= LONG).alias("long"), F.xxhash64(count, _masked(F.substring_index(line, " ", DEPTH))).alias("leaf"))
     )
 
 
-def _lines(df: DataFrame, min_tokens: int) -> DataFrame:
-    """(doc, at, long, leaf, blocks) for every line of ``min_tokens`` or more."""
-    tokens, count, leaf, step = F.col("tokens"), F.col("count"), F.col("leaf"), F.col("step")
-    split = F.inline(F.array(F.struct(F.split(_masked(F.col("line")), " ").alias("tokens"))))
+def _blocks(lines: DataFrame) -> DataFrame:
+    """(doc, at, long, leaf, blocks) for ``lines`` with their leaves."""
+    count, leaf, step = F.col("count"), F.col("leaf"), F.greatest(F.ceil((F.col("count") - DEPTH) / BLOCKS), F.lit(1)).cast("int")
     starts = F.sequence(F.lit(DEPTH + 1), F.greatest(count, F.lit(DEPTH + 1)), step)
-    blocks = F.transform(starts, lambda i: F.xxhash64(leaf, i, F.slice(tokens, i, step)))
-    return (
-        _leaves(df, min_tokens)
-        .select("doc", "at", "count", "long", "leaf", split)
-        .withColumn("step", F.greatest(F.ceil((count - DEPTH) / BLOCKS), F.lit(1)).cast("int"))
-        .select("doc", "at", "long", "leaf", blocks.alias("blocks"))
-    )
+    # As the variable of a function, the tokens are cut once for all blocks.
+    tokens = F.array(F.split(_masked(F.col("line")), " "))
+    blocks = F.transform(tokens, lambda t: F.transform(starts, lambda i: F.xxhash64(leaf, i, F.slice(t, i, step))))
+    return lines.select("doc", "at", "long", "leaf", F.get(blocks, F.lit(0)).alias("blocks"))
+
+
+def _shared_leaves(lines: DataFrame, holder: Column, min_docs: int) -> DataFrame:
+    """(leaf) for leaves that may hold a recurring line: it has enough lines, and not all of one ``holder`` (long)."""
+    counts = lines.groupBy("leaf", "long").agg(F.min(holder).alias("least"), F.max(holder).alias("most"), F.count("*").alias("lines"))
+    return counts.where((F.col("least") < F.col("most")) & (F.col("long") | (F.col("lines") >= min_docs))).select("leaf")
+
+
+def _sent(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``rows``, computed once, and whether they are few enough to be sent to all tasks of a join; more are shuffled."""
+    rows = checkpointed(rows)
+    few = rows.count() <= SENT
+    return (F.broadcast(rows) if few else rows), few
 
 
 def _copies(texts: DataFrame) -> DataFrame:
-    """(doc, family) for every text (columns doc, text) that has near copies; family is the same for all of them.
+    """(node, family) for every text (columns doc, text) that has near copies; family is the same for all of them.
 
-    Every text is compared with the least text under each of its keys, so the
-    number of comparisons grows with the number of texts, not with its square.
+    ``node`` is the hash of doc. Every text is compared with the least text under
+    each of its keys, so the number of comparisons grows with the number of texts,
+    not with its square.
     """
     words = F.split(F.translate("text", "\n", " "), " ")
-    at = F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0)))
-    # Half of each hash tells the sequences of two texts apart, and halves what is shuffled.
-    hashes = F.transform(at, lambda i: F.shiftright(F.xxhash64(*[F.get("words", i + k) for k in range(3)]), 32).cast("int"))
+
+    def hashes(words: Column) -> Column:
+        # Half of each hash tells the sequences of two texts apart, and halves what is shuffled.
+        first = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
+        return F.transform(first, lambda word, i: F.shiftright(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), 32).cast("int"))
+
+    sketch = F.slice(F.sort_array(F.array_distinct(F.get(F.transform(F.array(words), hashes), F.lit(0)))), 1, SKETCH)
+    # Read from a checkpoint, a text that very many others are compared with is dealt out to several tasks.
     sketches = checkpointed(
         texts.where("text is not null")
-        .select("doc", F.inline(F.array(F.struct(words.alias("words")))))
-        .select("doc", F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH).alias("sketch"))
-        .groupBy("doc")
+        .select(F.xxhash64("doc").alias("node"), sketch.alias("sketch"))
+        .groupBy("node")
         .agg(F.first("sketch").alias("sketch"))
-        .withColumn("node", F.xxhash64("doc"))
     )
     keys = sketches.select("node", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
     least = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").drop("most")
@@ -92,8 +107,7 @@ def _copies(texts: DataFrame) -> DataFrame:
     both = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
     common = F.size(F.array_intersect(both, F.array_intersect("sketch", "other")))
     links = pairs.join(sketches, "node").join(other, "least").where(common >= ALIKE * F.size(both))
-    families = connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    return sketches.select("doc", "node").join(families, "node").select("doc", F.col("root").alias("family"))
+    return connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b"))).withColumnRenamed("root", "family")
 
 
 def drop_recurring_lines(
@@ -106,20 +120,26 @@ def drop_recurring_lines(
     copies stay whole and are left to document deduplication. A text of nothing but recurring lines becomes empty.
     A null text stays null, an empty one empty.
 
-    Only hashes of lines are shuffled to find the templates; the texts are
-    shuffled once, to join each with its own lines to drop.
+    Only hashes of lines are shuffled to find the templates. What is found goes to
+    the texts; only if more than ``SENT`` texts lose lines are the texts shuffled,
+    once, to join each with its own.
     """
     key = F.unhex(F.md5(F.coalesce(quoted(text), F.lit("")).cast("binary")))
     texts = df.select(key.alias("doc"), quoted(text).alias("text"))
-    lines = _lines(texts, min_tokens)
+    node = F.xxhash64("doc")
     enough = F.col("count") >= F.when(F.col("long"), 2).otherwise(min_docs)
-    counted = lambda rows, column, doc: rows.select(column, "long", doc).distinct().groupBy(column, "long").count().where(enough)
-    shared = lambda rows, column, doc: counted(rows, column, doc).select(column)
-    held = lines.join(shared(_leaves(texts, min_tokens), "leaf", "doc"), "leaf", "left_semi").dropDuplicates(["doc", "at"])
-    found = checkpointed(held.join(_copies(texts), "doc", "left").withColumn("family", F.coalesce("family", F.xxhash64("doc"))))
-    each = found.select("doc", "family", "at", "long", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
+    counted = lambda rows, column: rows.select(column, "long", "family").distinct().groupBy(column, "long").count().where(enough)
+    lines = _leaves(texts, min_tokens)
+    leaves, few = _sent(_shared_leaves(lines, node, min_docs))
+    # Lines that are shuffled go as hashes; otherwise only those of shared leaves are cut into blocks.
+    held = _blocks(lines.join(leaves, "leaf")) if few else _blocks(lines).join(leaves, "leaf")
+    families, _ = _sent(_copies(texts))
+    held = held.dropDuplicates(["doc", "at"]).withColumn("node", node).join(families, "node", "left")
+    found = checkpointed(held.withColumn("family", F.coalesce("family", "node")).drop("node"))
+    leaves, _ = _sent(_shared_leaves(found, F.col("family"), min_docs))
+    each = found.join(leaves, "leaf").select("doc", "family", "at", "long", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
     constant = (
-        each.join(counted(each, "block", "family").drop("long"), "block")
+        each.join(counted(each, "block").drop("long"), "block")
         .groupBy("doc", "family", "at", "long", "total")
         .agg(F.sort_array(F.collect_list(F.struct("count", "block")), asc=False).alias("blocks"))
         .withColumn("least", F.ceil(min_constant * F.col("total")).cast("int"))
@@ -131,13 +151,14 @@ def drop_recurring_lines(
     lines = checkpointed(constant.withColumn("common", common).select("doc", "family", "at", "long", templates.alias("templates")))
     # A line holds its own template, the last one, and the more general ones before it.
     holders = lines.select("family", "long", F.explode("templates").alias("template"))
-    recurring = lines.withColumn("template", F.element_at("templates", -1)).join(shared(holders, "template", "family"), "template", "left_semi")
+    shared = counted(holders, "template").select("template")
+    recurring = lines.withColumn("template", F.element_at("templates", -1)).join(shared, "template", "left_semi")
     at, doc = WORK + "at", WORK + "doc"
-    drops = recurring.groupBy(F.col("doc").alias(doc)).agg(F.collect_list("at").alias(at))
+    drops, _ = _sent(recurring.groupBy(F.col("doc").alias(doc)).agg(F.collect_list("at").alias(at)))
     joined = without(df, "dropped_lines").withColumn(doc, key).join(drops, doc, "left")
     drop = F.col(at).isNotNull()
-    pieces = F.split(quoted(text), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col(at))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "\n")
+    kept = lambda pieces: F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col(at))
+    pieces = F.transform(F.array(F.split(quoted(text), "\n")), lambda pieces: F.transform(kept(pieces), lambda i: F.get(pieces, i)))
+    rest = F.array_join(F.get(pieces, F.lit(0)), "\n")
     columns = [F.when(drop, rest).otherwise(quoted(c)).alias(c) if c == text else quoted(c) for c in joined.columns if c not in (at, doc)]
     return joined.select(*columns, F.when(drop, F.size(at)).otherwise(0).alias("dropped_lines"))

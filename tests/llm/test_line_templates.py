@@ -2,6 +2,7 @@
 
 import random
 
+from logetl.llm import line_templates
 from logetl.llm.line_templates import drop_recurring_lines
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean plain quay ridge shore tide".split()
@@ -74,3 +75,15 @@ def test_null_empty_long_and_no_rows(spark):
     texts = [None, None, "", "", "\n\n", " " * 50] * 2 + ["word " * 50_000, "\n".join(prose(rng, 9) for _ in range(3000))]
     assert run(spark, texts) == {i: (t, 0) for i, t in enumerate(texts)}
     assert drop_recurring_lines(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_texts_are_shuffled_only_if_many_lose_lines(spark, monkeypatch):
+    rng = random.Random(10)
+    passage = prose(rng, 30)
+    own = [prose(rng, 40) for _ in range(12)]
+    df = spark.createDataFrame([(i, f"{t}\n{passage}" if i < 7 else t) for i, t in enumerate(own)], "id int, text string")
+    for most, shuffled in ((line_templates.SENT, False), (0, True)):
+        monkeypatch.setattr(line_templates, "SENT", most)
+        result = drop_recurring_lines(df)
+        assert ("Exchange hashpartitioning" in result._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert {r.id: (r.text, r.dropped_lines) for r in result.collect()} == {i: (t, i < 7) for i, t in enumerate(own)}
