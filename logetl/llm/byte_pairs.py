@@ -207,10 +207,13 @@ class Encoder:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The tokens of each text. New pieces are gathered over many texts, as every query has a cost of its own."""
-        if len(self.pieces) > MAX_MEMO:
-            self.forget()
-        coded, new = [], []
+        done, coded, new = [], [], []
         for part in slices(pc.binary_length(texts), TEXT_SLICE):
+            if len(self.pieces) > MAX_MEMO:
+                self.learn_pieces(new)
+                done += [joined(self.piece_tokens, *own) for own in coded]
+                coded, new = [], []
+                self.forget()
             split = [self.pieces_of(text or "") for text in texts.slice(*part).to_pylist()]
             for piece in set(chain.from_iterable(split)).difference(self.pieces):
                 self.pieces[piece] = len(self.pieces)
@@ -221,7 +224,7 @@ class Encoder:
                 self.learn_pieces(new)
                 new = []
         self.learn_pieces(new)
-        return pa.concat_arrays([joined(self.piece_tokens, *part) for part in coded])
+        return pa.concat_arrays([*done, *(joined(self.piece_tokens, *own) for own in coded)])
 
 
 class Decoder:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logetl.sources.workspace import checkpointed
+from logetl.sources.workspace import held_twice
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,16 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours on its least neighbour, then hangs itself and its smaller
     neighbours there. Components keep their nodes and end as stars around their
     least node, after a number of rounds that grows with the logarithm of their
-    size. Each round is cut off by a checkpoint.
+    size. Each round is computed once and held, so that plans stay short.
     """
     ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = checkpointed(links.select(*ordered).where("a > b").distinct())
+    edges = held_twice(links.select(*ordered).where("a > b").distinct())
     seen = None
     while (now := _state(edges)) != seen:
         seen = now
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         edges = _hang(both, larger=True)
-        edges = checkpointed(_hang(edges, larger=False))
+        edges = held_twice(_hang(edges, larger=False))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logetl.llm.columns import WORK, quoted, without
 from logetl.llm.components import connected_components
-from logetl.sources.workspace import checkpointed
+from logetl.sources.workspace import held_twice
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 2
@@ -73,7 +73,7 @@ def _shared_leaves(lines: DataFrame, holder: Column, min_docs: int) -> DataFrame
 
 def _sent(rows: DataFrame) -> tuple[DataFrame, bool]:
     """``rows``, computed once, and whether they are few enough to be sent to all tasks of a join; more are shuffled."""
-    rows = checkpointed(rows)
+    rows = held_twice(rows)
     few = rows.count() <= SENT
     return (F.broadcast(rows) if few else rows), few
 
@@ -93,8 +93,8 @@ def _copies(texts: DataFrame) -> DataFrame:
         return F.transform(first, lambda word, i: F.shiftright(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), 32).cast("int"))
 
     sketch = F.slice(F.sort_array(F.array_distinct(F.get(F.transform(F.array(words), hashes), F.lit(0)))), 1, SKETCH)
-    # Read from a checkpoint, a text that very many others are compared with is dealt out to several tasks.
-    sketches = checkpointed(
+    # Computed beforehand, a text that very many others are compared with is dealt out to several tasks.
+    sketches = held_twice(
         texts.where("text is not null")
         .select(F.xxhash64("doc").alias("node"), sketch.alias("sketch"))
         .groupBy("node")
@@ -135,7 +135,7 @@ def drop_recurring_lines(
     held = _blocks(lines.join(leaves, "leaf")) if few else _blocks(lines).join(leaves, "leaf")
     families, _ = _sent(_copies(texts))
     held = held.dropDuplicates(["doc", "at"]).withColumn("node", node).join(families, "node", "left")
-    found = checkpointed(held.withColumn("family", F.coalesce("family", "node")).drop("node"))
+    found = held_twice(held.withColumn("family", F.coalesce("family", "node")).drop("node"))
     leaves, _ = _sent(_shared_leaves(found, F.col("family"), min_docs))
     each = found.join(leaves, "leaf").select("doc", "family", "at", "long", F.size("blocks").alias("total"), F.explode("blocks").alias("block"))
     constant = (
@@ -148,7 +148,7 @@ def drop_recurring_lines(
     # A common name or amount is still a field: far fewer documents hold it than the blocks around it.
     common = F.filter("blocks", lambda b: 2 * b["count"] >= F.get("blocks", F.col("least") - 1)["count"])
     templates = F.transform(F.sequence("least", F.size("common")), lambda n: F.xxhash64(F.slice("common.block", 1, n)))
-    lines = checkpointed(constant.withColumn("common", common).select("doc", "family", "at", "long", templates.alias("templates")))
+    lines = held_twice(constant.withColumn("common", common).select("doc", "family", "at", "long", templates.alias("templates")))
     # A line holds its own template, the last one, and the more general ones before it.
     holders = lines.select("family", "long", F.explode("templates").alias("template"))
     shared = counted(holders, "template").select("template")

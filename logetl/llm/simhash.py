@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from logetl.llm.columns import WORK, quoted, without
 from logetl.llm.components import connected_components
-from logetl.sources.workspace import checkpointed
+from logetl.sources.workspace import held_twice
 
 BITS = 64
 #: Partitions of the fingerprint; 16 bits each, so that all value counts fit the driver.
@@ -204,7 +204,7 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     found = None
     while True:
         rows = rows.withColumn("key", F.col("fp").bitwiseAND(F.col("mask")))
-        large = checkpointed(rows.groupBy("mask", "key").count().where(F.col("count") > MAX_GROUP).drop("count"))
+        large = held_twice(rows.groupBy("mask", "key").count().where(F.col("count") > MAX_GROUP).drop("count"))
         hot = [r["mask"] for r in large.select("mask").distinct().collect()]
         ready = rows.join(large, ["mask", "key"], "left_anti") if hot else rows
         links = _verify(ready, radius)
@@ -224,8 +224,8 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", shingle:
     any others.
     """
     narrow = df.select(quoted(key).alias("key"), F.xxhash64(quoted(text)).alias("text_hash"), quoted(text).alias("text"))
-    rows = checkpointed(fingerprints(narrow, "text", shingle, "fp").drop("text"))
-    prints = checkpointed(rows.groupBy("fp").agg(F.min("key").alias("least")))
+    rows = held_twice(fingerprints(narrow, "text", shingle, "fp").drop("text"))
+    prints = held_twice(rows.groupBy("fp").agg(F.min("key").alias("least")))
     roots = connected_components(link_fingerprints(prints, radius))
     rooted = prints.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("component"))
     keys = rooted.groupBy("component").agg(F.min("least").alias("component_key"))

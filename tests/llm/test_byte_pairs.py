@@ -37,6 +37,18 @@ def test_large_ids_make_no_wrong_pairs():
     assert byte_pairs.Encoder(ranks).encode(pa.array(["bc", "axyc"])).to_pylist() == [[ord("b"), ord("c")], [70_000, ord("c")]]
 
 
+def test_memory_does_not_grow_with_the_batch(monkeypatch, ranks):
+    monkeypatch.setattr(byte_pairs, "MAX_MEMO", 100)
+    monkeypatch.setattr(byte_pairs, "TEXT_SLICE", 1000)
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) for _ in range(200)]
+    known = byte_pairs.read_ranks(ranks)
+    coder = byte_pairs.Encoder(known)
+    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.PATTERN, mergeable_ranks=known, special_tokens={})
+    assert coder.encode(pa.array(texts)).to_pylist() == [plain.encode_ordinary(t) for t in texts]
+    assert len(coder.pieces) < 500  # of 4000
+
+
 def test_no_rows_and_null_ids(spark, ranks):
     assert byte_pairs.encode(spark.createDataFrame([], "text string"), ranks).count() == 0
     (row,) = byte_pairs.decode(spark.range(1).select(F.lit(None).cast("array<int>").alias("tokens")), ranks).collect()

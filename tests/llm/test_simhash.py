@@ -80,3 +80,15 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(df, "id")
     assert kept.columns == df.columns and sorted(r.id for r in kept.collect()) == [3, 7, 8]
     assert simhash.drop_near_duplicates(df.where("id = 0"), "id").count() == 0
+
+
+def test_rounds_write_no_files_to_the_shared_folder(spark, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = connected_components(spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+        assert {(r.node, r.root) for r in found.collect()} == {(i, 0) for i in range(41)}
+        assert not list(tmp_path.rglob("part-*"))
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(before)
